@@ -141,3 +141,9 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile_approx("n", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"))
     return g.select("lang", "posts", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"))
+
+
+def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different posts whose word sets are nearly the same (Jaccard >= 0.8)."""
+    from tidings.operators.near_duplicates import near_duplicate_pairs
+    return near_duplicate_pairs(inputs.distinct_posts(spark, data_dir))
