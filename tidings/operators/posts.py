@@ -19,13 +19,23 @@ def drop_notices(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
 
 
+# Copies of one id are ordered by these fields (nulls first) and the first is kept.
+COPY_ORDER = ["created_at", "text", "lang", "user.screen_name", "user.location"]
+
+
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """One row per id among valid posts; redelivered copies collapse.
 
-    The de-duplication is a hash aggregate on ``id`` with a map-side partial
-    step, so a heavily repeated id is reduced before the shuffle.
+    When copies differ, the smallest by ``COPY_ORDER`` stands for the id, so
+    reruns and replays keep the same copy.  The minimum is a combining
+    aggregate: a heavily repeated id is reduced in each task before the
+    shuffle.
     """
-    return drop_notices(posts).dropDuplicates(["id"])
+    valid = drop_notices(posts)
+    rest = [c for c in valid.columns if c != "id"]
+    keys = [F.col(k).alias(f"_k{i}") for i, k in enumerate(COPY_ORDER)]
+    best = valid.groupBy("id").agg(F.min(F.struct(*keys, *[F.col(c) for c in rest])).alias("_c"))
+    return best.select("id", *[F.col(f"_c.{c}").alias(c) for c in rest])
 
 
 @dataclass(frozen=True)

@@ -50,7 +50,7 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_hashtags(spark: SparkSession, data_dir: str, min_posts: int = 5,
                       min_ratio: float = 2.0) -> DataFrame:
     """Hashtags whose daily use jumps against their previous seven days."""
-    g = _daily_posts(spark, data_dir)
+    g = _daily_posts(spark, data_dir).where(F.col("day").isNotNull())
     daynum = F.unix_date("day")
     w = Window.partitionBy("hashtag_key").orderBy(daynum).rangeBetween(-7, -1)
     t = g.select("day", "hashtag_key", F.col("posts").alias("today"),

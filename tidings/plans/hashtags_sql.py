@@ -28,7 +28,7 @@ TRENDING = f"""WITH {_DAILY},
 t AS (SELECT a.day, a.hashtag_key, a.posts AS today,
              coalesce((SELECT sum(b.posts) FROM daily b WHERE b.hashtag_key = a.hashtag_key
                        AND b.day BETWEEN a.day - 7 AND a.day - 1), 0) AS prev_7d
-      FROM daily a WHERE a.posts >= 5)
+      FROM daily a WHERE a.posts >= 5 AND a.day IS NOT NULL)
 SELECT day, hashtag_key, today, CAST(prev_7d AS BIGINT) AS prev_7d,
        today / (prev_7d / 7.0 + 1.0) AS ratio
 FROM t WHERE today / (prev_7d / 7.0 + 1.0) >= 2"""

@@ -73,7 +73,8 @@ def sentiment_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day moving post count and mean score per keyword."""
-    a = inputs.analyzed_posts(spark, data_dir).where(F.col("score").isNotNull())
+    a = inputs.analyzed_posts(spark, data_dir).where(
+        F.col("score").isNotNull() & F.col("created").isNotNull())
     daily = a.groupBy("tag", utc_date("created").alias("day")).agg(
         F.count("*").alias("n"), F.sum("score").alias("s"))
     daynum = F.unix_date(F.col("day"))

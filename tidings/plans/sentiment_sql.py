@@ -45,7 +45,7 @@ SELECT *, posts / sum(posts) OVER (PARTITION BY day, tag) AS share FROM g"""
 
 WEEKLY_SCORE = f"""WITH {ANALYZED},
 d AS (SELECT tag, {utc_day('created')} AS day, count(*) AS n, sum(score) AS s
-      FROM analyzed WHERE score IS NOT NULL GROUP BY 1, 2)
+      FROM analyzed WHERE score IS NOT NULL AND created IS NOT NULL GROUP BY 1, 2)
 SELECT a.tag, a.day, sum(b.n) AS posts_7d, sum(b.s) / sum(b.n) AS mean_score_7d
 FROM d a JOIN d b ON a.tag IS NOT DISTINCT FROM b.tag AND b.day BETWEEN a.day - 6 AND a.day
 GROUP BY 1, 2"""

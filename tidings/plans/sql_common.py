@@ -9,8 +9,9 @@ WS = r"[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{20
 WORD = r"[\p{L}\p{N}_]+"
 
 VALID = "valid AS (SELECT * FROM raw_posts WHERE id IS NOT NULL AND text IS NOT NULL)"
-DISTINCT = ("dposts AS (SELECT * FROM valid QUALIFY row_number() OVER "
-            "(PARTITION BY id ORDER BY created_at, text) = 1)")
+DISTINCT = ("dposts AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY id "
+            "ORDER BY created_at NULLS FIRST, text NULLS FIRST, lang NULLS FIRST, "
+            "\"user\".screen_name NULLS FIRST, \"user\".location NULLS FIRST) = 1)")
 
 
 def place_sql(location: str) -> str:
