@@ -19,23 +19,27 @@ def drop_notices(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
 
 
-# Copies of one id are ordered by these fields (nulls first) and the first is kept.
-COPY_ORDER = ["created_at", "text", "lang", "user.screen_name", "user.location"]
+# Copies of one id are ordered by these columns (nulls first; ``user`` by
+# screen_name, then location) and the first copy stands for the id.
+COPY_ORDER = ["created_at", "text", "lang", "user"]
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
+def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per id among valid posts; redelivered copies collapse.
 
     When copies differ, the smallest by ``COPY_ORDER`` stands for the id, so
     reruns and replays keep the same copy.  The minimum is a combining
     aggregate: a heavily repeated id is reduced in each task before the
-    shuffle.
+    shuffle.  ``columns`` limits what is shuffled (the ordering columns are
+    always kept); Catalyst cannot prune fields inside the aggregate itself.
     """
     valid = drop_notices(posts)
-    rest = [c for c in valid.columns if c != "id"]
-    keys = [F.col(k).alias(f"_k{i}") for i, k in enumerate(COPY_ORDER)]
-    best = valid.groupBy("id").agg(F.min(F.struct(*keys, *[F.col(c) for c in rest])).alias("_c"))
-    return best.select("id", *[F.col(f"_c.{c}").alias(c) for c in rest])
+    wanted = valid.columns if columns is None else columns
+    order = [c for c in COPY_ORDER if c in valid.columns]
+    rest = [c for c in valid.columns if c in wanted and c not in order and c != "id"]
+    best = valid.groupBy("id").agg(F.min(F.struct(*order, *rest)).alias("_c"))
+    out = [c for c in valid.columns if c == "id" or c in order or c in rest]
+    return best.select(*[F.col("id") if c == "id" else F.col(f"_c.{c}").alias(c) for c in out])
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.operators import corpus as C
-from tidings.operators import posts
 from tidings.plans import inputs
 from tidings.session import run_dir, shared_dir
 from tidings.sources.tables import read_table

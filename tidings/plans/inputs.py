@@ -17,8 +17,14 @@ def valid_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.drop_notices(raw_posts(spark, data_dir))
 
 
-def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts.distinct_posts(raw_posts(spark, data_dir))
+# The columns of a post that the reports read; the source's hashtag entities
+# are not used (hashtags are read from the text).
+POST_COLUMNS = ["id", "text", "lang", "created_at", "user"]
+
+
+def distinct_posts(spark: SparkSession, data_dir: str,
+                   columns: list[str] | None = POST_COLUMNS) -> DataFrame:
+    return posts.distinct_posts(raw_posts(spark, data_dir), columns)
 
 
 def track_terms(spark: SparkSession, data_dir: str) -> posts.TrackTerms:

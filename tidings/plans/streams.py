@@ -8,17 +8,13 @@ the streamed result can be compared with the same job in batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidings.operators import places
 from tidings.plans import corpus, inputs
 from tidings.session import run_dir
 from tidings.sources.tables import read_stream, read_topic_stream, table_path
 from tidings.streaming import jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
 from tidings.functions.timefmt import utc_date
-from tidings.operators import posts as post_ops
-from tidings.operators import sentiment as sent_ops
 
 NOW = "available-now"
 
@@ -55,7 +51,7 @@ def backfill(records: DataFrame, path: str) -> None:
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch re-ingest of all landed posts, one wire record per post id, by day."""
     terms = inputs.track_terms(spark, data_dir)
-    raw = post_ops.distinct_posts(inputs.raw_posts(spark, data_dir))
+    raw = inputs.distinct_posts(spark, data_dir)
     wire = jobs.wire_messages(raw, terms, inputs.gazetteer(spark, data_dir))
     records = wire.withColumn("day", utc_date("created")).select(
         "day", "id", "tag", "tweet", "language", "created", "countryCode", "countryName",

@@ -15,8 +15,7 @@ from tidings import schemas
 from tidings.functions.geo import geo_point
 from tidings.functions.text import hashtags, strip_periods
 from tidings.operators import messages, places, posts, sentiment
-from tidings.streaming.runner import (
-    latest_by_key, read_batch_parts, with_trigger, write_batch_part)
+from tidings.streaming.runner import read_batch_parts, with_trigger, write_batch_part
 
 log = logging.getLogger(__name__)
 
