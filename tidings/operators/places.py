@@ -51,7 +51,7 @@ def place_outcomes(responses: DataFrame) -> DataFrame:
         F.count_distinct("body").alias("bodies"),
         F.max(F.size("items")).alias("candidates"),
         F.first("items").alias("items"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list(
             F.filter(F.transform("items", lambda it: it["address"]["countryCode"]),
                      lambda c: c.isNotNull()))))).alias("country_codes"),
     )

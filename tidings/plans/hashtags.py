@@ -37,7 +37,7 @@ def top_hashtags_daily(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts holding each unordered pair of different hashtag keys."""
     d = inputs.distinct_posts(spark, data_dir).select(
-        F.array_sort(F.array_distinct(F.transform(hashtags(F.col("text")),
+        F.sort_array(F.array_distinct(F.transform(hashtags(F.col("text")),
                                                   lambda h: F.lower(h)))).alias("k"))
     pairs = d.where(F.size("k") >= 2).select(F.explode(F.filter(
         F.flatten(F.transform("k", lambda a: F.transform("k", lambda b: F.struct(

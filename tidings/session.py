@@ -39,3 +39,15 @@ def bounded_collect(df: DataFrame, limit: int, what: str) -> list:
     if len(rows) > limit:
         raise ValueError(f"{what} has more than {limit} rows; it is too large to embed")
     return rows
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table once to the shared folder and read it back.
+
+    Used where one derived table feeds several branches of a plan: every
+    branch reads the written files instead of recomputing the lineage, and a
+    lost executor loses nothing.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
