@@ -163,11 +163,14 @@ def cluster_top_terms(spark: SparkSession, data_dir: str, top: int = 10) -> Data
     toks = pred.select(F.col("cluster").cast("int").alias("cluster"),
                        F.explode("kept").alias("token")).where(F.col("token") != "")
     counts = toks.groupBy("cluster", "token").agg(F.count("*").alias("occurrences"))
-    w_all = Window.partitionBy("cluster")
+    # Per-cluster totals are k rows; the ranking keeps 10 rows per cluster in
+    # each task before its shuffle, so no task holds a cluster's vocabulary.
+    totals = counts.groupBy("cluster").agg(F.sum("occurrences").alias("_total"))
     w = Window.partitionBy("cluster").orderBy(F.desc("occurrences"), F.asc("token"))
-    return (counts.withColumn("share", F.col("occurrences") / F.sum("occurrences").over(w_all))
-            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-            .select("cluster", F.col("rank").cast("int"), "token", "occurrences", "share"))
+    top_rows = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return (top_rows.join(F.broadcast(totals), "cluster")
+            .select("cluster", F.col("rank").cast("int"), "token", "occurrences",
+                    (F.col("occurrences") / F.col("_total")).alias("share")))
 
 
 def predict(model: PipelineModel, records: DataFrame, text_col: str = "text",
