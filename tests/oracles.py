@@ -1,7 +1,16 @@
 """Jobs paired with their reference SQL."""
 
 from tidings.plans import (hashtags, hashtags_sql, places, places_sql, posts, posts_sql,
-                           sentiment, sentiment_sql, topic, topic_sql)
+                           sentiment, sentiment_sql, streams, topic, topic_sql)
+
+
+def without_time(job):
+    """The job's rows without the processing-time column."""
+    def run(spark, data_dir):
+        return job(spark, data_dir).drop("timeStamp")
+    return run
+
+
 
 ORACLES = {
     "drop_notices": (posts.drop_notices, posts_sql.VALID_POSTS),
@@ -37,4 +46,11 @@ ORACLES = {
     "hashtag_cooccurrence": (hashtags.hashtag_cooccurrence, hashtags_sql.PAIRS),
     "trending_hashtags": (hashtags.trending_hashtags, hashtags_sql.TRENDING),
     "topic_partition_progress": (topic.topic_partition_progress, topic_sql.PARTITION_PROGRESS),
+    "decode_messages": (topic.decode_messages, topic_sql.DECODED_MESSAGES),
+    "reject_report": (topic.reject_report, topic_sql.DAILY_REJECTS),
+    "compact_topic": (topic.compact_topic, topic_sql.COMPACTED),
+    "late_messages_report": (topic.late_messages_report, topic_sql.LATENESS),
+    "reindex_topic": (without_time(streams.reindex_topic), topic_sql.INDEX_DOCUMENTS),
+    "analyze_stream": (without_time(streams.analyze_stream), topic_sql.INDEX_DOCUMENTS),
+    "country_sentiment_stream": (streams.country_sentiment_stream, topic_sql.COUNTRY_SENTIMENT),
 }

@@ -89,6 +89,24 @@ LEXICON = """lex AS (SELECT lower(trim(word)) AS word, max(weight) AS weight FRO
   WHERE weight IS NOT NULL AND lower(trim(word)) <> '' GROUP BY 1)"""
 
 
+def java_double_sql(x: str) -> str:
+    """A double as Java prints it, for the magnitudes of coordinates: plain from
+    1e-3 up, ``d.dddE-n`` below."""
+    t = f"CAST({x} AS VARCHAR)"
+    small = (f"regexp_extract({t}, '^(-?)', 1) || substr(regexp_extract({t}, '^-?0\\.0*(\\d+)$', 1), 1, 1)"
+             f" || '.' || coalesce(nullif(substr(regexp_extract({t}, '^-?0\\.0*(\\d+)$', 1), 2), ''), '0')"
+             f" || 'E-' || CAST(length(regexp_extract({t}, '^-?0\\.(0*)', 1)) + 1 AS VARCHAR)")
+    sci = (f"regexp_extract({t}, '^(-?\\d)', 1) || '.' || "
+           f"coalesce(nullif(regexp_extract({t}, '\\.(\\d+)e', 1), ''), '0') || 'E' || "
+           f"CAST(CAST(regexp_extract({t}, 'e([+-]?\\d+)$', 1) AS INTEGER) AS VARCHAR)")
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN regexp_matches({t}, '^-?0\\.000') THEN {small} "
+            f"WHEN contains({t}, 'e') THEN {sci} ELSE {t} END")
+
+
+def geo_point_sql(lat: str, lon: str) -> str:
+    return f"{java_double_sql(lat)} || ',' || {java_double_sql(lon)}"
+
+
 def class_sql(score: str) -> str:
     return (f"CASE WHEN {score} IS NULL THEN NULL WHEN {score} <= -2 THEN 'Very negative' "
             f"WHEN {score} = -1 THEN 'Negative' WHEN {score} = 0 THEN 'Neutral' "
@@ -118,6 +136,6 @@ analyzed AS (
   SELECT t.id, t.tag, t.tweet, {class_sql('s.raw_score')} AS sentiment,
          CAST({clamp_sql('s.raw_score')} AS INTEGER) AS score,
          g.countryCode, g.countryName, g.lat, g.lon,
-         CAST(g.lat AS VARCHAR) || ',' || CAST(g.lon AS VARCHAR) AS location,
+         {geo_point_sql('g.lat', 'g.lon')} AS location,
          t.lang AS language, t.created_at AS created, t."user".screen_name AS screen_name
   FROM tracked t JOIN scores s ON s.id = t.id LEFT JOIN gazetteer g ON g.place_key = t.place_key)"""
