@@ -1,7 +1,8 @@
 """Jobs paired with their reference SQL."""
 
 from tidings.plans import (hashtags, hashtags_sql, places, places_sql, posts, posts_sql,
-                           sentiment, sentiment_sql, streams, topic, topic_sql)
+                           sentiment, sentiment_sql, streams, streams_sql, topic,
+                           topic_sql)
 
 
 def without_time(job):
@@ -53,4 +54,7 @@ ORACLES = {
     "reindex_topic": (without_time(streams.reindex_topic), topic_sql.INDEX_DOCUMENTS),
     "analyze_stream": (without_time(streams.analyze_stream), topic_sql.INDEX_DOCUMENTS),
     "country_sentiment_stream": (streams.country_sentiment_stream, topic_sql.COUNTRY_SENTIMENT),
+    "ingest_backfill": (streams.ingest_backfill, streams_sql.BACKFILL_RECORDS),
+    "keyword_counts_stream": (streams.keyword_counts_stream, streams_sql.MINUTE_KEYWORD_COUNTS),
+    "hashtag_trends_stream": (streams.hashtag_trends_stream, streams_sql.SLIDING_HASHTAG_COUNTS),
 }
