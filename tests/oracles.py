@@ -55,6 +55,8 @@ ORACLES = {
     "analyze_stream": (without_time(streams.analyze_stream), topic_sql.INDEX_DOCUMENTS),
     "country_sentiment_stream": (streams.country_sentiment_stream, topic_sql.COUNTRY_SENTIMENT),
     "ingest_backfill": (streams.ingest_backfill, streams_sql.BACKFILL_RECORDS),
+    "keyword_sentiment_daily": (sentiment.keyword_sentiment_daily, sentiment_sql.KEYWORD_DAILY),
+    "sentiment_hour_of_day": (sentiment.sentiment_hour_of_day, sentiment_sql.HOUR_OF_DAY),
     "keyword_counts_stream": (streams.keyword_counts_stream, streams_sql.MINUTE_KEYWORD_COUNTS),
     "hashtag_trends_stream": (streams.hashtag_trends_stream, streams_sql.SLIDING_HASHTAG_COUNTS),
 }

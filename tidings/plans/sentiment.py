@@ -133,3 +133,28 @@ def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.groupBy(F.col("sentiment_vader").alias("label"),
                           F.signum(score).cast("int").alias("predicted")).agg(
         F.count("*").alias("rows"))
+
+
+def keyword_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword and UTC day: analyzed posts, class counts and mean score.
+
+    The series behind a keyword trend chart; posts without a creation time
+    have no day and are left out.
+    """
+    a = inputs.analyzed_posts(spark, data_dir).where(F.col("created").isNotNull())
+    s = F.col("sentiment")
+    return a.groupBy(utc_date("created").alias("day"), "tag").agg(
+        F.count("*").alias("posts"),
+        F.count(F.when(s.isin("Negative", "Very negative"), 1)).alias("negative"),
+        F.count(F.when(s == "Neutral", 1)).alias("neutral"),
+        F.count(F.when(s.isin("Positive", "Very positive"), 1)).alias("positive"),
+        F.avg("score").alias("mean_score"))
+
+
+def sentiment_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyzed posts per UTC hour of the day (0-23) and sentiment class, with
+    the class's share of that hour: the daily cycle of the conversation."""
+    a = inputs.analyzed_posts(spark, data_dir).where(F.col("created").isNotNull())
+    hour = F.hour(F.to_utc_timestamp("created", F.current_timezone()))
+    g = a.groupBy(hour.alias("hour"), "sentiment").agg(F.count("*").alias("posts"))
+    return g.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("hour")))

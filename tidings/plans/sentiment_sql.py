@@ -73,3 +73,16 @@ sc AS (SELECT rid, label, CASE WHEN s IS NULL THEN NULL ELSE coalesce((
           SELECT sum(lex.weight) FROM (SELECT unnest({words_sql('s')}) AS w) x
           JOIN lex ON lex.word = x.w), 0) END AS score FROM l)
 SELECT label, CAST(sign(score) AS INTEGER) AS predicted, count(*) AS rows FROM sc GROUP BY 1, 2"""
+
+KEYWORD_DAILY = f"""WITH {ANALYZED}
+SELECT {utc_day('created')} AS day, tag, count(*) AS posts,
+       count(*) FILTER (WHERE sentiment IN ('Negative', 'Very negative')) AS negative,
+       count(*) FILTER (WHERE sentiment = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment IN ('Positive', 'Very positive')) AS positive,
+       avg(score) AS mean_score
+FROM analyzed WHERE created IS NOT NULL GROUP BY 1, 2"""
+
+HOUR_OF_DAY = f"""WITH {ANALYZED},
+g AS (SELECT CAST(hour(timezone('UTC', created)) AS INTEGER) AS hour, sentiment, count(*) AS posts
+      FROM analyzed WHERE created IS NOT NULL GROUP BY 1, 2)
+SELECT hour, sentiment, posts, posts / sum(posts) OVER (PARTITION BY hour) AS share FROM g"""
