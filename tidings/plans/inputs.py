@@ -44,11 +44,17 @@ def gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracked_posts(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """Valid (optionally distinct) posts that mention a tracked term, with their tag."""
+    """Valid posts that mention a tracked term, with their tag; with
+    ``distinct``, one row per id.
+
+    The tracking filter runs before copies are collapsed, so only tracked
+    rows reach the shuffle (the smallest tracked copy stands for the id).
+    """
     terms = track_terms(spark, data_dir)
-    base = distinct_posts(spark, data_dir) if distinct else valid_posts(spark, data_dir)
-    return (posts.track_filter(base, terms)
-            .withColumn("tag", posts.keyword_tag(F.col("text"), terms)))
+    base = posts.track_filter(valid_posts(spark, data_dir), terms)
+    if distinct:
+        base = posts.distinct_posts(base, POST_COLUMNS)
+    return base.withColumn("tag", posts.keyword_tag(F.col("text"), terms))
 
 
 def analyzed_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,13 +118,20 @@ def clamp_sql(score: str) -> str:
 
 
 # Analyzed posts: distinct tracked posts with tag, geography and last-sentence sentiment.
+# Distinct tracked posts: tracked rows first, then the smallest copy per id.
+TRACKED_DISTINCT = f"""{TERM_WORDS},
+tvalid AS (SELECT * FROM valid WHERE {tracked_sql(words_sql('text'))}),
+tposts AS (SELECT * FROM tvalid QUALIFY row_number() OVER (PARTITION BY id
+  ORDER BY created_at NULLS FIRST, text NULLS FIRST, lang NULLS FIRST,
+  "user".screen_name NULLS FIRST, "user".location NULLS FIRST) = 1)"""
+
 ANALYZED = f"""
-{VALID}, {DISTINCT}, {TERM_WORDS}, {GEO}, {LEXICON},
+{VALID}, {TRACKED_DISTINCT}, {GEO}, {LEXICON},
 tracked AS (
   SELECT p.*, {tag_sql('p.text')} AS tag,
          replace(p.text, '.', '') AS tweet,
          {place_key_sql(place_sql('p."user".location'))} AS place_key
-  FROM dposts p WHERE {tracked_sql(words_sql('p.text'))}),
+  FROM tposts p),
 last_s AS (SELECT id, {sentences_sql('tweet')}[-1] AS s FROM tracked),
 sw AS (SELECT id, unnest({words_sql('s')}) AS w FROM last_s WHERE s IS NOT NULL),
 scores AS (

@@ -51,8 +51,8 @@ def backfill(records: DataFrame, path: str) -> None:
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch re-ingest of all landed posts, one wire record per post id, by day."""
     terms = inputs.track_terms(spark, data_dir)
-    raw = inputs.distinct_posts(spark, data_dir)
-    wire = jobs.wire_messages(raw, terms, inputs.gazetteer(spark, data_dir))
+    tracked = inputs.tracked_posts(spark, data_dir)
+    wire = jobs.wire_messages(tracked, terms, inputs.gazetteer(spark, data_dir))
     records = wire.withColumn("day", utc_date("created")).select(
         "day", "id", "tag", "tweet", "language", "created", "countryCode", "countryName",
         "lat", "lon")

@@ -1,13 +1,13 @@
 """Reference SQL (DuckDB) for the stream jobs whose final results are exact."""
 
 from tidings.plans.sql_common import (
-    DISTINCT, GEO, TERM_WORDS, VALID, place_key_sql, place_sql, tag_sql, tracked_sql, utc_day,
-    words_sql)
+    GEO, TERM_WORDS, TRACKED_DISTINCT, VALID, place_key_sql, place_sql, tag_sql, tracked_sql,
+    utc_day, words_sql)
 
-BACKFILL_RECORDS = f"""WITH {VALID}, {DISTINCT}, {TERM_WORDS}, {GEO},
+BACKFILL_RECORDS = f"""WITH {VALID}, {TRACKED_DISTINCT}, {GEO},
 t AS (SELECT p.*, {tag_sql('p.text')} AS tag,
              {place_key_sql(place_sql('p."user".location'))} AS place_key
-      FROM dposts p WHERE {tracked_sql(words_sql('p.text'))})
+      FROM tposts p)
 SELECT {utc_day('t.created_at')} AS day, t.id, t.tag, t.text AS tweet, t.lang AS language,
        t.created_at AS created, g.countryCode, g.countryName, g.lat, g.lon
 FROM t LEFT JOIN gazetteer g ON g.place_key = t.place_key"""
