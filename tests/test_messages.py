@@ -67,3 +67,19 @@ def test_encode_then_decode_gives_the_record(spark):
     assert bad.count() == 0
     one = json.loads(wire.where(F.col("created").isNotNull()).first()["value"])
     assert "sentiment" not in one and "timeStamp" not in one
+
+
+def test_posts_landed_as_json(spark, scratch_dir):
+    # Made-up posts landed as JSON lines, one of them a deletion notice.
+    path = os.path.join(scratch_dir, "posts.json")
+    with open(path, "w") as f:
+        f.write(json.dumps({"id": 1, "text": "hi #zorbix", "lang": "en",
+                            "created_at": "2026-03-01T10:00:00Z",
+                            "user": {"screen_name": "a", "location": "Paris, France"},
+                            "entities": {"hashtags": [{"text": "zorbix"}]}}) + "\n")
+        f.write(json.dumps({"id": 2}) + "\n")
+    from tidings.sources.tables import read_posts
+    from tidings.operators.posts import drop_notices
+    rows = drop_notices(read_posts(spark, path, fmt="json")).collect()
+    assert len(rows) == 1 and rows[0]["user"]["location"] == "Paris, France"
+    assert rows[0]["created_at"] == dt.datetime(2026, 3, 1, 10, 0, 0)

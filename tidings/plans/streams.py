@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.plans import corpus, inputs
 from tidings.session import run_dir
+from tidings.sources.sinks import write_index
 from tidings.sources.tables import read_stream, read_topic_stream, table_path
 from tidings.streaming import jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
@@ -94,7 +95,7 @@ def reindex_topic(spark: SparkSession, data_dir: str) -> DataFrame:
      .select("topic", "partition", "offset", "appended_at", "reason", "value")
      .write.mode("overwrite").parquet(f"{run}/rejects"))
     docs = jobs.latest_documents(jobs.analyzed_documents(decoded, inputs.lexicon(spark, data_dir)))
-    docs.write.mode("overwrite").parquet(f"{run}/index")
+    write_index(docs, f"{run}/index")
     return spark.read.parquet(f"{run}/index")
 
 

@@ -75,3 +75,16 @@ def read_corpus_csv(spark: SparkSession, glob: str, multi_line: bool = False) ->
             .option("multiLine", "true" if multi_line else "false")
             .option("escape", '"')
             .csv(glob))
+
+
+def read_posts(spark: SparkSession, path: str, fmt: str = "parquet", stream: bool = False,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw posts landed as Parquet or as JSON lines, with the declared nested
+    schema, in batch or as a stream."""
+    reader = spark.readStream if stream else spark.read
+    reader = reader.schema(schemas.RAW_POST)
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fmt == "json":
+        reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX")
+    return reader.format(fmt).load(stream_path(path) if stream else path)
