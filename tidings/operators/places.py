@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
@@ -28,13 +28,12 @@ def geocode_answers(responses: DataFrame) -> DataFrame:
 def latest_answers(responses: DataFrame) -> DataFrame:
     """Per place key, its answers with the latest fetch time.
 
-    The responses table is bounded by the number of places ever looked up, so
-    the per-key window is small.
+    The latest time is a combining maximum per key joined back, so a place
+    fetched very often is never gathered into one task.
     """
     answers = geocode_answers(responses)
-    w = Window.partitionBy("place_key")
-    return (answers.withColumn("_latest", F.max("fetched_at").over(w))
-            .where(F.col("fetched_at") == F.col("_latest")).drop("_latest"))
+    latest = answers.groupBy("place_key").agg(F.max("fetched_at").alias("fetched_at"))
+    return answers.join(latest, ["place_key", "fetched_at"], "left_semi")
 
 
 def place_outcomes(responses: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def place_outcomes(responses: DataFrame) -> DataFrame:
         F.count_distinct("body").alias("bodies"),
         F.max(F.size("items")).alias("candidates"),
         F.first("items").alias("items"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(
             F.filter(F.transform("items", lambda it: it["address"]["countryCode"]),
                      lambda c: c.isNotNull()))))).alias("country_codes"),
     )
