@@ -44,8 +44,12 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill(records: DataFrame, path: str) -> None:
     """Write wire records into a day-partitioned folder, replacing only the
-    days present in ``records``; a rerun leaves identical content."""
-    (records.repartition("day").write.mode("overwrite")
+    days present in ``records``; a rerun leaves identical content.
+
+    The rebalance hint groups rows by day for few files per day, while
+    adaptive execution splits a large day over several tasks.
+    """
+    (records.hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
