@@ -83,3 +83,23 @@ def test_posts_landed_as_json(spark, scratch_dir):
     rows = drop_notices(read_posts(spark, path, fmt="json")).collect()
     assert len(rows) == 1 and rows[0]["user"]["location"] == "Paris, France"
     assert rows[0]["created_at"] == dt.datetime(2026, 3, 1, 10, 0, 0)
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    from tidings.functions.timefmt import format_wire_date, parse_wire_date, utc_date, utc_hour
+    # 2026-03-08 10:30 UTC is 02:30 in Los Angeles, inside its daylight-saving gap.
+    texts = ["Mar 8, 2026 10:30:00 AM", "2026-03-08T10:30:00", "Nov 1, 2026 8:30:00 AM"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    out = {}
+    for zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            p = df.select(parse_wire_date(F.col("t")).alias("ts"))
+            out[zone] = [tuple(r) for r in p.select(
+                F.unix_seconds("ts"), utc_date("ts").cast("string"), utc_hour("ts"),
+                format_wire_date(F.col("ts"))).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert out["UTC"] == out["America/Los_Angeles"]
+    assert out["UTC"][0] == (1772965800, "2026-03-08", 10, "Mar 8, 2026 10:30:00 AM")
+    assert out["UTC"][1][0] == out["UTC"][0][0]

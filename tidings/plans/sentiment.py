@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import strip_periods, words
-from tidings.functions.timefmt import utc_date
+from tidings.functions.timefmt import utc_date, utc_hour
 from tidings.operators import sentiment
 from tidings.plans import inputs
 
@@ -155,6 +155,6 @@ def sentiment_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyzed posts per UTC hour of the day (0-23) and sentiment class, with
     the class's share of that hour: the daily cycle of the conversation."""
     a = inputs.analyzed_posts(spark, data_dir).where(F.col("created").isNotNull())
-    hour = F.hour(F.to_utc_timestamp("created", F.current_timezone()))
+    hour = utc_hour("created")
     g = a.groupBy(hour.alias("hour"), "sentiment").agg(F.count("*").alias("posts"))
     return g.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("hour")))
