@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import places, posts, sentiment
+from tidings.session import materialize
 from tidings.sources.tables import read_table
 
 
@@ -40,7 +41,10 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return places.build_gazetteer(responses(spark, data_dir))
+    """The gazetteer, written once as a lookup table in the shared folder: its
+    size check reads file metadata, and lookups read the table instead of
+    parsing the geocoder answers again."""
+    return materialize(places.build_gazetteer(responses(spark, data_dir)), "gazetteer")
 
 
 def tracked_posts(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
