@@ -87,3 +87,12 @@ def test_sample_is_reproducible_and_sized(spark, d):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert c == a
+    per_day = {}
+    for r in post_jobs.sample_posts(spark, d).select(utc_date("created_at").alias("day")).collect():
+        per_day[r["day"]] = per_day.get(r["day"], 0) + 1
+    days = {}
+    for r in distinct_posts(inputs.raw_posts(spark, d)).select(
+            utc_date("created_at").alias("day")).collect():
+        days[r["day"]] = days.get(r["day"], 0) + 1
+    for day, m in days.items():
+        assert abs(per_day.get(day, 0) - 0.1 * m) <= 4 * math.sqrt(m * 0.09) + 1e-9, day

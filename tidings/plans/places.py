@@ -64,7 +64,7 @@ def ambiguous_places(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("outcome") == "ambiguous").select("place_key", "candidates", "country_codes")
     d = places.with_place(inputs.distinct_posts(spark, data_dir)).where(
         F.col("place_key").isNotNull())
-    counts = d.join(F.broadcast(amb.select("place_key")), "place_key", "left_semi").groupBy(
+    counts = d.join(amb.select("place_key"), "place_key", "left_semi").groupBy(
         "place_key").agg(F.count("*").alias("posts"))
     return (amb.join(counts, "place_key", "left")
             .select("place_key", "candidates", "country_codes",
