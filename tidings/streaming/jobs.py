@@ -115,9 +115,16 @@ def analyze_stream(topic_stream: DataFrame, lexicon: sentiment.Lexicon, index_pa
     return with_trigger(writer, trigger).start()
 
 
+# Schema of the index documents as written per micro-batch.
+DOCUMENT_SCHEMA = (
+    "id bigint, tag string, sentiment string, tweet string, timeStamp timestamp, lat double, "
+    "lon double, location string, language string, created timestamp, countryCode string, "
+    "countryName string, _appended_at timestamp, _partition int, _offset bigint")
+
+
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     """The index content: the latest document per id, and id-less documents."""
-    return latest_documents(read_batch_parts(spark, index_path).drop("batch_id"))
+    return latest_documents(read_batch_parts(spark, index_path, DOCUMENT_SCHEMA).drop("batch_id"))
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:

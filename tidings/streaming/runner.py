@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -36,11 +37,17 @@ def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batch_parts(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows written by ``write_batch_part``, with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", path).parquet(path)
+    """All rows written by ``write_batch_part``, with their ``batch_id``.
+
+    Before the first micro-batch has written anything the table is empty;
+    with a ``schema`` that gives an empty DataFrame, otherwise an error.
+    """
+    try:
+        return spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
 
 
 def latest_by_key(parts: DataFrame, keys: list[str]) -> DataFrame:
