@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tidings.functions.geo import geo_point
 from tidings.functions.text import col_of, let, sentences, strip_periods, words
-from tidings.session import bounded_collect
+from tidings.session import materialize
 
 # The five sentiment classes, for clamped scores -2 .. 2.
 CLASSES = ["Very negative", "Negative", "Neutral", "Positive", "Very positive"]
 
-# Lexicons up to this size are embedded as hash sets in the scoring expression.
-MAX_LEXICON = 500_000
+# Lexicons up to this many words are embedded as hash sets in the scoring
+# expression; larger ones are joined as a table.
+MAX_EMBEDDED = 200_000
+# A lexicon table up to this many words is broadcast to the join.
+BROADCAST_WORDS = 2_000_000
 
 
 def normalize_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -29,14 +32,22 @@ def normalize_lexicon(lexicon: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word weights, grouped by weight for hash-set lookups in expressions."""
+    """Word weights.
 
-    by_weight: tuple[tuple[int, tuple[str, ...]], ...]
+    A small lexicon is grouped by weight for hash-set lookups inside the
+    expressions (no join, no shuffle).  A large one is kept as a table of
+    (word, weight) and joined to the exploded words of each record.
+    """
+
+    by_weight: tuple[tuple[int, tuple[str, ...]], ...] = ()
+    table: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame) -> "Lexicon":
+    def from_table(cls, lexicon: DataFrame, max_embedded: int = MAX_EMBEDDED) -> "Lexicon":
         norm = normalize_lexicon(lexicon)
-        rows = bounded_collect(norm, MAX_LEXICON, "lexicon")
+        rows = norm.limit(max_embedded + 1).collect()
+        if len(rows) > max_embedded:
+            return cls(table=materialize(norm, "lexicon"))
         groups: dict[int, list[str]] = {}
         for r in rows:
             groups.setdefault(int(r["weight"]), []).append(r["word"])
@@ -49,17 +60,52 @@ class Lexicon:
             groups.setdefault(int(w), []).append(word.strip().lower())
         return cls(tuple((w, tuple(sorted(ws))) for w, ws in sorted(groups.items()) if w != 0))
 
+    @property
+    def embedded(self) -> bool:
+        return self.table is None
+
     def word_weight(self, word: Column) -> Column:
-        """Weight of one word, 0 when unknown."""
+        """Weight of one word, 0 when unknown (embedded lexicons only)."""
         expr = F.lit(0)
         for weight, ws in self.by_weight:
             expr = F.when(word.isin(list(ws)), F.lit(weight)).otherwise(expr)
         return expr
 
     def score(self, word_array: Column) -> Column:
-        """Sum of weights over an array of words, repeats counting each time."""
+        """Sum of weights over an array of words, repeats counting each time
+        (embedded lexicons only)."""
+        self._require_embedded()
         return F.aggregate(word_array, F.lit(0), lambda acc, w: acc + self.word_weight(w))
 
+    def with_score(self, df: DataFrame, word_array: Column, out: str,
+                   key: list[str]) -> DataFrame:
+        """Add ``out``: the score of ``word_array`` (null when it is null).
+
+        ``key`` identifies a row of ``df``; it is used only by large lexicons,
+        whose weights are joined to the exploded words and summed per key.
+        """
+        if self.embedded:
+            return df.withColumn(out, let(word_array, lambda ws: F.when(
+                ws.isNotNull(), self.score(ws))))
+        if df.isStreaming:
+            raise ValueError("a lexicon too large to embed is joined per micro-batch: "
+                             "score inside foreachBatch")
+        keyed = df.withColumn("_words", word_array)
+        exploded = keyed.select(*key, F.explode("_words").alias("word"))
+        table = self.table
+        if table.count() <= BROADCAST_WORDS:
+            table = F.broadcast(table)
+        sums = (exploded.join(table, "word").groupBy(*key)
+                .agg(F.sum("weight").cast("int").alias("_sum")))
+        return (keyed.join(sums, key, "left")
+                .withColumn(out, F.when(F.col("_words").isNotNull(),
+                                        F.coalesce(F.col("_sum"), F.lit(0))))
+                .drop("_words", "_sum"))
+
+    def _require_embedded(self) -> None:
+        if not self.embedded:
+            raise ValueError("this lexicon is scored with with_score(), by a join")
+
 
 def sentiment_class(score) -> Column:
     """Class name of a score clamped to -2 .. 2; null for a null score."""
@@ -88,19 +134,24 @@ def last_sentence_score(text, lexicon: Lexicon) -> Column:
     """Unclamped score of the last sentence of the text, or null without one.
 
     The text is expected without periods.  Only the last sentence is scored.
+    Embedded lexicons only; ``analyze`` handles both kinds.
     """
     last = F.try_element_at(sentences(col_of(text)), F.lit(-1))
     return let(last, lambda s: F.when(s.isNotNull(), lexicon.score(words(s))))
 
 
 def analyze(records: DataFrame, lexicon: Lexicon, text_col: str,
-            incoming_sentiment: str | None = None) -> DataFrame:
+            incoming_sentiment: str | None = None, key: list[str] | None = None) -> DataFrame:
     """Strip periods into ``tweet`` and add ``score`` and ``sentiment`` of the
-    last sentence, plus the ``location`` geo point.  No shuffle."""
-    tweet = strip_periods(F.col(text_col))
-    out = records.withColumn("tweet", tweet)
-    raw = last_sentence_score(F.col("tweet"), lexicon)
-    out = out.withColumn("_raw_score", raw)
+    last sentence, plus the ``location`` geo point.  With an embedded lexicon
+    there is no shuffle; ``key`` (unique per record) serves large lexicons."""
+    out = records.withColumn("tweet", strip_periods(F.col(text_col)))
+    if lexicon.embedded:
+        out = out.withColumn("_raw_score", last_sentence_score(F.col("tweet"), lexicon))
+    else:
+        last = F.try_element_at(sentences(F.col("tweet")), F.lit(-1))
+        out = lexicon.with_score(out, F.when(last.isNotNull(), words(last)), "_raw_score",
+                                 key or ["id"])
     cls = sentiment_class(F.col("_raw_score"))
     if incoming_sentiment:
         cls = F.coalesce(cls, F.col(incoming_sentiment))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.text import strip_periods, words
+from tidings.functions.text import sentences, strip_periods, words
 from tidings.functions.timefmt import utc_date, utc_hour
 from tidings.operators import sentiment
 from tidings.plans import inputs
@@ -20,7 +20,7 @@ def score_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence's lexicon score (unclamped) and five-way class."""
     lex = inputs.lexicon(spark, data_dir)
     sent = sentiment.sentence_table(inputs.distinct_posts(spark, data_dir))
-    scored = sent.withColumn("score", lex.score(F.col("words")))
+    scored = lex.with_score(sent, F.col("words"), "score", ["id", "sentence_no"])
     return scored.select("id", "sentence_no", F.col("score").cast("int").alias("score"),
                          sentiment.sentiment_class(F.col("score")).alias("class"))
 
@@ -129,9 +129,16 @@ def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidings.sources.tables import read_table
     lex = inputs.lexicon(spark, data_dir)
     corpus = load_corpus(read_table(spark, data_dir, "labelled_posts"))
-    score = sentiment.last_sentence_score(strip_periods(F.col("text")), lex)
-    return corpus.groupBy(F.col("sentiment_vader").alias("label"),
-                          F.signum(score).cast("int").alias("predicted")).agg(
+    if lex.embedded:
+        scored = corpus.withColumn(
+            "_s", sentiment.last_sentence_score(strip_periods(F.col("text")), lex))
+    else:
+        # Corpus rows have no key of their own; the row position stands in.
+        last = F.try_element_at(sentences(strip_periods(F.col("text"))), F.lit(-1))
+        scored = lex.with_score(corpus.withColumn("_row", F.monotonically_increasing_id()),
+                                F.when(last.isNotNull(), words(last)), "_s", ["_row"])
+    return scored.groupBy(F.col("sentiment_vader").alias("label"),
+                          F.signum("_s").cast("int").alias("predicted")).agg(
         F.count("*").alias("rows"))
 
 

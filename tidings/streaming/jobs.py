@@ -65,7 +65,8 @@ def analyzed_documents(decoded: DataFrame, lexicon: sentiment.Lexicon) -> DataFr
     acc = messages.accepted(decoded)
     acc = acc.select(*messages.DECODED_WIRE, F.col("appended_at").alias("_appended_at"),
                      F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
-    out = sentiment.analyze(acc, lexicon, "tweet", incoming_sentiment="sentiment")
+    out = sentiment.analyze(acc, lexicon, "tweet", incoming_sentiment="sentiment",
+                            key=["_partition", "_offset"])
     out = out.withColumn("timeStamp", F.current_timestamp())
     return out.select(*schemas.ANALYZED_COLUMNS, *MESSAGE_ORDER)
 
