@@ -4,8 +4,6 @@ content of the tables the jobs maintain."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +15,6 @@ from tidings.functions.text import hashtags, strip_periods
 from tidings.operators import messages, places, posts, sentiment
 from tidings.streaming.runner import read_batch_parts, with_trigger, write_batch_part
 
-log = logging.getLogger(__name__)
-
 # Position of a message in the topic, latest last: append time, partition, offset.
 MESSAGE_ORDER = ["_appended_at", "_partition", "_offset"]
 
@@ -107,8 +103,11 @@ def analyze_stream(topic_stream: DataFrame, lexicon: sentiment.Lexicon, index_pa
         preview = docs.drop("id", "created", *MESSAGE_ORDER).limit(10)
         if preview_path is not None:
             write_batch_part(preview, preview_path, batch_id)
-        for row in preview.collect():
-            log.info("batch %s: %s", batch_id, row.asDict())
+            preview = read_batch_parts(preview.sparkSession, f"{preview_path}/batch_id={batch_id}")
+        rows = preview.collect()
+        print(f"-------- batch {batch_id}: {len(rows)} records --------", flush=True)
+        for row in rows:
+            print(row.asDict(), flush=True)
         decoded.unpersist()
 
     writer = (topic_stream.writeStream.foreachBatch(process)
