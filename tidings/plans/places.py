@@ -45,7 +45,7 @@ def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _posts_with_outcome(spark, data_dir)
     g = p.groupBy("outcome").agg(F.count("*").alias("posts"),
                                  F.count_distinct("screen_name").alias("authors"))
-    total = p.select(F.count("*")).scalar()
+    total = g.select(F.sum("posts")).scalar()
     return g.withColumn("share", F.col("posts") / total)
 
 

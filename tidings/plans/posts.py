@@ -90,10 +90,12 @@ def top_posters(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
     """The most active authors by distinct posts, with their share of all posts."""
     d = inputs.distinct_posts(spark, data_dir).select(
         F.col("user.screen_name").alias("screen_name"), "created_at")
-    total = d.select(F.count("*")).scalar()
-    per = (d.where(F.col("screen_name").isNotNull()).groupBy("screen_name").agg(
+    per = d.groupBy("screen_name").agg(
         F.count("*").alias("posts"),
-        F.count_distinct(utc_date("created_at")).cast("int").alias("days_active")))
+        F.count_distinct(utc_date("created_at")).cast("int").alias("days_active"))
+    # All distinct posts, those without an author included, from the grouped rows.
+    total = per.select(F.sum("posts")).scalar()
+    per = per.where(F.col("screen_name").isNotNull())
     order = [F.desc("posts"), F.asc("screen_name")]
     # Top-k per partition, then a merge of at most ``top`` rows per partition.
     best = per.orderBy(*order).limit(top)
