@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, across several micro-batches
 and a restart from the checkpoint."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -102,12 +103,23 @@ def test_sentiment_timeline_stream_counts_on_time_rows(spark, d, scratch_dir):
     t = posts.track_filter(inputs.valid_posts(spark, d), terms).withColumn(
         "sentiment", sentiment.sentiment_class(sentiment.last_sentence_score(
             F.replace(F.col("text"), F.lit("."), F.lit("")), lex)))
-    allc = {(r["s"], r["sentiment"]): r["n"] for r in t.groupBy(
-        F.window("created_at", "10 minutes").start.alias("s"), "sentiment").agg(
-        F.count("*").alias("n")).collect()}
-    for r in got.collect():
-        assert r["posts"] <= allc[(r["window_start"], r["sentiment"])]
-    assert sum(r["posts"] for r in got.collect()) >= 0.95 * sum(allc.values())
+    rows = t.select("created_at", "sentiment").collect()  # file order of the landed table
+    allc, on_time, latest = {}, {}, None
+    for r in rows:
+        ts = r["created_at"]
+        if ts is None:
+            continue
+        minute = ts.replace(second=0, microsecond=0)
+        key = (minute.replace(minute=minute.minute - minute.minute % 10), r["sentiment"])
+        allc[key] = allc.get(key, 0) + 1
+        if latest is None or ts >= latest - dt.timedelta(hours=1):
+            on_time[key] = on_time.get(key, 0) + 1
+        latest = ts if latest is None else max(latest, ts)
+    got_counts = {(r["window_start"], r["sentiment"]): r["posts"] for r in got.collect()}
+    for key, n in on_time.items():
+        assert got_counts.get(key, 0) >= n, key
+    for key, n in got_counts.items():
+        assert n <= allc[key], key
 
 
 def test_analyze_stream_equals_batch_rebuild(spark, d, scratch_dir):
