@@ -57,6 +57,7 @@ ORACLES = {
     "ingest_backfill": (streams.ingest_backfill, streams_sql.BACKFILL_RECORDS),
     "keyword_sentiment_daily": (sentiment.keyword_sentiment_daily, sentiment_sql.KEYWORD_DAILY),
     "sentiment_hour_of_day": (sentiment.sentiment_hour_of_day, sentiment_sql.HOUR_OF_DAY),
+    "hashtag_sentiment": (sentiment.hashtag_sentiment, sentiment_sql.HASHTAG_SENTIMENT),
     "keyword_counts_stream": (streams.keyword_counts_stream, streams_sql.MINUTE_KEYWORD_COUNTS),
     "hashtag_trends_stream": (streams.hashtag_trends_stream, streams_sql.SLIDING_HASHTAG_COUNTS),
 }

@@ -165,3 +165,18 @@ def sentiment_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     hour = utc_hour("created")
     g = a.groupBy(hour.alias("hour"), "sentiment").agg(F.count("*").alias("posts"))
     return g.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("hour")))
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyzed posts per hashtag and sentiment class, with the class's share
+    of the hashtag's posts: which hashtags carry praise and which carry
+    complaints.  Hashtags are read, lower-cased, from the analyzed
+    (period-free) text."""
+    from tidings.functions.text import hashtags
+    a = inputs.analyzed_posts(spark, data_dir).select(
+        "id", "sentiment", F.explode(F.array_distinct(F.transform(
+            hashtags(F.col("tweet")), F.lower))).alias("hashtag_key"))
+    g = a.groupBy("hashtag_key", "sentiment").agg(F.count("*").alias("posts"))
+    totals = g.groupBy("hashtag_key").agg(F.sum("posts").alias("_all"))
+    return (g.join(totals, "hashtag_key")
+            .select("hashtag_key", "sentiment", "posts", (F.col("posts") / F.col("_all")).alias("share")))

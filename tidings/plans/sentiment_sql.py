@@ -86,3 +86,11 @@ HOUR_OF_DAY = f"""WITH {ANALYZED},
 g AS (SELECT CAST(hour(timezone('UTC', created)) AS INTEGER) AS hour, sentiment, count(*) AS posts
       FROM analyzed WHERE created IS NOT NULL GROUP BY 1, 2)
 SELECT hour, sentiment, posts, posts / sum(posts) OVER (PARTITION BY hour) AS share FROM g"""
+
+HASHTAG_SENTIMENT = f"""WITH {ANALYZED},
+h AS (SELECT DISTINCT id, sentiment,
+             lower(unnest(regexp_extract_all(tweet, '#([\\p{{L}}\\p{{N}}_]+)', 1))) AS hashtag_key
+      FROM analyzed),
+g AS (SELECT hashtag_key, sentiment, count(*) AS posts FROM h GROUP BY 1, 2)
+SELECT hashtag_key, sentiment, posts, posts / sum(posts) OVER (PARTITION BY hashtag_key) AS share
+FROM g"""
