@@ -47,14 +47,15 @@ def place_outcomes(responses: DataFrame) -> DataFrame:
     """
     latest = latest_answers(responses)
     per_key = latest.groupBy("place_key").agg(
-        F.count_distinct("body").alias("bodies"),
+        # Latest answers differ exactly when their smallest and largest bodies do.
+        (F.min("body") != F.max("body")).alias("differ"),
         F.max(F.size("items")).alias("candidates"),
         F.first("items").alias("items"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(
             F.filter(F.transform("items", lambda it: it["address"]["countryCode"]),
                      lambda c: c.isNotNull()))))).alias("country_codes"),
     )
-    outcome = (F.when(F.col("bodies") > 1, "ambiguous")
+    outcome = (F.when(F.col("differ"), "ambiguous")
                .when(F.col("candidates") == 0, "not_found")
                .when(F.col("candidates") == 1, "resolved")
                .otherwise("ambiguous"))
