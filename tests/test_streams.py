@@ -171,3 +171,15 @@ def test_country_sentiment_stream_equals_batch(spark, d, scratch_dir):
     want = docs.groupBy("countryCode", "sentiment").agg(F.count("*").alias("messages"))
     cols = ["countryCode", "sentiment", "messages"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_bounded_dedup_state_still_emits_each_id_once(spark, d, scratch_dir):
+    land = split(f"{d}/raw_posts.parquet", f"{scratch_dir}/in")
+    start = lambda: jobs.dedup_stream(read_stream(spark, f"{scratch_dir}/in", "raw_posts", 1),
+                                      f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger=NOW,
+                                      max_lateness="7 days")
+    run_in_two_goes(land, start)
+    out = spark.read.parquet(f"{scratch_dir}/out")
+    ids = posts.distinct_posts(inputs.raw_posts(spark, d)).where(
+        F.col("created_at").isNotNull()).select("id")
+    assert out.count() == out.select("id").distinct().count() == ids.count()

@@ -134,13 +134,21 @@ def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
 # ---------------------------------------------------------------- post streams
 
 def dedup_stream(raw_stream: DataFrame, out_path: str, checkpoint: str,
-                 trigger: str | None = None) -> StreamingQuery:
+                 trigger: str | None = None, max_lateness: str | None = None) -> StreamingQuery:
     """Emit each valid post id once, however late its copies arrive.
 
     The ids seen are kept in the state store (use the RocksDB provider for
-    large state); the checkpoint keeps them across restarts.
+    large state); the checkpoint keeps them across restarts.  With
+    ``max_lateness`` (such as ``"7 days"``) an id is forgotten once the event
+    time has moved that far past it, which bounds the state; a copy arriving
+    later than that would be emitted again.
     """
-    valid = posts.drop_notices(raw_stream).dropDuplicates(["id"])
+    valid = posts.drop_notices(raw_stream)
+    if max_lateness:
+        valid = (valid.withWatermark("created_at", max_lateness)
+                 .dropDuplicatesWithinWatermark(["id"]))
+    else:
+        valid = valid.dropDuplicates(["id"])
     out = valid.select("id", "created_at", "text", F.col("user.screen_name").alias("screen_name"))
     writer = (out.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -156,11 +164,19 @@ def _update_table(counts: DataFrame, out_path: str, checkpoint: str,
     return with_trigger(writer, trigger).start()
 
 
+def _bounded(df: DataFrame, max_lateness: str | None) -> DataFrame:
+    """Optionally bound aggregation state: windows older than the watermark
+    are finalised and rows later than ``max_lateness`` are left out."""
+    return df.withWatermark("created_at", max_lateness) if max_lateness else df
+
+
 def keyword_counts_stream(raw_stream: DataFrame, terms: posts.TrackTerms, out_path: str,
-                          checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Running per-minute counts of tracked posts by tag; every row counts."""
-    t = posts.track_filter(posts.drop_notices(raw_stream), terms).where(
-        F.col("created_at").isNotNull())
+                          checkpoint: str, trigger: str | None = None,
+                          max_lateness: str | None = None) -> StreamingQuery:
+    """Running per-minute counts of tracked posts by tag; by default every row
+    counts, however late (the state keeps every minute)."""
+    t = _bounded(posts.track_filter(posts.drop_notices(raw_stream), terms).where(
+        F.col("created_at").isNotNull()), max_lateness)
     counts = (t.groupBy(F.window("created_at", "1 minute").alias("w"),
                         posts.keyword_tag(F.col("text"), terms).alias("tag"))
               .agg(F.count("*").alias("posts"))
@@ -169,10 +185,13 @@ def keyword_counts_stream(raw_stream: DataFrame, terms: posts.TrackTerms, out_pa
 
 
 def hashtag_trends_stream(raw_stream: DataFrame, out_path: str, checkpoint: str,
-                          trigger: str | None = None) -> StreamingQuery:
+                          trigger: str | None = None,
+                          max_lateness: str | None = None) -> StreamingQuery:
     """Sliding one-hour hashtag counts every ten minutes; a row counts once
-    per hashtag key however often it repeats it."""
-    v = posts.drop_notices(raw_stream).where(F.col("created_at").isNotNull()).select(
+    per hashtag key however often it repeats it.  By default no row is left
+    out as late."""
+    v = _bounded(posts.drop_notices(raw_stream).where(F.col("created_at").isNotNull()),
+                 max_lateness).select(
         "created_at", F.explode(F.array_distinct(F.transform(
             hashtags(F.col("text")), lambda h: F.lower(h)))).alias("hashtag_key"))
     counts = (v.groupBy(F.window("created_at", "1 hour", "10 minutes").alias("w"), "hashtag_key")
