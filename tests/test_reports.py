@@ -97,3 +97,27 @@ def test_predict_stream_equals_batch(spark, d, scratch_dir):
         "id", "tweet", geo_point(F.col("lat"), F.col("lon")).alias("location")), text_col="tweet")
     cols = ["id", "tweet", "prediction", "sentiment", "location"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_shuffled_lookup_equals_broadcast_lookup(spark, d):
+    from tidings.operators.lookup import lookup_join
+    gaz = inputs.gazetteer(spark, d)
+    posts = places.with_place(inputs.valid_posts(spark, d)).select("id", "place_key")
+    cols = ["id", "place_key", "countryCode", "countryName", "lat", "lon"]
+    small = lookup_join(posts, gaz, "place_key")
+    large = lookup_join(posts, gaz, "place_key", broadcast_rows=0)
+    assert spark_rows(small, cols) == spark_rows(large, cols)
+    assert large.count() == posts.count()
+
+
+def test_lexicon_join_without_broadcast(spark, d, monkeypatch):
+    from tidings.operators import sentiment as S
+    table = spark.read.parquet(f"{d}/lexicon.parquet")
+    small = S.Lexicon.from_table(table)
+    large = S.Lexicon.from_table(table, max_embedded=10)
+    monkeypatch.setattr(S, "BROADCAST_WORDS", 0)
+    sent = S.sentence_table(inputs.distinct_posts(spark, d))
+    a = small.with_score(sent, F.col("words"), "score", ["id", "sentence_no"])
+    b = large.with_score(sent, F.col("words"), "score", ["id", "sentence_no"])
+    cols = ["id", "sentence_no", "score"]
+    assert spark_rows(a, cols) == spark_rows(b, cols)
