@@ -150,3 +150,24 @@ def test_corpus_csv_round_trip(spark, scratch_dir):
     assert ("two\nlines", 0) not in [tuple(r) for r in plain]
     strict = C.drop_null_rows(read_corpus_csv(spark, path)).collect()
     assert [r["id"] for r in strict] == ["1"]
+
+
+def test_kmeans_reruns_agree_and_equal_vectors_share_a_cluster(spark, d):
+    a = jobs.kmeans_clusters(spark, d).collect()
+    b = jobs.kmeans_clusters(spark, d).collect()
+    assert [r["cluster"] for r in a] == [r["cluster"] for r in b]
+    feats = C.featurize(jobs.load_corpus(spark, d)).select("features").collect()
+    by_vector = {}
+    for f, r in zip(feats, a):
+        by_vector.setdefault(f["features"], set()).add(r["cluster"])
+    assert all(len(c) == 1 for c in by_vector.values())
+
+
+def test_label_mapping_round_trip(spark, d, scratch_dir):
+    old = jobs.saved_model(spark, d)
+    rows = spark.createDataFrame([(t,) for t in ["good day", "bad day", "so so", "fine"]],
+                                 "text string")
+    model, sil, summary = jobs.retrain(spark, old, rows, os.path.join(scratch_dir, "new"))
+    saved = C.load_mapping(spark, os.path.join(scratch_dir, "new", "label_mapping"))
+    assert saved == {r["cluster"]: r["sentiment"] for r in summary.collect()}
+    assert PipelineModel.load(os.path.join(scratch_dir, "new", "model")) is not None
