@@ -23,6 +23,7 @@ ORACLES = {
     "language_mix_daily": (posts.language_mix_daily, posts_sql.LANGUAGE_SHARES),
     "top_posters": (posts.top_posters, posts_sql.TOP_AUTHORS),
     "keyword_comentions": (posts.keyword_comentions, posts_sql.TERM_PAIRS),
+    "distinct_posts_daily": (posts.distinct_posts_daily, posts_sql.DAILY_DISTINCT_POSTS),
     "build_gazetteer": (places.build_gazetteer, places_sql.GAZETTEER),
     "geocode_posts": (places.geocode_posts, places_sql.POST_GEOGRAPHY),
     "geocode_coverage": (places.geocode_coverage, places_sql.COVERAGE),

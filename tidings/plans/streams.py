@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.plans import corpus, inputs
 from tidings.session import run_dir
-from tidings.sources.sinks import write_index
+from tidings.sources.sinks import write_days, write_index
 from tidings.sources.tables import read_stream, read_topic_stream, table_path
 from tidings.streaming import jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
@@ -44,13 +44,8 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill(records: DataFrame, path: str) -> None:
     """Write wire records into a day-partitioned folder, replacing only the
-    days present in ``records``; a rerun leaves identical content.
-
-    The rebalance hint groups rows by day for few files per day, while
-    adaptive execution splits a large day over several tasks.
-    """
-    (records.hint("rebalance", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    days present in ``records``; a rerun leaves identical content."""
+    write_days(records, path)
 
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

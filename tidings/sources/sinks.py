@@ -32,3 +32,14 @@ def write_index(documents: DataFrame, path: str | None = None,
          .options(**{"es.mapping.id": "id", **es_options}).mode("overwrite").save())
     else:
         documents.write.mode("overwrite").parquet(path)
+
+
+def write_days(records: DataFrame, path: str) -> None:
+    """Write rows into a folder partitioned by ``day``, replacing only the days
+    present in ``records``; a rerun leaves identical content.
+
+    The rebalance hint groups rows by day for few files per day, while
+    adaptive execution splits a large day over several tasks.
+    """
+    (records.hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
