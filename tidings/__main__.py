@@ -32,10 +32,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder of landed Parquet tables")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
-    spark = SparkSession.builder.appName(f"tidings-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tidings-{args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     result = find_job(args.job)(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
