@@ -121,3 +121,24 @@ def test_lexicon_join_without_broadcast(spark, d, monkeypatch):
     b = large.with_score(sent, F.col("words"), "score", ["id", "sentence_no"])
     cols = ["id", "sentence_no", "score"]
     assert spark_rows(a, cols) == spark_rows(b, cols)
+
+
+def test_duplicate_copies_compare_nulls_by_position(spark, scratch_dir):
+    from tidings.plans import posts as post_jobs
+    from tidings.schemas import RAW_POST
+    ts = dt.datetime(2026, 3, 1, 12, 0, 0)
+    # Made-up copies: pairs that differ only in where a null sits, and one exact pair.
+    rows = [
+        (1, "a", None, ts, ("x", None), None),
+        (1, "a", None, ts, (None, "x"), None),
+        (2, "b", "en", ts, ("u", "p"), ([("h",), None],)),
+        (2, "b", "en", ts, ("u", "p"), ([None, ("h",)],)),
+        (3, "c", "en", ts, ("u", "p"), ([("h",)],)),
+        (3, "c", "en", ts, ("u", "p"), ([("h",)],)),
+        (4, None, "en", ts, None, None),
+        (4, "d", None, ts, None, None),
+    ]
+    path = os.path.join(scratch_dir, "raw_posts.parquet")
+    spark.createDataFrame(rows, RAW_POST).coalesce(1).write.parquet(path)
+    got = {r["id"]: (r["copies"], r["identical"]) for r in post_jobs.duplicate_posts(spark, scratch_dir).collect()}
+    assert got == {1: (2, False), 2: (2, False), 3: (2, True), 4: (2, False)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import code_points, is_blank, words
@@ -52,20 +52,38 @@ def sample_posts(spark: SparkSession, data_dir: str, fraction: float = 0.1,
             .dropDuplicates(["id"]).select("id", "created_at"))
 
 
+def _row_hashes(df: DataFrame) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a whole post row.
+
+    Every value is paired with its null flag (hashing skips nulls, so
+    otherwise rows that differ only in which field is null would agree);
+    the hashtag entities are hashed through their JSON text, which keeps
+    nulls and positions inside the array.
+    """
+    fields = []
+    for c in ["id", "text", "lang", "created_at", "user", "user.screen_name", "user.location"]:
+        fields += [F.col(c), F.col(c).isNull()]
+    fields += [F.to_json(F.struct(F.col("entities").alias("e"))), F.col("entities").isNull()]
+    return F.xxhash64(*fields), F.xxhash64(F.lit("second"), *fields)
+
+
 def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids delivered more than once, with their copy count and whether copies agree.
 
-    Copies are compared as whole rows (nested fields included, nulls equal)
-    by counting distinct row values per id; the partial aggregation collapses
-    exact copies before the shuffle.
+    Copies agree when their whole rows (nested fields included, nulls equal)
+    hash alike under two independent 64-bit hashes; only fixed-width values
+    are aggregated, so the shuffle carries a few numbers per id, not the rows.
     """
     raw = inputs.raw_posts(spark, data_dir).where(F.col("id").isNotNull())
-    per_id = raw.groupBy("id").agg(
+    h1, h2 = _row_hashes(raw)
+    hashed = raw.select("id", "created_at", h1.alias("h1"), h2.alias("h2"))
+    per_id = hashed.groupBy("id").agg(
         F.count("*").alias("copies"),
-        F.count_distinct(F.struct(*[F.col(c) for c in raw.columns])).alias("_variants"),
+        (F.min("h1") == F.max("h1")).alias("_same1"),
+        (F.min("h2") == F.max("h2")).alias("_same2"),
         F.min("created_at").alias("first_created"))
     return per_id.where(F.col("copies") >= 2).select(
-        "id", "copies", (F.col("_variants") == 1).alias("identical"), "first_created")
+        "id", "copies", (F.col("_same1") & F.col("_same2")).alias("identical"), "first_created")
 
 
 def post_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
