@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.text import sentences, strip_periods, words
+from tidings.functions.text import let, sentences, strip_periods, words
 from tidings.functions.timefmt import utc_date, utc_hour
 from tidings.operators import sentiment
 from tidings.plans import inputs
@@ -114,10 +114,13 @@ def top_terms_by_sentiment(spark: SparkSession, data_dir: str, top: int = 20) ->
     a = inputs.analyzed_posts(spark, data_dir).where(F.col("sentiment").isNotNull())
     content = F.filter(words(F.col("tweet")), lambda w: (
         ~F.lower(w).isin(stops)) & (F.char_length(w) > 1) & ~w.rlike(r"^\p{Nd}+$"))
-    per_post = (a.select("id", "sentiment", F.explode(content).alias("word"))
-                .groupBy("sentiment", "word", "id").agg(F.count("*").alias("n")))
-    per_word = per_post.groupBy("sentiment", "word").agg(
-        F.sum("n").alias("occurrences"), F.count("*").alias("posts"))
+    # Each post contributes (word, repeats in the post) once per distinct word,
+    # so one combining aggregation gives both occurrences and posts.
+    per_post = a.select("sentiment", F.explode(let(content, lambda ws: F.transform(
+        F.array_distinct(ws), lambda w: F.struct(
+            w.alias("word"), F.size(F.filter(ws, lambda x: x == w)).alias("n"))))).alias("p"))
+    per_word = per_post.groupBy("sentiment", F.col("p.word").alias("word")).agg(
+        F.sum("p.n").alias("occurrences"), F.count("*").alias("posts"))
     w = Window.partitionBy("sentiment").orderBy(F.desc("occurrences"), F.asc("word"))
     return (per_word.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("sentiment", F.col("rank").cast("int"), "word", "occurrences", "posts"))
