@@ -194,7 +194,7 @@ def decode_pieces(ids: Column, model: str) -> Column:
         for packed in batches:
             library = encoder(model).library
             yield pa.array([None if x is None else library.decode(np.frombuffer(x, "<u4").tolist())
-                            for x in map(pa.Scalar.as_py, packed)], pa.string())
+                            for x in packed.to_pylist()], pa.string())
 
     return decode(ids)
 

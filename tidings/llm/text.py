@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
-#: A word is a run of characters other than ASCII white space.
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
-#: Maps A-Z to a-z and leaves every other character alone.
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+def words(text: str, lower: bool = False) -> list[bytes]:
+    """The runs of characters other than ASCII white space, as UTF-8; with
+    ``lower``, A-Z become a-z and other letters stay."""
+    data = text.encode()
+    return (data.lower() if lower else data).split()
 
 
 def text_groups(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str]]:
@@ -38,10 +38,10 @@ class Recurring:
     starts again when it is full, so results never depend on it.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 300_000):
         self.compute, self.limit, self.values = compute, limit, {}
 
-    def of(self, strings: Iterable[list[str]]) -> dict:
+    def of(self, strings: Iterable[list]) -> dict:
         """A table with the values of all strings in the given lists."""
         wanted = set().union(*strings)
         new = wanted - self.values.keys()
