@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import pieces, simhash
+from tidings.llm import benchmark, lines, passages, pieces, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,39 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint and its group of near copies."""
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a third of the labelled ones are never learned from."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    model = toxicity.train(*toxicity.labelled_sample(
+        docs, _table(spark, data_dir, "labels").where(~held_out)))
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        toxicity.toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, fertility measures and verdict."""
+    return quality.quality_verdicts(_table(spark, data_dir, "documents"),
+                                    vocabulary("piece_bpe_32k.model"),
+                                    vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the later copies of passages of three or more lines."""
+    return lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, verbatim or with other values."""
+    return benchmark.benchmark_leaks(_table(spark, data_dir, "documents"),
+                                     _table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word counts and the digest of the words that stay."""
+    left = passages.without_repeated_passages(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

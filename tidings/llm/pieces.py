@@ -30,11 +30,16 @@ NONE = np.iinfo(np.int32).max  # order of a pair that does not join
 SHORT = (8, 16, 32, 64)  # widths at which words are merged side by side
 
 
+@lru_cache(maxsize=1)
+def library(model: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=model)
+
+
 class MergeEncoder:
     """Encodes texts with the merge-type vocabulary in the file ``model``."""
 
     def __init__(self, model: str):
-        self.library = lib = sentencepiece.SentencePieceProcessor(model_file=model)
+        self.library = lib = library(model)
         self.size = size = lib.get_piece_size()
         if any(lib.is_unused(i) for i in range(size)):
             raise ValueError(f"{model} has unused pieces, which this encoder does not split")
@@ -56,7 +61,7 @@ class MergeEncoder:
         self.order = np.unique(scores, return_inverse=True)[1].astype(np.int32)
         apart = all(SPACE not in p.lstrip(SPACE) and (len(p) == 1 or "\n" not in p) for p in pieces)
         self.parts = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if apart else "(?s:.+)")
-        self.words = Recurring(self._encode_words, limit=600_000)
+        self.words = Recurring(self._encode_words, limit=250_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of each text, packed as little-endian unsigned 32-bit
@@ -192,9 +197,10 @@ def decode_pieces(ids: Column, model: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in batches:
-            library = encoder(model).library
-            yield pa.array([None if x is None else library.decode(np.frombuffer(x, "<u4").tolist())
-                            for x in packed.to_pylist()], pa.string())
+            ids = (x.as_py() for x in packed)
+            yield pa.array([None if x is None else
+                            library(model).decode(np.frombuffer(x, "<u4").tolist()) for x in ids],
+                           pa.string())
 
     return decode(ids)
 

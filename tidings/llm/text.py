@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def words(text: str, lower: bool = False) -> list[bytes]:
@@ -51,3 +53,12 @@ class Recurring:
             new = list(new)
             self.values.update(zip(new, self.compute(new)))
         return self.values
+
+
+def row_key(*columns: str) -> list[Column]:
+    """Two bigint columns (``key``, ``key2``) that name a row by its values in
+    ``columns``, nulls included.  Rows that are equal there share a key."""
+    return [F.xxhash64(*columns).alias("key"), F.xxhash64(F.lit(1), *columns).alias("key2")]
+
+
+KEY = ["key", "key2"]
