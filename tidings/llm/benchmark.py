@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.text import KEY, Recurring, row_key, text_groups, words
-from tidings.session import materialize
+from tidings.llm.tables import written
 
 WINDOW = 8  # template words that are compared together
 LITERAL = 4  # of them must be ordinary words
@@ -141,7 +141,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, windows: int = 6) ->
              .select("doc_id", *KEY, "w.window", "w.at", "w.values"))
     # One group for each place where a document runs in step with an item.
     place = ["doc_id", *KEY, "item_id", "step"]
-    matched = materialize(found.join(items, "window").withColumn("step", F.expr("at - item_at")),
+    matched = written(found.join(items, "window").withColumn("step", F.expr("at - item_at")),
                           "benchmark")
     filled = (matched.select(*place, F.explode(F.arrays_zip("item_values", "values")).alias("v"))
               .groupBy(*place, "v").agg(F.lit(1).alias("one"))

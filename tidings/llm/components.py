@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.session import materialize
+from tidings.llm.tables import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with very many edges can be split over tasks.  Rounds are written to the
     shared folder; a lost executor repeats one round at most.
     """
-    links = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"),
+    links = written(edges.where("a != b").select(F.greatest("a", "b").alias("a"),
                                                      F.least("a", "b").alias("b")).distinct(),
                         "components")
     state = None
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = (both.join(nearest, "a").where("b > a")
                   .select(F.col("b").alias("a"), F.least("a", "near").alias("b")).distinct())
         lowest = larger.groupBy("a").agg(F.min("b").alias("near"))
-        links = materialize(
+        links = written(
             larger.join(lowest, "a").where("b != near").select(F.col("b").alias("a"),
                                                                F.col("near").alias("b"))
             .union(lowest).distinct(), "components")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import benchmark, lines, passages, pieces, quality, simhash, toxicity
+from tidings.llm import benchmark, licenses, lines, passages, pieces, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     left = passages.without_repeated_passages(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its coverage and span."""
+    return licenses.license_matches(_table(spark, data_dir, "documents"))

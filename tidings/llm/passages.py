@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.text import KEY, Recurring, row_key, text_groups, words
-from tidings.session import materialize
+from tidings.llm.tables import written
 
 SEED_WORDS = 5  # words that a minimiser spans
 RUN = 32  # most windows in one packed string
@@ -117,40 +117,61 @@ def _windows(packed: list[str], window: int, table: Recurring) -> tuple[np.ndarr
                                               [len(v) - window + 1 for v in values])
 
 
-def _sorted_buckets(window: int):
-    """Marks the repeated windows of packed strings (minimiser, packed, n) that
-    come sorted by minimiser; yields each string that has some."""
-    def mark(least: np.ndarray, packed: list[str], n: np.ndarray, table: Recurring) -> pa.RecordBatch:
-        # A string that is alone in its bucket and occurs once repeats nothing
-        # but itself: only equal windows within it remain to be found.
-        hashed, owner = _windows(packed, window, table)
+def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for equal strings (minimiser, id, packed) of a batch, with their number."""
+    for batch in batches:
+        pairs = np.stack([batch[c].to_numpy() for c in ("minimiser", "id")], axis=1)
+        _, first, n = np.unique(pairs, axis=0, return_index=True, return_counts=True)
+        own = batch.take(pa.array(first))
+        yield pa.record_batch([*own.columns, pa.array(n)], [*own.schema.names, "n"])
+
+
+def _sorted_buckets(window: int, crowded: int):
+    """Marks the repeated windows of packed strings, which come sorted by
+    minimiser (columns minimiser, id, packed, n), and yields the strings that
+    have some.  Strings of a bucket with more than ``crowded`` of them come
+    back with their text and no mask."""
+    def mark(rows: pa.RecordBatch, table: Recurring) -> pa.RecordBatch:
+        hashed, owner = _windows(rows["packed"].to_pylist(), window, table)
         order = np.lexsort((hashed[:, 1], hashed[:, 0]))
         ranked = hashed[order]
-        new = np.append(True, (ranked[1:] != ranked[:-1]).any(axis=1))
-        of = np.cumsum(new) - 1
-        times = np.bincount(of, n[owner[order]])
+        of = np.cumsum(np.append(True, (ranked[1:] != ranked[:-1]).any(axis=1))) - 1
         again = np.zeros(len(owner), bool)
-        again[order] = times[of] > 1
+        again[order] = np.bincount(of, rows["n"].to_numpy()[owner[order]])[of] > 1
         bit = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        masks = np.zeros(len(packed), np.int64)
+        masks = np.zeros(len(rows), np.int64)
         np.bitwise_or.at(masks, owner[again], np.int64(1) << bit[again])
-        hit = np.flatnonzero(masks)
-        return pa.record_batch([pa.array(least[hit]), pa.array([packed[i] for i in hit], pa.string()),
-                                pa.array(masks[hit])], ["minimiser", "packed", "mask"])
+        hit = pa.array(np.flatnonzero(masks))
+        return result(rows.take(hit), pa.array(masks).take(hit), pa.nulls(len(hit), pa.string()))
+
+    def result(rows: pa.RecordBatch, masks: pa.Array, packed: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch([rows["minimiser"], rows["id"], rows["n"], masks, packed],
+                               ["minimiser", "id", "n", "mask", "packed"])
+
+    def as_is(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return result(rows, pa.nulls(len(rows), pa.int64()), rows["packed"])
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Recurring(_word_hashes)
-        least, packed, n = np.empty(0, np.int64), [], np.empty(0, np.int64)
+        table, waiting, full = Recurring(_word_hashes), None, None
         for batch in batches:
-            least = np.concatenate((least, batch["minimiser"].to_numpy()))
-            packed += batch["packed"].to_pylist()
-            n = np.concatenate((n, batch["n"].to_numpy()))
-            whole = int(np.searchsorted(least, least[-1])) if len(least) else 0
-            if whole:  # the last bucket may go on in the next batch
-                yield mark(least[:whole], packed[:whole], n[:whole], table)
-                least, packed, n = least[whole:], packed[whole:], n[whole:]
-        if packed:
-            yield mark(least, packed, n, table)
+            rows = batch if waiting is None else pa.concat_batches([waiting, batch])
+            least = rows["minimiser"].to_numpy()
+            if not len(least):
+                continue
+            # The last bucket may go on in the next batch.
+            begun = int(np.searchsorted(least, full, "right")) if full is not None else 0
+            last = max(begun, int(np.searchsorted(least, least[-1])))
+            if begun:
+                yield as_is(rows[:begun])
+            if last > begun:
+                yield mark(rows[begun:last], table)
+            waiting = rows[last:]
+            if len(waiting) > crowded:
+                full = least[-1]
+                yield as_is(waiting)
+                waiting = None
+        if waiting is not None and len(waiting):
+            yield mark(waiting, table)
 
     return buckets
 
@@ -174,23 +195,23 @@ def window_hashes(packed: Column, window: int) -> Column:
     return hashes(packed)
 
 
-def repeated_runs(packed: DataFrame, window: int) -> DataFrame:
-    """The distinct packed strings with repeated windows: minimiser, packed and
-    ``mask``, whose bit i stands for the string's window i."""
-    distinct = packed.groupBy("minimiser", "packed").agg(F.count("*").alias("n"))
-    crowded = (packed.groupBy("minimiser").agg(F.approx_count_distinct("packed").alias("strings"))
-               .where(F.col("strings") > CROWDED).select("minimiser"))
-    usual = (distinct.join(crowded, "minimiser", "left_anti")
-             .repartition("minimiser").sortWithinPartitions("minimiser")
-             .mapInArrow(_sorted_buckets(window), "minimiser bigint, packed string, mask bigint"))
+def repeated_runs(packed: DataFrame, window: int, crowded: int = CROWDED) -> DataFrame:
+    """The packed strings (minimiser, id, packed) with repeated windows, as
+    minimiser, id and ``mask``, whose bit i stands for the string's window i."""
+    columns = "minimiser bigint, id bigint, packed string, n bigint"
+    sorted_ = written(
+        packed.select("minimiser", "id", "packed").mapInArrow(_combined, columns)
+        .repartition("minimiser").sortWithinPartitions("minimiser")
+        .mapInArrow(_sorted_buckets(window, crowded),
+                    "minimiser bigint, id bigint, n bigint, mask bigint, packed string"), "passages")
     # A bucket too large for one task is spread by the windows themselves.
-    spread = (distinct.join(crowded, "minimiser", "left_semi")
-              .select("minimiser", "packed", "n",
-                      F.posexplode(window_hashes(F.col("packed"), window)).alias("i", "w")))
+    spread = sorted_.where("packed IS NOT NULL").select(
+        "minimiser", "id", "n", F.posexplode(window_hashes(F.col("packed"), window)).alias("i", "w"))
     again = spread.groupBy("w").agg(F.sum("n").alias("times")).where("times > 1")
-    marked = (spread.join(again, "w").groupBy("minimiser", "packed")
+    marked = (spread.join(again, "w").groupBy("minimiser", "id")
               .agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask")))
-    return usual.union(marked)
+    return (sorted_.where("mask IS NOT NULL").select("minimiser", "id", "mask").distinct()
+            .union(marked))
 
 
 def kept_words(text: Column, covered: Column, window: int) -> Column:
@@ -230,18 +251,18 @@ def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     rows are documents of their own, so they repeat each other.
     """
     rows = docs.select("doc_id", "text", *row_key("doc_id", "text"))
-    seeds = materialize(rows.select(*KEY, F.posexplode(minimisers(F.col("text"), window))
+    seeds = written(rows.select(*KEY, F.posexplode(minimisers(F.col("text"), window))
                                     .alias("run", "m")).select(*KEY, "run", "m.*"), "passages")
     shared = (seeds.groupBy("minimiser").agg(F.sum("times").alias("times")).where("times > 1")
               .select("minimiser"))
     chosen = (seeds.join(shared, "minimiser").groupBy(*KEY)
               .agg(F.collect_set("run").alias("runs")))
-    suspects = materialize(
+    suspects = written(
         rows.join(chosen, KEY)
         .select(*KEY, F.explode(packed_runs(F.col("text"), F.col("runs"), window)).alias("p"))
-        .select(*KEY, "p.*"), "passages")
+        .select(*KEY, "p.*").withColumn("id", F.xxhash64("packed")), "passages")
     repeated = repeated_runs(suspects, window)
-    covered = (suspects.join(repeated, ["minimiser", "packed"])
+    covered = (suspects.join(repeated, ["minimiser", "id"])
                .groupBy(*KEY).agg(F.collect_set(F.struct("at", "mask")).alias("covered")))
     return (rows.join(covered, KEY, "left")
             .select("doc_id", kept_words(F.col("text"), F.col("covered"), window).alias("r"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.text import Recurring, text_groups, words
-from tidings.session import materialize
+from tidings.llm.tables import written
 
 SYMBOLS = "#*$%&|<>"
 BLOCK = 128  # tokens whose entropy is taken together, so that it doesn't follow the length
@@ -136,7 +136,7 @@ def quality_verdicts(docs: DataFrame, piece_model: str, byte_vocabulary: str) ->
     further below (for the byte share: above) the quartile of the document's
     language than ``BANDS`` allow.  A missing language is a language too.
     """
-    measured = materialize(
+    measured = written(
         docs.select("doc_id", "lang", measures(F.col("text"), piece_model, byte_vocabulary).alias("m"))
         .select("doc_id", "lang", "m.*")
         .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm.components import connected_components
 from tidings.llm.text import text_groups, words
-from tidings.session import materialize
+from tidings.llm.tables import written
 
 REFERENCES = np.random.default_rng(11).integers(0, 2**64, 16, dtype=np.uint64)
 TILE = 2048  # most fingerprints of one half of a compared bucket
@@ -133,9 +133,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     Equal fingerprints are compared once, however many rows share them.
     Texts without words have fingerprint zero and are linked like others.
     """
-    marked = materialize(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")),
+    marked = written(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")),
                          "simhash")
-    prints = materialize(marked.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash")
+    prints = written(marked.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash")
     members = connected_components(linked_fingerprints(prints.select("print"), distance))
     grouped = (prints.join(members.withColumnRenamed("node", "print"), "print", "left")
                .withColumn("component", F.coalesce("component", "print")))
