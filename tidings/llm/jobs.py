@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import benchmark, licenses, lines, passages, pieces, quality, simhash, toxicity
+from tidings.llm import (benchmark, licenses, likelihood, lines, passages, pieces, quality, simhash,
+                         toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +77,12 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its coverage and span."""
     return licenses.license_matches(_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability; a seventh of them are never learned from."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(
+        F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2, F.lit(False))
+    scores = likelihood.text_likelihoods(docs, docs.where(~held_out), vocabulary("piece_bpe_32k.model"))
+    return scores.withColumn("held_out", held_out)

@@ -110,11 +110,13 @@ def packed_runs(text: Column, chosen: Column, window: int) -> Column:
 def _windows(packed: list[str], window: int, table: Recurring) -> tuple[np.ndarray, np.ndarray]:
     """128-bit hashes of the windows in packed strings, and each one's string."""
     split = [words(p) for p in packed]
-    known = table.of(split)
-    values = [_hashed(x, known) for x in split]
-    hashed = [np.concatenate([_rolling(v, window, f) for v in values]) for f in FACTORS]
-    return np.stack(hashed, axis=1), np.repeat(np.arange(len(packed)),
-                                              [len(v) - window + 1 for v in values])
+    values = _hashed([w for x in split for w in x], table.of(split))
+    sizes = np.array([len(x) for x in split])
+    owner = np.repeat(np.arange(len(packed)), sizes)
+    # Windows that begin in one string and end in the next are none.
+    whole = owner[:len(values) - window + 1] == owner[window - 1:]
+    hashed = [_rolling(values, window, f)[whole] for f in FACTORS]
+    return np.stack(hashed, axis=1), owner[:len(whole)][whole]
 
 
 def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

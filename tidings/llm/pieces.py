@@ -61,7 +61,7 @@ class MergeEncoder:
         self.order = np.unique(scores, return_inverse=True)[1].astype(np.int32)
         apart = all(SPACE not in p.lstrip(SPACE) and (len(p) == 1 or "\n" not in p) for p in pieces)
         self.parts = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if apart else "(?s:.+)")
-        self.words = Recurring(self._encode_words, limit=250_000)
+        self.words = Recurring(self._encode_words, limit=200_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of each text, packed as little-endian unsigned 32-bit
@@ -206,9 +206,22 @@ def decode_pieces(ids: Column, model: str) -> Column:
 
 
 def encoded_documents(docs: DataFrame, model: str) -> DataFrame:
-    """``docs`` (doc_id, text) as doc_id, ids and the text decoded from them.
+    """``docs`` (doc_id, text) as doc_id, packed ids and the text ``decoded``
+    from them by the library.
 
     Every row gives one row, repeated ones too; other columns are left out.
     """
-    return (docs.select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
-            .withColumn("decoded", decode_pieces(F.col("ids"), model)))
+    @F.arrow_udf("ids binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids, decoded = [], []
+            for group in text_groups(texts):
+                packed = encoder(model).encode(group)
+                ids.append(pa.array(packed, pa.binary()))
+                decoded.append(pa.array([library(model).decode(np.frombuffer(x, "<u4").tolist())
+                                         for x in packed], pa.string()))
+            yield pa.StructArray.from_arrays(
+                [pa.concat_arrays(ids or [pa.array([], pa.binary())]),
+                 pa.concat_arrays(decoded or [pa.array([], pa.string())])], ["ids", "decoded"])
+
+    return docs.select("doc_id", there_and_back("text").alias("r")).select("doc_id", "r.*")

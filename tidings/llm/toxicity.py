@@ -30,7 +30,7 @@ def ngram_buckets(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram buckets of all words in one array, and where each word's start."""
     edged = ["<" + w.decode() + ">" for w in found]
     codes = np.frombuffer("".join(edged).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    word = np.repeat(np.arange(len(edged)), [len(w) for w in edged])
+    word = np.repeat(np.arange(len(edged), dtype=np.int32), [len(w) for w in edged])
     buckets, owners = [], []
     hashed = np.zeros(len(codes), np.uint64)
     for n in range(1, max(SIZES) + 1):
@@ -38,11 +38,11 @@ def ngram_buckets(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if n in SIZES:
             inside = word[:len(hashed)] == word[n - 1:]
             mixed = (hashed[inside] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
-            buckets.append(mixed >> np.uint64(64 - 18))
+            buckets.append((mixed >> np.uint64(64 - 18)).astype(np.int32))
             owners.append(word[:len(hashed)][inside])
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    return (np.concatenate(buckets)[order].astype(np.int64),
+    return (np.concatenate(buckets)[order],
             np.searchsorted(owners[order], np.arange(len(edged))))
 
 
@@ -90,7 +90,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 12, seed: int = 3) -
     vocabulary, ids = np.unique(np.array([w for s in split for w in s], object), return_inverse=True)
     buckets, starts = ngram_buckets(vocabulary.tolist())
     per_word = np.diff(np.append(starts, len(buckets)))
-    owner = np.repeat(np.arange(len(vocabulary)), per_word)
+    owner = np.repeat(np.arange(len(vocabulary), dtype=np.int32), per_word)
     ends = np.cumsum([len(s) for s in split])
     rng = np.random.default_rng(seed)
     fitting = np.arange(len(texts)) % 5 > 0
@@ -130,7 +130,8 @@ def train(texts: list[str], toxic: list[int], rounds: int = 12, seed: int = 3) -
         span = at[:, None] + np.arange(WINDOW)
         inside = span < ends[of][:, None]
         used = ids[np.minimum(span, len(ids) - 1)]
-        vectors = np.add.reduceat(grams[buckets], starts, axis=0) / per_word[:, None]
+        vectors = np.stack([np.add.reduceat(grams[buckets, k], starts) / per_word
+                            for k in range(WIDTH)], axis=1)
         n = inside.sum(axis=1, keepdims=True)
         hidden = (vectors[used] * inside[:, :, None]).sum(axis=1) / n
         odds = hidden @ softmax
@@ -165,8 +166,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(fit[0] / scale), float(fit[1] - fit[0] * middle / scale)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 1200,
-                    longest: int = 50_000) -> tuple[list[str], list[int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 1000,
+                    longest: int = 15_000) -> tuple[list[str], list[int]]:
     """Texts and labels (0 or 1) of at most ``per_class`` documents of each
     class, chosen by a hash of doc_id; texts over ``longest`` characters are
     passed over.  ``labels`` has doc_id and toxic."""
