@@ -35,7 +35,7 @@ def english_stop_words(spark: SparkSession) -> list[str]:
 def strict_int(text) -> Column:
     """An optional minus sign and digits, fitting 32 bits; anything else is null."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"\A-?[0-9]+\z"), c.try_cast("int"))
 
 
 def read_labels(corpus: DataFrame) -> DataFrame:

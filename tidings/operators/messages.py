@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
@@ -14,6 +14,27 @@ DECODED_WIRE = ["id", "tag", "sentiment", "tweet", "timeStamp", "lat", "lon", "l
                 "created", "countryCode", "countryName"]
 
 
+NUMBERS = ["id", "lat", "lon"]
+
+
+def _well_formed(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object whose known fields are null
+    or of their own JSON type.
+
+    Inside brackets, anything behind the object is an error or a second element.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+
+    ok = F.coalesce(kind("$[0]").startswith("OBJECT"), F.lit(False)) & kind("$[1]").isNull()
+    for name in DECODED_WIRE:
+        found = F.coalesce(kind(f"$[0].{name}"), F.lit("VOID"))
+        ok &= found.rlike("^(VOID|BIGINT|DOUBLE|DECIMAL.*)$" if name in NUMBERS else "^(VOID|STRING)$")
+    return ok
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse each message value into a typed wire record, or reject it.
 
@@ -30,7 +51,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(text, schemas.WIRE_JSON, JSON_OPTS)
     df = messages.withColumn("_text", text).withColumn("_j", parsed)
     reason = (F.when(F.col("value").isNull() | ~F.is_valid_utf8(F.col("_text")), "not_utf8")
-              .when(~F.col("_text").rlike(r"^\s*\{") | F.col("_j._corrupt").isNotNull(),
+              .when(~_well_formed(F.col("_text")) | F.col("_j._corrupt").isNotNull(),
                     "malformed")
               .when(F.col("_j.tweet").isNull(), "no_tweet"))
     df = df.withColumn("reason", reason).withColumn("rejected", F.col("reason").isNotNull())

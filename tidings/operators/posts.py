@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import col_of, let, words
-from tidings.session import bounded_collect
-
-# Keyword lists are configuration; more terms than this belong in a table join.
-MAX_TERMS = 10_000
 
 
 def drop_notices(posts: DataFrame) -> DataFrame:
@@ -50,8 +46,8 @@ class TrackTerms:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TrackTerms":
-        rows = bounded_collect(table.select("pos", "term").where(
-            F.col("pos").isNotNull() & F.col("term").isNotNull()), MAX_TERMS, "track_terms")
+        rows = table.select("pos", "term").where(
+            F.col("pos").isNotNull() & F.col("term").isNotNull()).collect()
         return cls(tuple(sorted((int(r["pos"]), r["term"]) for r in rows)))
 
     @classmethod
@@ -82,11 +78,9 @@ def tracked(text, terms: TrackTerms) -> Column:
         if singles:
             # Hash-set membership per word (a long IN list becomes INSET).
             cond = cond | F.exists(post_words, lambda w: w.isin(singles))
-        for ws in multis:
-            term_cond = F.lit(True)
-            for w in ws:
-                term_cond = term_cond & F.array_contains(post_words, w)
-            cond = cond | term_cond
+        if multis:
+            cond = cond | F.exists(F.array(*map(F.lit, multis)), lambda ws: F.forall(
+                ws, lambda w: F.array_contains(post_words, w)))
         return cond
 
     return F.coalesce(let(words(text), matches), F.lit(False))
@@ -101,11 +95,10 @@ def keyword_tag(text, terms: TrackTerms) -> Column:
     """The verbatim term with the largest position whose lower-cased form is a
     substring of the lower-cased text; null when none is."""
     low = F.lower(col_of(text))
-    tag = F.lit(None).cast("string")
-    for _, term in sorted(terms.terms):
-        # Each larger position wraps the previous ones, so it is tested first.
-        tag = F.when(low.contains(F.lower(F.lit(term))), F.lit(term)).otherwise(tag)
-    return tag
+    if not terms.terms:
+        return F.lit(None).cast("string")
+    listed = F.lit([term for _, term in sorted(terms.terms)])
+    return F.try_element_at(F.filter(listed, lambda term: low.contains(F.lower(term))), F.lit(-1))
 
 
 def mentioned_positions(text, terms: TrackTerms) -> Column:

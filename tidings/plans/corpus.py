@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -80,7 +79,7 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the text model trained on a given corpus folder is saved."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tidings/models/{tag}/text_kmeans"
 
 
@@ -100,13 +99,15 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved text model, loaded once; trained first when none is saved yet."""
+    """The saved text model, loaded once; trained first when none is saved yet.
+
+    A saved model that cannot be read is an error and stays as it is.
+    """
     path = model_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         train(spark, load_corpus(spark, data_dir), path)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,12 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic message as a typed wire record or a rejection with its reason."""
+    """Every topic message as a typed wire record or a rejection with its reason.
+
+    Rejected messages also go to a table of their own in the shared folder.
+    """
     d = messages.decode_messages(topic(spark, data_dir))
+    route_rejects(d, run_dir(spark, "rejects"))
     return d.select("partition", "offset", "rejected", "reason", *messages.DECODED_WIRE)
 
 
