@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidings.functions.text import col_of, is_blank, trim_space
 
@@ -28,3 +32,16 @@ def place_key(place) -> Column:
 def geo_point(lat, lon) -> Column:
     """``lat,lon`` with Java-style doubles when both exist, else null."""
     return F.concat(col_of(lat).cast("string"), F.lit(","), col_of(lon).cast("string"))
+
+
+@F.arrow_udf(StringType())
+def plain_form(keys: pa.Array) -> pa.Array:
+    """A place key without accents and without edge characters that are neither
+    letters nor decimal digits; letters such as ``ø`` and ``ß`` stay."""
+    def plain(key: str) -> str:
+        text = [c for c in unicodedata.normalize("NFD", key) if unicodedata.category(c)[0] != "M"]
+        kept = [i for i, c in enumerate(text)
+                if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd"]
+        return "".join(text[kept[0]:kept[-1] + 1]) if kept else ""
+
+    return pa.array([None if k is None else plain(k) for k in keys.to_pylist()], pa.string())

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidings.functions.geo import place_key, place_text, plain_form
 from tidings.functions.timefmt import utc_date
 from tidings.operators import places
 from tidings.plans import inputs
 from tidings.session import run_dir
+from tidings.sources.tables import read_table
 
 
 def write_gazetteer(gazetteer: DataFrame, path: str) -> DataFrame:
@@ -89,3 +91,22 @@ def country_daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = places.geocode(inputs.distinct_posts(spark, data_dir), inputs.gazetteer(spark, data_dir))
     return d.groupBy(utc_date("created_at").alias("day"), "countryCode").agg(
         F.count("*").alias("posts"), F.count_distinct("user.screen_name").alias("authors"))
+
+
+def place_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unresolved place keys that equal a gazetteer key but for accents and edge
+    characters, with that key's place and the accounts that wrote them."""
+    posts = inputs.raw_posts(spark, data_dir).where("id IS NOT NULL AND text IS NOT NULL")
+    profiles = read_table(spark, data_dir, "profile_locations")
+    written = (posts.select("user.screen_name", "user.location")
+               .union(profiles.select("screen_name", "location"))
+               .select("screen_name", place_key(place_text("location")).alias("place_key"))
+               .where("place_key IS NOT NULL"))
+    # Accounts are counted per key before anything is joined.
+    keys = written.groupBy("place_key").agg(F.count_distinct("screen_name").alias("accounts"))
+    known = inputs.gazetteer(spark, data_dir).select(
+        F.col("place_key").alias("alias_of"), "countryCode", "countryName", "lat", "lon")
+    unresolved = keys.join(known, F.col("place_key") == F.col("alias_of"), "left_anti")
+    return (unresolved.withColumn("form", plain_form("place_key")).where("form != ''")
+            .join(known.withColumn("form", plain_form("alias_of")), "form")
+            .select("place_key", "alias_of", "countryCode", "countryName", "lat", "lon", "accounts"))
