@@ -186,8 +186,8 @@ def encode_pieces(text: Column, model: str) -> Column:
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([x for group in text_groups(texts) for x in encoder(model).encode(group)],
-                           pa.binary())
+            for group in text_groups(texts):
+                yield pa.array(encoder(model).encode(group), pa.binary())
 
     return encode(text)
 
@@ -214,14 +214,10 @@ def encoded_documents(docs: DataFrame, model: str) -> DataFrame:
     @F.arrow_udf("ids binary, decoded string")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids, decoded = [], []
             for group in text_groups(texts):
                 packed = encoder(model).encode(group)
-                ids.append(pa.array(packed, pa.binary()))
-                decoded.append(pa.array([library(model).decode(np.frombuffer(x, "<u4").tolist())
-                                         for x in packed], pa.string()))
-            yield pa.StructArray.from_arrays(
-                [pa.concat_arrays(ids or [pa.array([], pa.binary())]),
-                 pa.concat_arrays(decoded or [pa.array([], pa.string())])], ["ids", "decoded"])
+                decoded = (library(model).decode(np.frombuffer(x, "<u4").tolist()) for x in packed)
+                yield pa.StructArray.from_arrays(
+                    [pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return docs.select("doc_id", there_and_back("text").alias("r")).select("doc_id", "r.*")
