@@ -61,7 +61,7 @@ class MergeEncoder:
         self.order = np.unique(scores, return_inverse=True)[1].astype(np.int32)
         apart = all(SPACE not in p.lstrip(SPACE) and (len(p) == 1 or "\n" not in p) for p in pieces)
         self.parts = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if apart else "(?s:.+)")
-        self.words = Recurring(self._encode_words, limit=200_000)
+        self.words = Recurring(self._encode_words, limit=600_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of each text, packed as little-endian unsigned 32-bit
@@ -130,10 +130,11 @@ class MergeEncoder:
         kept = ids != blank
         ends = np.cumsum(kept.sum(axis=1))
         flat = ids[kept]
-        if (flat < self.size).all():
-            packed = flat.astype("<u4").tobytes()
-            return [packed[4 * a:4 * b] for a, b in zip((0, *ends[:-1].tolist()), ends.tolist())]
-        return [self._pack(flat[a:b]) for a, b in zip((0, *ends[:-1].tolist()), ends.tolist())]
+        packed, without_piece = flat.astype("<u4").tobytes(), (ids >= self.size) & kept
+        rows = [packed[4 * a:4 * b] for a, b in zip((0, *ends[:-1].tolist()), ends.tolist())]
+        for i in np.flatnonzero(without_piece.any(axis=1)):
+            rows[i] = self._pack(ids[i][kept[i]])
+        return rows
 
     def _merge_one(self, word: str) -> list[int]:
         """The same for a long word, with its pairs on a heap."""
