@@ -18,29 +18,61 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.llm.text import KEY, Recurring, row_key, text_groups, words
+from tidings.llm.text import KEY, row_key, text_groups, words
 from tidings.llm.tables import written
 
 SEED_WORDS = 5  # words that a minimiser spans
 RUN = 32  # most windows in one packed string
 CROWDED = 50_000  # packed strings beyond which a bucket is sorted by Spark
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+BLOCK = 2**20  # bytes of text whose words are hashed at once
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+LETTERS = np.array([xxhash.xxh64_intdigest(bytes([b]), 5) for b in range(256)], np.uint64)
+
+
+def _powers(factor: np.uint64, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, factor, np.uint64))
 
 
 def _rolling(values: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
-    """Hashes of all runs of ``size`` values."""
-    hashed = np.zeros(max(0, len(values) - size + 1), np.uint64)
-    for k in range(size if len(hashed) else 0):
-        hashed = hashed * factor + values[k:k + len(hashed)]
+    """Hashes of all runs of ``size`` values: sums weighted by powers of
+    ``factor`` that count from each run's first value."""
+    if len(values) < size:
+        return np.empty(0, np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(values * _powers(factor, len(values))))
+    hashed = (sums[size:] - sums[:-size]) * _powers(inverse(factor), len(sums) - size)
     return hashed ^ (hashed >> np.uint64(31))
 
 
-def _word_hashes(found: list[bytes]) -> list[bytes]:
-    return [xxhash.xxh64_digest(w, 5) for w in found]
+def inverse(factor: np.uint64) -> np.uint64:
+    return np.uint64(pow(int(factor), -1, 2**64))
+
 
+def word_hashes(texts: list[str]) -> list[np.ndarray]:
+    """The hashes of each text's words in order, all words of a block at once."""
+    encoded = [t.encode() + b" " for t in texts]
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    edges = np.flatnonzero(np.diff(WHITE[data], prepend=True))  # word begins and ends in turn
+    begins = edges[::2]
+    hashed = [np.empty(0, np.uint64)]
+    for own in np.split(edges, 2 * np.searchsorted(begins, np.arange(BLOCK, len(data), BLOCK))):
+        if len(own):
+            own, part = own - own[0], data[own[0]:own[-1]]
+            sums = np.add.reduceat(LETTERS[part] * _powers(FACTORS[1], len(part)), own[:-1])[::2]
+            mixed = sums * _powers(inverse(FACTORS[1]), len(part))[own[::2]]
+            hashed.append((mixed ^ (mixed >> np.uint64(32))) * FACTORS[0])
+    ends = np.cumsum([len(x) for x in encoded])
+    return np.split(np.concatenate(hashed), np.searchsorted(begins, ends[:-1]))
 
-def _hashed(found: list[bytes], known: dict) -> np.ndarray:
-    return np.frombuffer(b"".join(map(known.__getitem__, found)), np.uint64)
+
+def _least(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` values in a row."""
+    span = 1
+    while span < size:
+        step = min(span, size - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
 
 
 def runs(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +81,7 @@ def runs(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     if len(values) < window:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
     seeds = _rolling(values, SEED_WORDS, FACTORS[0]) * FACTORS[1]
-    least = np.lib.stride_tricks.sliding_window_view(seeds, window - SEED_WORDS + 1).min(axis=1)
+    least = _least(seeds, window - SEED_WORDS + 1)
     new = np.append(True, least[1:] != least[:-1])
     start = np.maximum.accumulate(np.where(new, np.arange(len(least)), 0))
     first = np.flatnonzero((np.arange(len(least)) - start) % RUN == 0)
@@ -67,13 +99,9 @@ def minimisers(text: Column, window: int) -> Column:
 
     @F.arrow_udf("array<struct<minimiser: bigint, times: bigint>>")
     def least(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = Recurring(_word_hashes)
         for texts in batches:
-            found = []
-            for group in text_groups(texts):
-                split = [words(t) for t in group]
-                known = table.of(split)
-                found += [runs(_hashed(x, known), window)[1:] for x in split]
+            found = [runs(hashed, window)[1:] for group in text_groups(texts)
+                     for hashed in word_hashes(group)]
             columns = [pa.array(np.concatenate(c).view(np.int64) if found else [], pa.int64())
                        for c in (zip(*found) if found else ((), ()))]
             yield pa.ListArray.from_arrays(
@@ -90,14 +118,11 @@ def packed_runs(text: Column, chosen: Column, window: int) -> Column:
 
     @F.arrow_udf("array<struct<at: int, minimiser: bigint, packed: string>>")
     def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        table = Recurring(_word_hashes)
         for texts, numbers in batches:
             out, rows = [], iter(numbers)
             for group in text_groups(texts):
-                split = [words(t) for t in group]
-                known = table.of(split)
-                for found in split:
-                    first, least, _ = runs(_hashed(found, known), window)
+                for found, hashed in zip(map(words, group), word_hashes(group)):
+                    first, least, _ = runs(hashed, window)
                     ends = np.append(first[1:], len(found) - window + 1) + window - 1
                     out.append([(int(first[i]), int(least[i].view(np.int64)),
                                  b" ".join(found[first[i]:ends[i]]).decode())
@@ -107,11 +132,10 @@ def packed_runs(text: Column, chosen: Column, window: int) -> Column:
     return pack(text, chosen)
 
 
-def _windows(packed: list[str], window: int, table: Recurring) -> tuple[np.ndarray, np.ndarray]:
+def _windows(packed: list[str], window: int) -> tuple[np.ndarray, np.ndarray]:
     """128-bit hashes of the windows in packed strings, and each one's string."""
-    split = [words(p) for p in packed]
-    values = _hashed([w for x in split for w in x], table.of(split))
-    sizes = np.array([len(x) for x in split])
+    split = word_hashes(packed)
+    values, sizes = np.concatenate(split), np.array([len(x) for x in split])
     owner = np.repeat(np.arange(len(packed)), sizes)
     # Windows that begin in one string and end in the next are none.
     whole = owner[:len(values) - window + 1] == owner[window - 1:]
@@ -133,8 +157,8 @@ def _sorted_buckets(window: int, crowded: int):
     minimiser (columns minimiser, id, packed, n), and yields the strings that
     have some.  Strings of a bucket with more than ``crowded`` of them come
     back with their text and no mask."""
-    def mark(rows: pa.RecordBatch, table: Recurring) -> pa.RecordBatch:
-        hashed, owner = _windows(rows["packed"].to_pylist(), window, table)
+    def mark(rows: pa.RecordBatch) -> pa.RecordBatch:
+        hashed, owner = _windows(rows["packed"].to_pylist(), window)
         order = np.lexsort((hashed[:, 1], hashed[:, 0]))
         ranked = hashed[order]
         of = np.cumsum(np.append(True, (ranked[1:] != ranked[:-1]).any(axis=1))) - 1
@@ -154,7 +178,7 @@ def _sorted_buckets(window: int, crowded: int):
         return result(rows, pa.nulls(len(rows), pa.int64()), rows["packed"])
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, waiting, full = Recurring(_word_hashes), None, None
+        waiting, full = None, None
         for batch in batches:
             rows = batch if waiting is None else pa.concat_batches([waiting, batch])
             least = rows["minimiser"].to_numpy()
@@ -166,14 +190,14 @@ def _sorted_buckets(window: int, crowded: int):
             if begun:
                 yield as_is(rows[:begun])
             if last > begun:
-                yield mark(rows[begun:last], table)
+                yield mark(rows[begun:last])
             waiting = rows[last:]
             if len(waiting) > crowded:
                 full = least[-1]
                 yield as_is(waiting)
                 waiting = None
         if waiting is not None and len(waiting):
-            yield mark(waiting, table)
+            yield mark(waiting)
 
     return buckets
 
@@ -184,10 +208,9 @@ def window_hashes(packed: Column, window: int) -> Column:
 
     @F.arrow_udf("array<struct<w1: bigint, w2: bigint>>")
     def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = Recurring(_word_hashes)
         for strings in batches:
             strings = strings.to_pylist()
-            hashed, owner = _windows(strings, window, table) if strings else (np.empty((0, 2)), [])
+            hashed, owner = _windows(strings, window) if strings else (np.empty((0, 2)), [])
             pairs = pa.StructArray.from_arrays(
                 [pa.array(hashed[:, k].astype(np.uint64).view(np.int64)) for k in (0, 1)],
                 fields=list(kind.value_type))
