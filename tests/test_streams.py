@@ -158,14 +158,16 @@ def test_ingest_stream_equals_batch(spark, d, scratch_dir):
     assert spark_rows(got, cols) == spark_rows(want, cols)
 
 
-def test_country_sentiment_stream_equals_batch(spark, d, scratch_dir):
+@pytest.mark.parametrize("max_embedded", [sentiment.MAX_EMBEDDED, 10])
+def test_country_sentiment_stream_equals_batch(spark, d, scratch_dir, max_embedded):
     lex = inputs.lexicon(spark, d)
+    streamed = sentiment.Lexicon.from_table(spark.read.parquet(f"{d}/lexicon.parquet"), max_embedded)
     land = split(f"{d}/topic_messages.parquet", f"{scratch_dir}/in")
     start = lambda: jobs.country_sentiment_stream(
-        read_stream(spark, f"{scratch_dir}/in", "topic_messages", 1), lex, f"{scratch_dir}/out",
+        read_stream(spark, f"{scratch_dir}/in", "topic_messages", 1), streamed, f"{scratch_dir}/out",
         f"{scratch_dir}/ck", trigger=NOW)
     run_in_two_goes(land, start)
-    got = latest_by_key(read_batch_parts(spark, f"{scratch_dir}/out"), ["countryCode", "sentiment"])
+    got = jobs.read_country_sentiment(spark, f"{scratch_dir}/out")
     docs = jobs.analyzed_documents(messages.decode_messages(
         spark.read.parquet(f"{d}/topic_messages.parquet")), lex)
     want = docs.groupBy("countryCode", "sentiment").agg(F.count("*").alias("messages"))

@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
 from tidings.functions.geo import place_key, place_text
 from tidings.operators.lookup import lookup_join
 
-JSON_OPTS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
-
 
 def geocode_answers(responses: DataFrame) -> DataFrame:
     """Answers among stored responses: bodies that parse as a JSON object with
-    an ``items`` array.  Null, error and truncated bodies are not answers."""
-    parsed = F.from_json(F.col("body"), schemas.GEOCODE_BODY, JSON_OPTS)
+    an ``items`` array.  Null, error and truncated bodies are not answers.
+
+    An item always counts as a candidate; what it lacks, or has in another
+    shape, is null.  Coordinates are read as text, so that numbers and numeric
+    text both survive.
+    """
+    # Inside brackets, anything behind the object is an error or a second element.
+    body = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+
+    def text(item: Column, *path: str) -> Column:
+        return F.struct(*[F.try_variant_get(item, f"$.{path[0]}.{name}", "string").alias(name)
+                          for name in path[1:]]).alias(path[0])
+
     return (responses
             .select(place_key(F.col("query")).alias("place_key"), "fetched_at", "body",
-                    parsed.alias("j"))
-            .where(F.col("place_key").isNotNull() & F.col("body").isNotNull()
-                   & F.col("body").rlike(r"^\s*\{")
-                   & F.col("j._corrupt").isNull() & F.col("j.items").isNotNull())
-            .select("place_key", "fetched_at", "body", F.col("j.items").alias("items")))
+                    body.alias("j"))
+            .where(F.col("place_key").isNotNull()
+                   & F.schema_of_variant(F.try_variant_get("j", "$[0].items", "variant")).startswith("ARRAY")
+                   & F.try_variant_get("j", "$[1]", "variant").isNull())
+            .select("place_key", "fetched_at", "body", F.transform(
+                F.try_variant_get("j", "$[0].items", "array<variant>"), lambda item: F.struct(
+                    text(item, "address", "countryCode", "countryName"),
+                    text(item, "position", "lat", "lng"))).alias("items")))
 
 
 def latest_answers(responses: DataFrame) -> DataFrame:

@@ -66,8 +66,8 @@ def ambiguous_places(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("outcome") == "ambiguous").select("place_key", "candidates", "country_codes")
     d = places.with_place(inputs.distinct_posts(spark, data_dir)).where(
         F.col("place_key").isNotNull())
-    counts = d.join(amb.select("place_key"), "place_key", "left_semi").groupBy(
-        "place_key").agg(F.count("*").alias("posts"))
+    # Counting first reduces a place that very many posts name before any join.
+    counts = d.groupBy("place_key").agg(F.count("*").alias("posts"))
     return (amb.join(counts, "place_key", "left")
             .select("place_key", "candidates", "country_codes",
                     F.coalesce(F.col("posts"), F.lit(0)).alias("posts")))

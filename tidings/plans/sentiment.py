@@ -114,13 +114,13 @@ def top_terms_by_sentiment(spark: SparkSession, data_dir: str, top: int = 20) ->
     a = inputs.analyzed_posts(spark, data_dir).where(F.col("sentiment").isNotNull())
     content = F.filter(words(F.col("tweet")), lambda w: (
         ~F.lower(w).isin(stops)) & (F.char_length(w) > 1) & ~w.rlike(r"^\p{Nd}+$"))
-    # Each post contributes (word, repeats in the post) once per distinct word,
-    # so one combining aggregation gives both occurrences and posts.
-    per_post = a.select("sentiment", F.explode(let(content, lambda ws: F.transform(
-        F.array_distinct(ws), lambda w: F.struct(
-            w.alias("word"), F.size(F.filter(ws, lambda x: x == w)).alias("n"))))).alias("p"))
+    # In a post's sorted words, the first of equal ones stands for the post, so
+    # one combining aggregation gives both occurrences and posts.
+    per_post = a.select("sentiment", F.explode(let(F.sort_array(content), lambda ws: F.transform(
+        ws, lambda w, i: F.struct(w.alias("word"), F.coalesce(
+            F.get(ws, i - 1) != w, F.lit(True)).alias("first"))))).alias("p"))
     per_word = per_post.groupBy("sentiment", F.col("p.word").alias("word")).agg(
-        F.sum("p.n").alias("occurrences"), F.count("*").alias("posts"))
+        F.count("*").alias("occurrences"), F.count_if("p.first").alias("posts"))
     w = Window.partitionBy("sentiment").orderBy(F.desc("occurrences"), F.asc("word"))
     return (per_word.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("sentiment", F.col("rank").cast("int"), "word", "occurrences", "posts"))

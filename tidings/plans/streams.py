@@ -140,7 +140,7 @@ def country_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_done(jobs.country_sentiment_stream(
         _topic_stream(spark, data_dir), inputs.lexicon(spark, data_dir), f"{run}/out",
         f"{run}/checkpoint", trigger=NOW))
-    return latest_by_key(read_batch_parts(spark, f"{run}/out"), ["countryCode", "sentiment"])
+    return jobs.read_country_sentiment(spark, f"{run}/out")
 
 
 def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:

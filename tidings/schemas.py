@@ -63,22 +63,6 @@ GEOCODE_RESPONSE = T.StructType([
     T.StructField("status", T.IntegerType()),
 ])
 
-# The parts of a geocoder body that are read.  Coordinates are read as text so
-# that both numbers and numeric strings survive, then cast.
-GEOCODE_BODY = T.StructType([
-    T.StructField("items", T.ArrayType(T.StructType([
-        T.StructField("address", T.StructType([
-            T.StructField("countryCode", T.StringType()),
-            T.StructField("countryName", T.StringType()),
-        ])),
-        T.StructField("position", T.StructType([
-            T.StructField("lat", T.StringType()),
-            T.StructField("lng", T.StringType()),
-        ])),
-    ]))),
-    T.StructField("_corrupt", T.StringType()),
-])
-
 GAZETTEER = T.StructType([
     T.StructField("place_key", T.StringType()),
     T.StructField("countryCode", T.StringType()),

@@ -240,10 +240,25 @@ def country_sentiment_stream(topic_stream: DataFrame, lexicon: sentiment.Lexicon
                              out_path: str, checkpoint: str,
                              trigger: str | None = None) -> StreamingQuery:
     """Running counts of analyzed messages per country and sentiment; values
-    sent again count again."""
-    docs = analyzed_documents(messages.decode_messages(topic_stream), lexicon)
-    counts = docs.groupBy("countryCode", "sentiment").agg(F.count("*").alias("messages"))
-    return _update_table(counts, out_path, checkpoint, trigger)
+    sent again count again.
+
+    Each micro-batch writes its own counts, which ``read_country_sentiment``
+    adds up, so a lexicon of any size can be joined within the batch.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        docs = analyzed_documents(messages.decode_messages(batch), lexicon)
+        write_batch_part(docs.groupBy("countryCode", "sentiment").agg(
+            F.count("*").alias("messages")), out_path, batch_id)
+
+    writer = (topic_stream.writeStream.foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, trigger).start()
+
+
+def read_country_sentiment(spark: SparkSession, out_path: str) -> DataFrame:
+    """The counts of ``country_sentiment_stream`` so far."""
+    parts = read_batch_parts(spark, out_path, "countryCode string, sentiment string, messages bigint")
+    return parts.groupBy("countryCode", "sentiment").agg(F.sum("messages").alias("messages"))
 
 
 def predict_stream(topic_stream: DataFrame, model: PipelineModel, out_path: str,
