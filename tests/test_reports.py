@@ -13,7 +13,8 @@ from conftest import data_root
 from tidings.operators import corpus as C
 from tidings.operators import places
 from tidings.plans import corpus as model_jobs
-from tidings.plans import inputs, sentiment, streams
+from tidings.plans import inputs, sentiment
+from tidings.sources.sinks import read_days, write_days
 from tidings.sources.tables import read_stream
 from tidings.streaming import jobs
 from tidings.streaming.runner import run_until_done
@@ -48,11 +49,11 @@ def test_backfill_replaces_only_written_days(spark, scratch_dir):
     day1, day2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
     rows = [(day1, 1, "a"), (day1, 2, "b"), (day2, 3, "c")]
     df = spark.createDataFrame(rows, "day date, id bigint, tag string")
-    streams.backfill(df, path)
-    streams.backfill(df, path)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).select("day", "id", "tag").collect()) == rows
-    streams.backfill(spark.createDataFrame([(day2, 4, "d")], "day date, id bigint, tag string"), path)
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("day", "id", "tag").collect())
+    write_days(df, path)
+    write_days(df, path)
+    assert sorted(tuple(r) for r in read_days(spark, path, df.schema).collect()) == rows
+    write_days(spark.createDataFrame([(day2, 4, "d")], "day date, id bigint, tag string"), path)
+    got = sorted(tuple(r) for r in read_days(spark, path, df.schema).collect())
     assert got == [(day1, 1, "a"), (day1, 2, "b"), (day2, 4, "d")]
 
 

@@ -172,13 +172,15 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid posts written once as a table partitioned by UTC day.
 
-    Reports that run often can read this table instead of collapsing copies
-    again; a rerun replaces only the days it writes.  The source's hashtag
+    Reports that run often can read this table (``daily_posts``, see
+    ``table_dir``) with ``read_days`` instead of collapsing copies again; a
+    rerun replaces only the days it writes.  The source's hashtag
     entities are left out (hashtags are read from the text).
     """
-    from tidings.session import run_dir
-    from tidings.sources.sinks import write_days
-    d = inputs.distinct_posts(spark, data_dir).withColumn("day", utc_date("created_at"))
-    path = f"{run_dir(spark, 'distinct_posts_daily')}/posts"
-    write_days(d.select("day", "id", "text", "lang", "created_at", "user"), path)
-    return spark.read.parquet(path).select("day", "id", "text", "lang", "created_at", "user")
+    from tidings.session import table_dir
+    from tidings.sources.sinks import read_days, write_days
+    d = (inputs.distinct_posts(spark, data_dir).withColumn("day", utc_date("created_at"))
+         .select("day", "id", "text", "lang", "created_at", "user"))
+    path = table_dir(spark, data_dir, "daily_posts")
+    write_days(d, path)
+    return read_days(spark, path, d.schema)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.plans import corpus, inputs
-from tidings.session import run_dir
-from tidings.sources.sinks import write_days, write_index
+from tidings.session import run_dir, table_dir
+from tidings.sources.sinks import read_days, write_days, write_index
 from tidings.sources.tables import read_stream, read_topic_stream, table_path
 from tidings.streaming import jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
@@ -42,25 +42,21 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "value")
 
 
-def backfill(records: DataFrame, path: str) -> None:
-    """Write wire records into a day-partitioned folder, replacing only the
-    days present in ``records``; a rerun leaves identical content."""
-    write_days(records, path)
-
-
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch re-ingest of all landed posts, one wire record per post id, by day."""
+    """Batch re-ingest of all landed posts, one wire record per post id, by day.
+
+    The records stay in the table ``wire`` (see ``table_dir``), where a rerun
+    replaces the days that it writes.
+    """
     terms = inputs.track_terms(spark, data_dir)
     tracked = inputs.tracked_posts(spark, data_dir)
     wire = jobs.wire_messages(tracked, terms, inputs.gazetteer(spark, data_dir))
     records = wire.withColumn("day", utc_date("created")).select(
         "day", "id", "tag", "tweet", "language", "created", "countryCode", "countryName",
         "lat", "lon")
-    path = f"{run_dir(spark, 'ingest_backfill')}/wire"
-    backfill(records, path)
-    return spark.read.parquet(path).select(
-        "day", "id", "tag", "tweet", "language", "created", "countryCode", "countryName",
-        "lat", "lon")
+    path = table_dir(spark, data_dir, "wire")
+    write_days(records, path)
+    return read_days(spark, path, records.schema)
 
 
 def _analyze(spark: SparkSession, data_dir: str) -> str:

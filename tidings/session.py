@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidings/{job}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the lasting table ``name`` made from the tables in ``data_dir``
+    is kept below the shared folder; the same for every run."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tidings/tables/{tag}/{name}"
+
+
 def bounded_collect(df: DataFrame, limit: int, what: str) -> list:
     """Collect a configuration-sized table, failing loudly if it is not small.
 

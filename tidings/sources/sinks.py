@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def publish_topic(messages: DataFrame, kafka: dict | None = None, path: str | None = None) -> None:
@@ -35,11 +38,23 @@ def write_index(documents: DataFrame, path: str | None = None,
 
 
 def write_days(records: DataFrame, path: str) -> None:
-    """Write rows into a folder partitioned by ``day``, replacing only the days
-    present in ``records``; a rerun leaves identical content.
+    """Write rows into the table of days at ``path``, replacing the days
+    present in ``records`` for all who read it with ``read_days``.
 
-    The rebalance hint groups rows by day for few files per day, while
-    adaptive execution splits a large day over several tasks.
+    Every run adds a version of its own and deletes nothing, so readers of an
+    older version are not disturbed and a failed run changes nothing.  The
+    rebalance hint groups rows by day for few files per day, while adaptive
+    execution splits a large day over several tasks.
     """
-    (records.hint("rebalance", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    (records.hint("rebalance", "day").write.partitionBy("day")
+     .parquet(f"{path}/version={time.time_ns()}"))
+
+
+def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table of days at ``path`` with the columns of ``schema``: of each
+    day, the rows of the last run that wrote it."""
+    versions = spark.read.schema(StructType([*schema, StructField("version", LongType())])).parquet(path)
+    # Only folder names are read here, one small row per day comes out.
+    newest = versions.groupBy("day").agg(F.max("version").alias("version"))
+    same = versions["day"].eqNullSafe(newest["day"]) & (versions["version"] == newest["version"])
+    return versions.join(newest, same, "left_semi").select(*schema.fieldNames())
