@@ -17,8 +17,9 @@ WIDTH, CLASSES = 16, 96
 SHAPES = {"embed": (TOKENS, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "place": (STEP, 2 * STEP), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
 ENDS = list(accumulate(int(np.prod(s)) for s in SHAPES.values()))
-#: Where a scored token must not look: at those behind it.
-AHEAD = np.where(np.arange(2 * STEP) > np.arange(STEP)[:, None] + STEP, -1e9, 0).astype(np.float32)
+#: 1 where a scored token may look: at itself and those before it.
+BEFORE = np.tri(STEP, 2 * STEP, STEP, dtype=np.float32)
+LARGEST = np.float32(60)  # bound of an exponent, so that float32 holds sums of powers
 
 
 def initial_weights(bias: np.ndarray, seed: int = 5) -> np.ndarray:
@@ -43,55 +44,73 @@ def windows(texts: list[np.ndarray], begin: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(inputs), np.concatenate(targets)
 
 
+def _powers(exponents: np.ndarray) -> np.ndarray:
+    np.clip(exponents, -LARGEST, LARGEST, out=exponents)
+    return np.exp(exponents, out=exponents)
+
+
+def _flat(x: np.ndarray) -> np.ndarray:
+    return x.reshape(-1, x.shape[-1])  # (windows and tokens together)
+
+
 def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    seen = np.minimum(np.maximum(inputs, 0), TOKENS - 1)
+    # Blanks have a row of their own, behind the tokens'.  It is zero in the
+    # column that counts what is seen, too, so a blank weighs nothing.
+    seen = np.where(inputs < 0, TOKENS, np.minimum(inputs, TOKENS - 1))
     own = seen[:, STEP:]
-    query = (w["embed"] @ w["query"] / np.float32(WIDTH**0.5))[own]
-    key, value = (w["embed"] @ w["key"])[seen], (w["embed"] @ w["value"])[seen]
+    embed = np.pad(w["embed"], ((0, 1), (0, 0)))
+    counted = np.pad(embed @ w["value"], ((0, 0), (0, 1)), constant_values=1)
+    counted[TOKENS] = 0
+    query = (embed @ w["query"] / np.float32(WIDTH**0.5)).take(own, 0)
+    key, value = (embed @ w["key"]).take(seen, 0), counted.take(seen, 0)
     look = query @ key.transpose(0, 2, 1)
-    look += w["place"] + AHEAD
-    look += np.where(inputs < 0, np.float32(-1e9), np.float32(0))[:, None, :]
-    look -= look.max(axis=2, keepdims=True)
-    np.exp(look, out=look)
-    look /= look.sum(axis=2, keepdims=True)
-    hidden = np.maximum(w["embed"][own] + look @ value, 0)
-    odds = hidden @ w["out"] + w["bias"]
-    odds -= odds.max(axis=2, keepdims=True)
-    return seen, query, key, value, look, hidden, odds
+    look += w["place"]
+    look = _powers(look)
+    look *= BEFORE
+    found = look @ value
+    total = found[:, :, WIDTH:]
+    found = found[:, :, :WIDTH] / total
+    hidden = embed.take(own, 0)
+    hidden += found
+    np.maximum(hidden, 0, out=hidden)
+    odds = _flat(hidden) @ w["out"]
+    odds += w["bias"]
+    return seen, embed, query, key, value, look, total, found, hidden, odds
 
 
 def class_log_probabilities(weights: np.ndarray, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Natural logarithms of the probabilities of the next tokens' classes."""
-    odds = _forward(named(weights), inputs)[-1]
-    chosen = np.take_along_axis(odds, classes[:, :, None], 2)[:, :, 0]
-    np.exp(odds, out=odds)
-    return chosen - np.log(odds.sum(axis=2))
+    odds = _powers(_forward(named(weights), inputs)[-1])
+    chosen = odds[np.arange(len(odds)), classes.ravel()]
+    return np.log(chosen / (odds @ np.ones(CLASSES, odds.dtype))).reshape(classes.shape)
 
 
 def gradient(weights: np.ndarray, inputs: np.ndarray, classes: np.ndarray, there: np.ndarray) -> np.ndarray:
     """Of the mean loss over the next tokens that are ``there``."""
     w = named(weights)
-    seen, query, key, value, look, hidden, odds = _forward(w, inputs)
+    seen, embed, query, key, value, look, total, found, hidden, odds = _forward(w, inputs)
     own, scale = seen[:, STEP:], np.float32(WIDTH**0.5)
-    error = np.exp(odds)
-    error /= error.sum(axis=2, keepdims=True)
-    np.put_along_axis(error, classes[:, :, None],
-                      np.take_along_axis(error, classes[:, :, None], 2) - 1, 2)
-    error *= (there / max(1, there.sum()))[:, :, None].astype(np.float32)
-    flat = lambda x: x.reshape(-1, x.shape[-1])  # (rows and tokens together)
-    on_hidden = (error @ w["out"].T) * (hidden > 0)
-    on_look = on_hidden @ value.transpose(0, 2, 1)
-    on_look = look * (on_look - (on_look * look).sum(axis=2, keepdims=True))
-    on_query, on_key = on_look @ key / scale, on_look.transpose(0, 2, 1) @ query
-    on_value = look.transpose(0, 2, 1) @ on_hidden
-    embed_own, embed_seen = flat(w["embed"][own]), flat(w["embed"][seen])
-    on_own = flat(on_hidden) + flat(on_query) @ w["query"].T
-    on_seen = flat(on_key) @ w["key"].T + flat(on_value) @ w["value"].T
-    on_embed = np.stack([np.bincount(own.ravel(), on_own[:, k], TOKENS)
-                         + np.bincount(seen.ravel(), on_seen[:, k], TOKENS) for k in range(WIDTH)], axis=1)
-    parts = {"embed": on_embed, "query": embed_own.T @ flat(on_query), "key": embed_seen.T @ flat(on_key),
-             "value": embed_seen.T @ flat(on_value), "place": on_look.sum(axis=0),
-             "out": flat(hidden).T @ flat(error), "bias": flat(error).sum(axis=0)}
+    error, share = _powers(odds), there.ravel() / np.float32(max(1, there.sum()))
+    error *= (share / (error @ np.ones(CLASSES, error.dtype)))[:, None]
+    error[np.arange(len(error)), classes.ravel()] -= share
+    on_hidden = (error @ w["out"].T).reshape(hidden.shape)
+    on_hidden *= hidden > 0
+    on_found = on_hidden / total
+    on_look = np.concatenate((on_found, -(on_found * found).sum(axis=2, keepdims=True)), axis=2)
+    on_look = on_look @ value.transpose(0, 2, 1)
+    on_look *= look
+    on_query, on_key = on_look @ key, on_look.transpose(0, 2, 1) @ query
+    on_query /= scale
+    on_value = look.transpose(0, 2, 1) @ on_found
+    embed_own, embed_seen = _flat(embed.take(own, 0)), _flat(embed.take(seen, 0))
+    on_own = _flat(on_hidden) + _flat(on_query) @ w["query"].T
+    on_seen = _flat(on_key) @ w["key"].T + _flat(on_value) @ w["value"].T
+    places = np.concatenate((own.ravel(), seen.ravel()))
+    on_tokens = np.concatenate((on_own, on_seen)).T.astype(float, order="C")
+    on_embed = np.stack([np.bincount(places, x, TOKENS + 1)[:TOKENS] for x in on_tokens], axis=1)
+    parts = {"embed": on_embed, "query": embed_own.T @ _flat(on_query), "key": embed_seen.T @ _flat(on_key),
+             "value": embed_seen.T @ _flat(on_value), "place": on_look.sum(axis=0),
+             "out": _flat(hidden).T @ error, "bias": error.sum(axis=0)}
     return np.concatenate([parts[k].ravel() for k in SHAPES]).astype(np.float32)
 
 

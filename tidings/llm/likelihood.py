@@ -1,10 +1,11 @@
 """Log probabilities of whole texts under a model of the corpus.
 
-A word's probability is a mixture of its share of all words in the training
-documents and of the attention model's, which spells it from subwords in its
-context and so knows words that were never seen.  Its weights are trained where the
-documents are: tasks start from common weights, each learns from its own part
-of the texts, and Spark averages the results.
+A word's probability is a mixture of two: that by add-one counts of the words
+in the training documents, where all unseen words count as one, and that of an
+attention model, which spells the word from subwords in its context.  The
+attention weights are trained where the documents are: tasks start from common
+weights, each learns from its own part of the texts, and Spark averages the
+results.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ SPELLED = 0.5  # weight of the attention model in the mixture
 FREQUENT = 2**17  # words whose counts every task holds; the others' are joined
 LEARN_FROM = 8  # one in so many training texts moves the attention weights, whole
 ROUNDS = 2  # of training and averaging
-BATCH = 32  # windows in a training step
+BATCH = 64  # windows in a training step
 END = b""  # stands for the end of a text among its words
 
 
@@ -38,36 +40,59 @@ def _pieces(model: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=model)
 
 
-def spell(found: list[bytes], model: str) -> list[list[int]]:
-    """Subword ids of words; the end of a text has an id of its own."""
+def spelled_words(new: list[bytes], model: str) -> Iterator[tuple[int, int, bytes]]:
+    """Of each word: its hash, how many subword ids it has, and these, packed.
+    The end of a text has an id of its own."""
     library = _pieces(model)
-    return [ids if w else [library.eos_id()] for w, ids in
-            zip(found, library.encode([w.decode() for w in found]))]
+    spelled = [ids if w else [library.eos_id()] for w, ids in
+               zip(new, library.encode([w.decode() for w in new]))]
+    return zip((xxhash.xxh64_intdigest(w, 3) - 2**63 for w in new), map(len, spelled),
+               (np.array(ids, np.uint16).tobytes() for ids in spelled))
 
 
-def _hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word, 3) - 2**63
+def _arrays(found: list[bytes], table: Recurring) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and sizes of distinct words, and their subword ids end to end."""
+    known = table.of([found])
+    hashes, sizes, ids = zip(*map(known.__getitem__, found))
+    return np.array(hashes), np.array(sizes), np.frombuffer(b"".join(ids), np.uint16)
+
+
+class Spelled:
+    """Texts as numbers: ``hashes`` and ``sizes`` (in subword ids) of all their
+    words in order, one end for each text, their ``ids``, and where in the
+    words and ids each text ends (``ends``, ``id_ends``)."""
+
+    def __init__(self, texts: list[str], table: Recurring):
+        split = [[*words(t, lower=True), END] for t in texts]
+        number = {w: i for i, w in enumerate(set().union(*split))}
+        hashes, sizes, ids = _arrays(list(number), table)
+        own = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
+        self.hashes, self.sizes = hashes[own], sizes[own]
+        self.word_ends = np.cumsum(self.sizes)
+        skipped = (np.cumsum(sizes) - sizes)[own] - self.word_ends + self.sizes
+        self.ids = ids[np.arange(self.word_ends[-1]) + np.repeat(skipped, self.sizes)]
+        self.ends = np.cumsum([len(x) for x in split])
+        self.id_ends = self.word_ends[self.ends - 1]
 
 
 def corpus_counts(training: DataFrame, model: str) -> DataFrame:
     """How often ``training`` (text) has each word (by hash) and each subword id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Recurring(lambda new: zip(map(_hash, new), spell(new, model)))
+        table = Recurring(lambda new: spelled_words(new, model))
         for batch in batches:
             for group in text_groups(batch["text"], 4_000_000):
                 found = Counter()
                 for text in group:
                     found.update(words(text, lower=True))
                     found[END] += 1
-                known = table.of([found])
-                ids: Counter = Counter()
-                for word, n in found.items():
-                    for i in known[word][1]:
-                        ids[i] += n
+                hashes, sizes, ids = _arrays(list(found), table)
+                n = np.fromiter(found.values(), np.int64, len(found))
+                pieces = np.bincount(ids, np.repeat(n, sizes)).astype(np.int64)
+                there = np.flatnonzero(pieces)
                 yield pa.record_batch(
-                    [pa.array([None] * len(ids) + [known[w][0] for w in found], pa.int64()),
-                     pa.array([*ids, *[None] * len(found)], pa.int32()),
-                     pa.array([*ids.values(), *found.values()], pa.int64())], ["word", "piece", "n"])
+                    [pa.concat_arrays([pa.nulls(len(there), pa.int64()), pa.array(hashes)]),
+                     pa.concat_arrays([pa.array(there, pa.int32()), pa.nulls(len(n), pa.int32())]),
+                     pa.array(np.concatenate((pieces[there], n)))], ["word", "piece", "n"])
 
     return written(training.select("text").mapInArrow(count, "word bigint, piece int, n bigint")
                    .groupBy("word", "piece").agg(F.sum("n").alias("n")), "likelihood")
@@ -103,15 +128,14 @@ def train_attention(training: DataFrame, vocabulary: Vocabulary, model: str) ->
         start = weights
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = Recurring(lambda new: spell(new, model))
+            table = Recurring(lambda new: spelled_words(new, model))
             state = attention.Adam(start, 0.01 / (1 + 2 * turn))
             rng, seen = np.random.default_rng(turn), 0
             for batch in batches:
                 for group in text_groups(batch["text"]):
-                    split = [[*words(t, lower=True), END] for t in group]
-                    known = table.of(split)
-                    texts = [vocabulary.rank[[i for w in x for i in known[w]]] for x in split]
-                    inputs, targets = attention.windows(texts, int(vocabulary.rank[1]))
+                    spelled = Spelled(group, table)
+                    inputs, targets = attention.windows(
+                        np.split(vocabulary.rank[spelled.ids], spelled.id_ends[:-1]), int(vocabulary.rank[1]))
                     order = rng.permutation(len(inputs))
                     for at in range(0, len(order), BATCH):
                         own = order[at:at + BATCH]
@@ -137,45 +161,33 @@ def text_scores(text: Column, model: str, vocabulary: Vocabulary, weights: np.nd
     kind = pa.list_(pa.struct([("word", pa.int64()), ("spelled", pa.float64())]))
     hashes, counts = frequent
 
-    def known_words(new: list[bytes]) -> Iterator[tuple]:
-        own = np.fromiter(map(_hash, new), np.int64, len(new))
-        at = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
-        n = np.where(hashes[at] == own, counts[at], -1) if len(hashes) else np.full(len(own), -1)
-        spelled = [vocabulary.rank[ids].astype(np.uint16) for ids in spell(new, model)]
-        return zip(own.tolist(), n.tolist(), map(len, spelled), (s.tobytes() for s in spelled))
-
     @F.arrow_udf("n_tokens bigint, n_known bigint, base double, score double, "
                  "rare array<struct<word: bigint, spelled: double>>")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = Recurring(known_words)
+        table = Recurring(lambda new: spelled_words(new, model))
         for texts in batches:
             out, rare = [], []
-            for group in text_groups(texts, 200_000):
-                split = [[*words(t, lower=True), END] for t in group]
-                known = table.of(split)
-                own, n, sizes, ids = zip(*(known[w] for x in split for w in x))
-                own, n, sizes = np.array(own), np.array(n), np.array(sizes)
-                ids = np.frombuffer(b"".join(ids), np.uint16).astype(np.int64)
-                starts = np.concatenate(([0], np.cumsum(sizes)))
-                ends = np.cumsum([len(x) for x in split])
-                inputs, targets = attention.windows(np.split(ids, starts[ends[:-1]]),
+            for group in text_groups(texts):
+                text = Spelled(group, table)
+                ids = vocabulary.rank[text.ids]
+                inputs, targets = attention.windows(np.split(ids, text.id_ends[:-1]),
                                                     int(vocabulary.rank[1]))
-                there = targets >= 0
                 spelled = np.concatenate([attention.class_log_probabilities(
                     weights, inputs[a:a + 512], vocabulary.classes[targets[a:a + 512]])
-                    for a in range(0, len(inputs), 512)])[there] + vocabulary.share[ids]
-                by_word = np.exp(np.add.reduceat(spelled.astype(float), starts[:-1]))
-                common = n >= 0
-                base = np.where(common, np.log10((np.maximum(n, 0) + 1) / (total + distinct + 1)), 0)
-                score = np.where(common, np.log10(
-                    (1 - SPELLED) * np.maximum(n, 0) / max(1, total) + SPELLED * by_word), 0)
-                firsts = np.concatenate(([0], ends[:-1]))
-                out.append(np.stack([ends - firsts, *(np.add.reduceat(x, firsts)
-                                                      for x in (common.astype(float), base, score))]))
+                    for a in range(0, len(inputs), 512)])[targets >= 0] + vocabulary.share[ids]
+                by_word = np.exp(np.add.reduceat(spelled.astype(float), text.word_ends - text.sizes))
+                at = np.minimum(np.searchsorted(hashes, text.hashes), max(0, len(hashes) - 1))
+                common = hashes[at] == text.hashes if len(hashes) else np.zeros(len(at), bool)
+                counted = (counts[at] + 1 if len(hashes) else 1) / (total + distinct + 1)
+                base = np.where(common, np.log10(counted), 0)
+                score = np.where(common, np.log10((1 - SPELLED) * counted + SPELLED * by_word), 0)
+                firsts = np.concatenate(([0], text.ends[:-1]))
+                out.append(np.stack([text.ends - firsts, *(np.add.reduceat(x, firsts)
+                                                           for x in (common.astype(float), base, score))]))
                 places = np.flatnonzero(~common)
                 rare.append(pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(places, [0, *ends]), pa.int32()),
-                    pa.StructArray.from_arrays([pa.array(own[places], pa.int64()),
+                    pa.array(np.searchsorted(places, [0, *text.ends]), pa.int32()),
+                    pa.StructArray.from_arrays([pa.array(text.hashes[places]),
                                                 pa.array(by_word[places])],
                                                fields=list(kind.value_type))))
             sums = np.concatenate(out, axis=1) if out else np.empty((4, 0))
@@ -194,7 +206,7 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
     Both scores are log10 probabilities of the whole text: ``base_score`` from
     add-one word counts, ``score`` from the model.  A-Z count as a-z; a null
     text is an empty one, which still has its end.  Repeated rows are scored
-    alike.  Without training texts only the untrained attention model speaks, at half weight.
+    alike.  Without training texts the attention model is an untrained one.
     """
     counts = corpus_counts(training, model)
     by_word = counts.where("word IS NOT NULL").select("word", "n")
@@ -207,13 +219,12 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
             F.col("text"), model, vocabulary, weights, (top["word"].to_numpy(np.int64), top["n"].to_numpy(
                 np.int64)), total, distinct).alias("r"))
         .select("doc_id", "r.*").withColumn("row", F.monotonically_increasing_id()), "likelihood")
-    n = F.coalesce("n", F.lit(0))
-    spelled = F.greatest("spelled", F.lit(1e-300)) * SPELLED
+    counted = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1))
     rare = (scored.select("row", F.explode("rare").alias("w")).select("row", "w.*")
             .join(by_word, "word", "left").groupBy("row")
             .agg(F.count("n").alias("more_known"),
-                 F.sum(F.log10((n + 1) / F.lit(float(total + distinct + 1)))).alias("more_base"),
-                 F.sum(F.log10((1 - SPELLED) * n / max(1, total) + spelled)).alias("more_score")))
+                 F.sum(F.log10(counted)).alias("more_base"),
+                 F.sum(F.log10((1 - SPELLED) * counted + SPELLED * F.col("spelled"))).alias("more_score")))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))  # (texts without rare words)
     return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "more_known").alias("n_known"),
