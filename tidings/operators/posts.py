@@ -15,27 +15,26 @@ def drop_notices(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
 
 
-# Copies of one id are ordered by these columns (nulls first; ``user`` by
-# screen_name, then location) and the first copy stands for the id.
-COPY_ORDER = ["created_at", "text", "lang", "user"]
-
-
-def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_posts(posts: DataFrame, columns: list[str | Column] | None = None) -> DataFrame:
     """One row per id among valid posts; redelivered copies collapse.
 
-    When copies differ, the smallest by ``COPY_ORDER`` stands for the id, so
-    reruns and replays keep the same copy.  The minimum is a combining
-    aggregate: a heavily repeated id is reduced in each task before the
-    shuffle.  ``columns`` limits what is shuffled (the ordering columns are
-    always kept); Catalyst cannot prune fields inside the aggregate itself.
+    When copies differ, the smallest by ``created_at``, digest of ``text``,
+    ``lang`` and ``user`` (nulls first) stands for the id, so reruns and
+    replays keep the same copy.  The minimum is a combining aggregate: a
+    heavily repeated id is reduced in each task before the shuffle.
+
+    The result has the id and ``columns``: names, or named expressions over a
+    post, which are computed before the shuffle.  A report that asks for a
+    text's length or hashtags thus never moves the text.
     """
     valid = drop_notices(posts)
-    wanted = valid.columns if columns is None else columns
-    order = [c for c in COPY_ORDER if c in valid.columns]
-    rest = [c for c in valid.columns if c in wanted and c not in order and c != "id"]
-    best = valid.groupBy("id").agg(F.min(F.struct(*order, *rest)).alias("_c"))
-    out = [c for c in valid.columns if c == "id" or c in order or c in rest]
-    return best.select(*[F.col("id") if c == "id" else F.col(f"_c.{c}").alias(c) for c in out])
+    wanted = [F.col(c) if isinstance(c, str) else c
+              for c in (valid.columns if columns is None else columns) if not isinstance(c, str) or c != "id"]
+    digest = F.md5(F.col("text").cast("binary"))
+    best = valid.groupBy("id").agg(F.min(F.struct(
+        F.struct("created_at", digest.alias("digest"), "lang", "user").alias("order"),
+        F.struct(*wanted).alias("post"))).alias("copy"))
+    return best.select("id", "copy.post.*")
 
 
 @dataclass(frozen=True)

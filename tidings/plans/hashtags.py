@@ -13,14 +13,15 @@ from tidings.plans import inputs
 
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag written in each distinct valid post, in order."""
-    return hashtag_occurrences(inputs.distinct_posts(spark, data_dir))
+    return hashtag_occurrences(inputs.distinct_posts(spark, data_dir, [
+        hashtags(F.col("text")).alias("hashtags")]), F.col("hashtags"))
 
 
 def _daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts per hashtag key and UTC day."""
-    d = inputs.distinct_posts(spark, data_dir).select(
-        "id", utc_date("created_at").alias("day"),
-        F.array_distinct(F.transform(hashtags(F.col("text")), lambda h: F.lower(h))).alias("keys"))
+    d = inputs.distinct_posts(spark, data_dir, [
+        utc_date("created_at").alias("day"),
+        F.array_distinct(F.transform(hashtags(F.col("text")), lambda h: F.lower(h))).alias("keys")])
     return (d.select("day", F.explode("keys").alias("hashtag_key"))
             .groupBy("day", "hashtag_key").agg(F.count("*").alias("posts")))
 
@@ -36,9 +37,9 @@ def top_hashtags_daily(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts holding each unordered pair of different hashtag keys."""
-    d = inputs.distinct_posts(spark, data_dir).select(
+    d = inputs.distinct_posts(spark, data_dir, [
         F.sort_array(F.array_distinct(F.transform(hashtags(F.col("text")),
-                                                  lambda h: F.lower(h)))).alias("k"))
+                                                  lambda h: F.lower(h)))).alias("k")])
     pairs = d.where(F.size("k") >= 2).select(F.explode(F.filter(
         F.flatten(F.transform("k", lambda a: F.transform("k", lambda b: F.struct(
             a.alias("tag_a"), b.alias("tag_b"))))),

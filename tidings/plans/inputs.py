@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import places, posts, sentiment
@@ -24,7 +24,7 @@ POST_COLUMNS = ["id", "text", "lang", "created_at", "user"]
 
 
 def distinct_posts(spark: SparkSession, data_dir: str,
-                   columns: list[str] | None = POST_COLUMNS) -> DataFrame:
+                   columns: list[str | Column] | None = POST_COLUMNS) -> DataFrame:
     return posts.distinct_posts(raw_posts(spark, data_dir), columns)
 
 

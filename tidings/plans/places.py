@@ -32,7 +32,7 @@ def geocode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _posts_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid posts with place_key and the key's resolution outcome."""
-    d = places.with_place(inputs.distinct_posts(spark, data_dir)).select(
+    d = places.with_place(inputs.distinct_posts(spark, data_dir, ["user", "created_at"])).select(
         "id", "place_key", F.col("user.screen_name").alias("screen_name"), "created_at")
     outcomes = places.place_outcomes(inputs.responses(spark, data_dir)).select(
         "place_key", F.col("outcome").alias("_known"))
@@ -64,7 +64,7 @@ def ambiguous_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place keys with several candidates, their countries and the posts affected."""
     amb = places.place_outcomes(inputs.responses(spark, data_dir)).where(
         F.col("outcome") == "ambiguous").select("place_key", "candidates", "country_codes")
-    d = places.with_place(inputs.distinct_posts(spark, data_dir)).where(
+    d = places.with_place(inputs.distinct_posts(spark, data_dir, ["user", "created_at"])).where(
         F.col("place_key").isNotNull())
     # Counting first reduces a place that very many posts name before any join.
     counts = d.groupBy("place_key").agg(F.count("*").alias("posts"))
@@ -76,7 +76,7 @@ def ambiguous_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_places(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The resolved places with the most distinct posts."""
     gaz = inputs.gazetteer(spark, data_dir)
-    d = places.with_place(inputs.distinct_posts(spark, data_dir)).where(
+    d = places.with_place(inputs.distinct_posts(spark, data_dir, ["user", "created_at"])).where(
         F.col("place_key").isNotNull())
     counts = d.groupBy("place_key").agg(F.count("*").alias("posts"))
     resolved = counts.join(gaz.select("place_key", "countryCode", "countryName"), "place_key")
@@ -88,7 +88,7 @@ def top_places(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
 
 def country_daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts and authors per country and UTC day."""
-    d = places.geocode(inputs.distinct_posts(spark, data_dir), inputs.gazetteer(spark, data_dir))
+    d = places.geocode(inputs.distinct_posts(spark, data_dir, ["user", "created_at"]), inputs.gazetteer(spark, data_dir))
     return d.groupBy(utc_date("created_at").alias("day"), "countryCode").agg(
         F.count("*").alias("posts"), F.count_distinct("user.screen_name").alias("authors"))
 

@@ -88,8 +88,8 @@ def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text length by language: count, extremes, mean, overlong and blank posts."""
-    d = inputs.distinct_posts(spark, data_dir).select("lang", code_points("text").alias("n"),
-                                                     is_blank("text").alias("b"))
+    d = inputs.distinct_posts(spark, data_dir, ["lang", code_points("text").alias("n"),
+                                                is_blank("text").alias("b")])
     return d.groupBy("lang").agg(
         F.count("*").alias("posts"), F.min("n").cast("int").alias("min_len"),
         F.max("n").cast("int").alias("max_len"), F.avg("n").alias("avg_len"),
@@ -99,15 +99,15 @@ def post_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of each source-declared language."""
-    d = inputs.distinct_posts(spark, data_dir)
+    d = inputs.distinct_posts(spark, data_dir, ["lang", "created_at"])
     g = d.groupBy(utc_date("created_at").alias("day"), "lang").agg(F.count("*").alias("posts"))
     return g.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("day")))
 
 
 def top_posters(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
     """The most active authors by distinct posts, with their share of all posts."""
-    d = inputs.distinct_posts(spark, data_dir).select(
-        F.col("user.screen_name").alias("screen_name"), "created_at")
+    d = inputs.distinct_posts(spark, data_dir, [
+        F.col("user.screen_name").alias("screen_name"), "created_at"])
     per = d.groupBy("screen_name").agg(
         F.count("*").alias("posts"),
         F.count_distinct(utc_date("created_at")).cast("int").alias("days_active"))
@@ -126,8 +126,8 @@ def top_posters(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
 def keyword_comentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that mention two tracked terms together, per unordered pair."""
     terms = inputs.track_terms(spark, data_dir)
-    d = inputs.distinct_posts(spark, data_dir).select(
-        posts.mentioned_positions(F.col("text"), terms).alias("p"))
+    d = inputs.distinct_posts(spark, data_dir, [
+        posts.mentioned_positions(F.col("text"), terms).alias("p")])
     pairs = d.select(F.explode(F.filter(
         F.flatten(F.transform("p", lambda a: F.transform("p", lambda b: F.struct(
             a.alias("pos_a"), b.alias("pos_b"))))),
@@ -155,7 +155,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of text length per language, from a sketch."""
-    d = inputs.distinct_posts(spark, data_dir).select("lang", code_points("text").alias("n"))
+    d = inputs.distinct_posts(spark, data_dir, ["lang", code_points("text").alias("n")])
     g = d.groupBy("lang").agg(
         F.count("*").alias("posts"),
         F.percentile_approx("n", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"))
@@ -174,13 +174,12 @@ def distinct_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reports that run often can read this table (``daily_posts``, see
     ``table_dir``) with ``read_days`` instead of collapsing copies again; a
-    rerun replaces only the days it writes.  The source's hashtag
-    entities are left out (hashtags are read from the text).
+    rerun replaces only the days it writes.
     """
     from tidings.session import table_dir
     from tidings.sources.sinks import read_days, write_days
-    d = (inputs.distinct_posts(spark, data_dir).withColumn("day", utc_date("created_at"))
-         .select("day", "id", "text", "lang", "created_at", "user"))
+    d = (inputs.distinct_posts(spark, data_dir, None).withColumn("day", utc_date("created_at"))
+         .select("day", "id", "text", "lang", "created_at", "user", "entities"))
     path = table_dir(spark, data_dir, "daily_posts")
     write_days(d, path)
     return read_days(spark, path, d.schema)

@@ -47,4 +47,4 @@ SELECT a.pos AS pos_a, b.pos AS pos_b, count(DISTINCT a.id) AS posts
 FROM m a JOIN m b ON a.id = b.id AND a.pos < b.pos GROUP BY 1, 2"""
 
 DAILY_DISTINCT_POSTS = f"""WITH {VALID}, {DISTINCT}
-SELECT {utc_day('created_at')} AS day, id, text, lang, created_at, "user" FROM dposts"""
+SELECT {utc_day('created_at')} AS day, id, text, lang, created_at, "user", entities FROM dposts"""

@@ -10,7 +10,7 @@ WORD = r"[\p{L}\p{N}_]+"
 
 VALID = "valid AS (SELECT * FROM raw_posts WHERE id IS NOT NULL AND text IS NOT NULL)"
 DISTINCT = ("dposts AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY id "
-            "ORDER BY created_at NULLS FIRST, text NULLS FIRST, lang NULLS FIRST, "
+            "ORDER BY created_at NULLS FIRST, md5(text) NULLS FIRST, lang NULLS FIRST, "
             "\"user\".screen_name NULLS FIRST, \"user\".location NULLS FIRST) = 1)")
 
 
@@ -122,7 +122,7 @@ def clamp_sql(score: str) -> str:
 TRACKED_DISTINCT = f"""{TERM_WORDS},
 tvalid AS (SELECT * FROM valid WHERE {tracked_sql(words_sql('text'))}),
 tposts AS (SELECT * FROM tvalid QUALIFY row_number() OVER (PARTITION BY id
-  ORDER BY created_at NULLS FIRST, text NULLS FIRST, lang NULLS FIRST,
+  ORDER BY created_at NULLS FIRST, md5(text) NULLS FIRST, lang NULLS FIRST,
   "user".screen_name NULLS FIRST, "user".location NULLS FIRST) = 1)"""
 
 ANALYZED = f"""
