@@ -12,8 +12,8 @@ from compare import spark_rows
 from conftest import data_root
 from tidings.functions.text import hashtags
 from tidings.operators import messages, posts, sentiment
-from tidings.plans import inputs
-from tidings.sources.tables import read_stream
+from tidings.plans import inputs, streams
+from tidings.sources.tables import read_stream, read_table
 from tidings.streaming import jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
 
@@ -92,9 +92,16 @@ def test_hashtag_trends_stream_equals_batch(spark, d, scratch_dir):
 def test_sentiment_timeline_stream_counts_on_time_rows(spark, d, scratch_dir):
     terms, lex = inputs.track_terms(spark, d), inputs.lexicon(spark, d)
     land = split(f"{d}/raw_posts.parquet", f"{scratch_dir}/in")
-    start = lambda: jobs.sentiment_timeline_stream(
-        read_stream(spark, f"{scratch_dir}/in", "raw_posts", 1), terms, lex,
-        f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger=NOW)
+    joined = sentiment.Lexicon.from_table(read_table(spark, d, "lexicon"), max_embedded=10)
+
+    def start():
+        run_until_done(jobs.scored_posts_stream(
+            read_stream(spark, f"{scratch_dir}/in", "raw_posts", 1), terms, joined,
+            f"{scratch_dir}/scored", f"{scratch_dir}/scored_ck", trigger=NOW))
+        return jobs.sentiment_timeline_stream(
+            jobs.read_scored_posts(spark, f"{scratch_dir}/scored"), f"{scratch_dir}/out",
+            f"{scratch_dir}/ck", trigger=NOW)
+
     run_in_two_goes(land, start)
     got = spark.read.parquet(f"{scratch_dir}/out").unionByName(
         jobs.read_open_windows(spark, f"{scratch_dir}/ck"))
@@ -185,3 +192,12 @@ def test_bounded_dedup_state_still_emits_each_id_once(spark, d, scratch_dir):
     ids = posts.distinct_posts(inputs.raw_posts(spark, d)).where(
         F.col("created_at").isNotNull()).select("id")
     assert out.count() == out.select("id").distinct().count() == ids.count()
+
+
+def test_lost_posts_are_those_that_the_topic_lacks(spark, d):
+    got = streams.republish_lost_posts(spark, d)
+    sent = messages.accepted(messages.decode_messages(read_table(spark, d, "topic_messages")))
+    every = streams.ingest_stream(spark, d).dropDuplicates()
+    assert got.join(sent, "id", "left_semi").count() == 0
+    assert 0 < got.count() == every.join(sent, "id", "left_anti").count()
+    assert got.exceptAll(every).count() == 0

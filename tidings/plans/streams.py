@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.plans import corpus, inputs
 from tidings.session import run_dir, table_dir
-from tidings.sources.sinks import read_days, write_days, write_index
+from tidings.sources.sinks import publish_topic, read_days, write_days, write_index
 from tidings.sources.tables import read_stream, read_topic_stream, table_path
 from tidings.streaming import jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
 from tidings.functions.timefmt import utc_date
 
 NOW = "available-now"
+# A published record: its fields and, in ``value``, their JSON.
+MESSAGE = ["id", "tag", "tweet", "language", "created", "countryCode", "countryName", "lat", "lon",
+           "value"]
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +40,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                            spark.read.parquet(gaz_path), f"{run}/checkpoint",
                            out_path=f"{run}/topic", trigger=NOW)
     run_until_done(q)
-    return spark.read.parquet(f"{run}/topic").select(
-        "id", "tag", "tweet", "language", "created", "countryCode", "countryName", "lat", "lon",
-        "value")
+    return spark.read.parquet(f"{run}/topic").select(*MESSAGE)
 
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,24 @@ def reindex_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/index")
 
 
+def republish_lost_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of tracked posts that the topic lacks, published again.
+
+    A post counts as delivered when an accepted message carries its id.
+    Delivered posts go before any place is looked up, and copies that would
+    give equal messages are sent once.
+    """
+    from tidings.operators import messages
+    from tidings.plans.topic import topic
+    delivered = messages.accepted(messages.decode_messages(topic(spark, data_dir))).select("id")
+    lost = inputs.valid_posts(spark, data_dir).join(delivered, "id", "left_anti")
+    wire = jobs.wire_messages(lost, inputs.track_terms(spark, data_dir),
+                              inputs.gazetteer(spark, data_dir)).select(*MESSAGE).dropDuplicates()
+    path = f"{run_dir(spark, 'republish_lost_posts')}/topic"
+    publish_topic(wire, path=path)
+    return spark.read.parquet(path)
+
+
 def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid posts streamed once per id."""
     run = run_dir(spark, "dedup_stream")
@@ -123,9 +142,11 @@ def hashtag_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed ten-minute windows, plus the windows still open when input ends."""
     run = run_dir(spark, "sentiment_timeline_stream")
-    run_until_done(jobs.sentiment_timeline_stream(
+    run_until_done(jobs.scored_posts_stream(
         _raw_stream(spark, data_dir), inputs.track_terms(spark, data_dir),
-        inputs.lexicon(spark, data_dir), f"{run}/out", f"{run}/checkpoint", trigger=NOW))
+        inputs.lexicon(spark, data_dir), f"{run}/scored", f"{run}/scored_checkpoint", trigger=NOW))
+    run_until_done(jobs.sentiment_timeline_stream(
+        jobs.read_scored_posts(spark, f"{run}/scored"), f"{run}/out", f"{run}/checkpoint", trigger=NOW))
     closed = spark.read.parquet(f"{run}/out")
     return closed.unionByName(jobs.read_open_windows(spark, f"{run}/checkpoint"))
 

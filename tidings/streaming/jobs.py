@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidings import schemas
 from tidings.functions.geo import geo_point
-from tidings.functions.text import hashtags, strip_periods
+from tidings.functions.text import hashtags, sentences, strip_periods, words
 from tidings.operators import messages, places, posts, sentiment
-from tidings.streaming.runner import read_batch_parts, with_trigger, write_batch_part
+from tidings.session import materialize
+from tidings.streaming.runner import (has_batch_part, read_batch_parts, with_trigger,
+                                      write_batch_part)
 
 # Position of a message in the topic, latest last: append time, partition, offset.
 MESSAGE_ORDER = ["_appended_at", "_partition", "_offset"]
@@ -201,17 +203,42 @@ def hashtag_trends_stream(raw_stream: DataFrame, out_path: str, checkpoint: str,
     return _update_table(counts, out_path, checkpoint, trigger)
 
 
-def sentiment_timeline_stream(raw_stream: DataFrame, terms: posts.TrackTerms,
-                              lexicon: sentiment.Lexicon, out_path: str, checkpoint: str,
+def scored_posts_stream(raw_stream: DataFrame, terms: posts.TrackTerms, lexicon: sentiment.Lexicon,
+                        out_path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Creation time and sentiment of every tracked post, one folder per
+    micro-batch, where a lexicon of any size can be joined.
+
+    A finished folder is never written again, so a query that follows them
+    (``read_scored_posts``) sees each post once, also after a restart.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not has_batch_part(batch.sparkSession, out_path, batch_id):
+            tracked = posts.track_filter(posts.drop_notices(batch), terms)
+            last = F.try_element_at(sentences(strip_periods(F.col("text"))), F.lit(-1))
+            rows = tracked.select("created_at", F.when(last.isNotNull(), words(last)).alias("words"))
+            rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scored_posts")
+            write_batch_part(lexicon.with_score(rows, F.col("words"), "score", ["row"]).select(
+                "created_at", sentiment.sentiment_class(F.col("score")).alias("sentiment")),
+                out_path, batch_id)
+
+    writer = raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def read_scored_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The output of ``scored_posts_stream`` as a stream."""
+    return (spark.readStream.schema("created_at timestamp, sentiment string, batch_id int")
+            .option("basePath", path).parquet(f"{path}/batch_id=*"))
+
+
+def sentiment_timeline_stream(scored: DataFrame, out_path: str, checkpoint: str,
                               trigger: str | None = None) -> StreamingQuery:
-    """Ten-minute sentiment counts over event time with a one-hour watermark.
+    """Ten-minute sentiment counts of scored posts over event time with a
+    one-hour watermark.
 
     Windows are appended to ``out_path`` once the watermark passes them, and
     state is dropped then; rows older than the watermark are left out.
     """
-    t = posts.track_filter(posts.drop_notices(raw_stream), terms)
-    scored = t.withColumn("sentiment", sentiment.sentiment_class(
-        sentiment.last_sentence_score(strip_periods(F.col("text")), lexicon)))
     counts = (scored.withWatermark("created_at", "1 hour")
               .groupBy(F.window("created_at", "10 minutes"), "sentiment")
               .agg(F.count("*").alias("posts"))

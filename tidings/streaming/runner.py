@@ -36,6 +36,12 @@ def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def has_batch_part(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether ``write_batch_part`` has finished that micro-batch."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def read_batch_parts(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All rows written by ``write_batch_part``, with their ``batch_id``.
 
