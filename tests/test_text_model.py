@@ -171,3 +171,19 @@ def test_label_mapping_round_trip(spark, d, scratch_dir):
     saved = C.load_mapping(spark, os.path.join(scratch_dir, "new", "label_mapping"))
     assert saved == {r["cluster"]: r["sentiment"] for r in summary.collect()}
     assert PipelineModel.load(os.path.join(scratch_dir, "new", "model")) is not None
+
+
+def test_classifier_finds_marker_words_in_unseen_texts(spark, scratch_dir):
+    rng = np.random.default_rng(3)  # the texts are made up
+    marker = {-1: "grumbar", 0: "plonter", 1: "zavelin"}
+    rows = []
+    for i in range(1200):
+        label = int(rng.choice([-1, 0, 1], p=[0.2, 0.3, 0.5]))
+        rows.append((" ".join([*(f"w{n}" for n in rng.integers(0, 3000, 12)), marker[label]]), label))
+    got = jobs.classify_held_out(spark.createDataFrame(rows + rows[:50], "text string, label int"),
+                                 f"{scratch_dir}/classifier").toPandas()
+    assert 180 <= got["text"].nunique() <= 300
+    assert (got["label"] == got["predicted"]).mean() >= 0.95
+    report = spark.read.parquet(f"{scratch_dir}/classifier/accuracy").first()
+    assert report.accuracy >= 0.95 > 0.6 > report.commonest_label_accuracy
+    PipelineModel.load(f"{scratch_dir}/classifier/model")

@@ -4,19 +4,16 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.operators import corpus as C
 from tidings.plans import inputs
-from tidings.session import run_dir, shared_dir
+from tidings.session import materialize, run_dir, shared_dir
 from tidings.sources.tables import read_table
 
-# Labels of the hand-labelled corpus and the sentiment they name.
-LABEL_NAMES = {-1: "negative", 0: "neutral", 1: "positive"}
-
-
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labelled_posts")
 
@@ -218,11 +215,12 @@ def retrain(spark: SparkSession, old: PipelineModel, new_rows: DataFrame, path:
     s = C.model_settings(old)
     pipe = C.text_pipeline(k=s["k"], seed=s["seed"], num_features=s["num_features"],
                            max_iter=s["max_iter"], tol=s["tol"], stop_words=s["stop_words"])
-    rows = new_rows.select(F.col(text_col).alias("text")).na.drop()
+    rows = materialize(new_rows.select(F.col(text_col).alias("text")).na.drop(), "retrain/texts")
     old_pred = predict(old, rows).select("text", F.col("prediction").alias("old_cluster"),
                                          F.col("sentiment").alias("old_sentiment"))
     new = pipe.fit(rows)
-    both = new.transform(old_pred)
+    both = materialize(new.transform(old_pred).select("features", "cluster", "old_cluster", "old_sentiment"),
+                       "retrain/predictions")
     sil = C.silhouette(both)
     per = both.groupBy(F.col("cluster").cast("int").alias("cluster"), "old_sentiment").agg(
         F.count("*").alias("n"), F.min("old_cluster").alias("first_old"))
@@ -246,3 +244,35 @@ def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     new_rows = inputs.distinct_posts(spark, data_dir).select("text")
     _, _, summary = retrain(spark, old, new_rows, run_dir(spark, "retrained_model"))
     return summary
+
+
+def classify_held_out(rows: DataFrame, path: str, seed: int = 17) -> DataFrame:
+    """Fit a classifier of ``text`` to ``label`` (-1, 0 or 1) and apply it to
+    texts that it has not seen: text, label, predicted.
+
+    A fifth of the distinct texts, chosen by a hash of text and seed, is held
+    out with all its rows.  The model is saved to ``path``/model, and
+    ``path``/accuracy has its held-out accuracy beside that of always guessing
+    the commonest training label (the smallest of equals).
+    """
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(5)) == 0
+    training = rows.where(~held_out)
+    model = Pipeline(stages=C.feature_stages() + [LogisticRegression(
+        labelCol="class", predictionCol="guess", family="multinomial", regParam=0.01, maxIter=50,
+        standardization=False)]  # scaled to equal spread, rare words would outweigh telling ones
+    ).fit(training.withColumn("class", (F.col("label") + 1).cast("double")))
+    model.write().save(f"{path}/model")
+    judged = materialize(model.transform(rows.where(held_out)).select(
+        "text", "label", (F.col("guess") - 1).cast("int").alias("predicted")), "classifier")
+    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
+    judged.agg(F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy"),
+               F.avg((F.col("label") == commonest).cast("int")).alias("commonest_label_accuracy")
+               ).write.parquet(f"{path}/accuracy")
+    return judged
+
+
+def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out corpus rows with the label that a trained classifier gives them."""
+    rows = load_corpus(spark, data_dir).where("sentiment_vader IN (-1, 0, 1)")
+    return classify_held_out(rows.withColumnRenamed("sentiment_vader", "label"),
+                             run_dir(spark, "sentiment_classifier"))
