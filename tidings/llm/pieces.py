@@ -84,7 +84,7 @@ class MergeEncoder:
             out[i] = self._pack(np.array(self._merge_one(words[i]), np.int32))
         # After a line break a word stands alone; the first two ids are the
         # leading space's and the line break's.
-        told = self.library.encode(["\n" + w for w in words])
+        told = self.library.encode(["\n" + w for w in words], num_threads=1)
         own = np.frombuffer(b"".join(out), "<u4")
         if (list(map(len, out)) != [4 * len(x) - 8 for x in told]
                 or (own != np.fromiter(chain.from_iterable(x[2:] for x in told), "<u4", len(own))).any()):
