@@ -10,6 +10,7 @@ results.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,6 +33,7 @@ FREQUENT = 2**17  # words whose counts every task holds; the others' are joined
 LEARN_FROM = 8  # one in so many training texts moves the attention weights, whole
 ROUNDS = 2  # of training and averaging
 BATCH = 64  # windows in a training step
+KEPT = 600_000  # spelled words that a task keeps
 END = b""  # stands for the end of a text among its words
 
 
@@ -45,9 +47,9 @@ def spelled_words(new: list[bytes], model: str) -> Iterator[tuple[int, int, byte
     The end of a text has an id of its own."""
     library = _pieces(model)
     spelled = [ids if w else [library.eos_id()] for w, ids in
-               zip(new, library.encode([w.decode() for w in new]))]
+               zip(new, library.encode([w.decode() for w in new], num_threads=1))]
     return zip((xxhash.xxh64_intdigest(w, 3) - 2**63 for w in new), map(len, spelled),
-               (np.array(ids, np.uint16).tobytes() for ids in spelled))
+               (array("H", ids).tobytes() for ids in spelled))
 
 
 def _arrays(found: list[bytes], table: Recurring) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +80,7 @@ class Spelled:
 def corpus_counts(training: DataFrame, model: str) -> DataFrame:
     """How often ``training`` (text) has each word (by hash) and each subword id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Recurring(lambda new: spelled_words(new, model))
+        table = Recurring(lambda new: spelled_words(new, model), KEPT)
         for batch in batches:
             for group in text_groups(batch["text"], 4_000_000):
                 found = Counter()
@@ -128,7 +130,7 @@ def train_attention(training: DataFrame, vocabulary: Vocabulary, model: str) ->
         start = weights
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = Recurring(lambda new: spelled_words(new, model))
+            table = Recurring(lambda new: spelled_words(new, model), KEPT)
             state = attention.Adam(start, 0.01 / (1 + 2 * turn))
             rng, seen = np.random.default_rng(turn), 0
             for batch in batches:
@@ -164,7 +166,7 @@ def text_scores(text: Column, model: str, vocabulary: Vocabulary, weights: np.nd
     @F.arrow_udf("n_tokens bigint, n_known bigint, base double, score double, "
                  "rare array<struct<word: bigint, spelled: double>>")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = Recurring(lambda new: spelled_words(new, model))
+        table = Recurring(lambda new: spelled_words(new, model), KEPT)
         for texts in batches:
             out, rare = [], []
             for group in text_groups(texts):
