@@ -33,9 +33,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest
-    doc_id.  Documents that have lost all their words are no copies of each
-    other and stay, as do those without an id."""
-    groups = simhash.near_duplicate_groups(docs.where("text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'"))
+    doc_id.  Documents that have lost all their words are copies of each other.
+    Those without an id stay."""
+    groups = simhash.near_duplicate_groups(docs)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
 

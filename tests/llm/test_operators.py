@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 import xxhash
 
+import corpus_pipeline
 from tidings.llm import (attention, benchmark, chat, licenses, likelihood, lines, passages, pieces,
                          quality, simhash, toxicity)
 from tidings.llm.components import connected_components
@@ -53,6 +54,13 @@ def test_fingerprints_and_groups(docs):
                for r in got)
 
 
+def test_one_document_without_words_stays(spark):
+    rows = [(i, t, "en", "s", 0) for i, t in enumerate([PROSE, "", None, " \n", PROSE, "quite another text"])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars int")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 5]
+
+
 def test_crowded_buckets_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 3)
     prints = [(1 << i) - 1 for i in range(0, 60, 3)]  # a chain of three-bit steps
