@@ -138,6 +138,13 @@ def test_quality_counts(docs):
     assert got[3].kept and got[3].n_words == 180 and got[0].n_words == 0 and not got[0].kept
 
 
+def test_entropy_counts_every_token():
+    varied, same = np.arange(128), np.zeros(127, int)
+    assert quality.token_entropy(varied) == 1
+    assert quality.token_entropy(np.concatenate((varied, same))) < 0.6
+    assert quality.token_entropy(np.concatenate((varied, varied, same[:1]))) > 0.98
+
+
 def test_likelihoods(docs):
     split = [(r.doc_id, (r.text or "").lower().split() + [""]) for r in docs.collect()]
     times = Counter(w for i, x in split if i != 6 for w in x)

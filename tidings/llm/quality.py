@@ -58,11 +58,15 @@ def repeated_words(ids: np.ndarray) -> int:
 
 
 def token_entropy(ids: np.ndarray) -> float:
-    """Mean entropy of the tokens in blocks, as a share of the highest possible."""
+    """Mean entropy of the tokens in blocks, as a share of the highest possible.
+    The last block overlaps the one before where the tokens don't fill it."""
     size = min(BLOCK, len(ids))
     if size < 2:
         return 0.0
-    blocks = np.sort(ids[:len(ids) // size * size].reshape(-1, size), axis=1)
+    whole = ids[:len(ids) // size * size]
+    if len(whole) < len(ids):
+        whole = np.concatenate((whole, ids[-size:]))
+    blocks = np.sort(whole.reshape(-1, size), axis=1)
     starts = np.ones(blocks.shape, bool)
     starts[:, 1:] = blocks[:, 1:] != blocks[:, :-1]
     n = np.diff(np.append(np.flatnonzero(starts), blocks.size))
