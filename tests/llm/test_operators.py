@@ -145,6 +145,18 @@ def test_entropy_counts_every_token():
     assert quality.token_entropy(np.concatenate((varied, varied, same[:1]))) > 0.98
 
 
+def test_large_source_of_junk_does_not_move_the_bands(spark):
+    rng = np.random.default_rng(3)
+    common = "the people of this small town have always known that water comes from hills".split()
+    # Junk made up for the test: rare letters, which the vocabularies cut into bytes.
+    junk = [chr(c) * 2 for c in range(0x13000, 0x13200)]
+    rows = [(i, " ".join(rng.choice(junk if i < 40 else common + [f"street{k}" for k in range(90)], 80)),
+             "en", "hot" if i < 40 else f"site{i % 4}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.quality_verdicts(docs, MODEL, RANKS).where("kept").collect()}
+    assert kept == set(range(40, 100))
+
+
 def test_likelihoods(docs):
     split = [(r.doc_id, (r.text or "").lower().split() + [""]) for r in docs.collect()]
     times = Counter(w for i, x in split if i != 6 for w in x)

@@ -4,8 +4,9 @@ Vocabularies of public tokenizers are trained on ordinary text, so text that
 they cut into many, rare or monotonous pieces is unlike it.  Every document is
 measured by its characters per token in each vocabulary, the share of tokens
 that fall back to single bytes, and the entropy of its tokens.  Scripts and
-languages differ in all of them, so each language has its own accepted bands,
-taken from the quartiles of all its documents that pass the base rules.
+languages differ in all of them, so each language has its own accepted bands
+around the medians of its documents that pass the base rules.  There, every
+source weighs the same, so one large source of junk doesn't move the bands.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ MEASURES = ("chars_per_piece", "chars_per_byte_token", "byte_share", "token_entr
 BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                       r"|\s+(?!\S)|\s+")
 
-#: Accepted distance from a language's quartile, in interquartile ranges, and
-#: the least distance in the measure's own unit.
-BANDS = {"chars_per_piece": (6, 0.1), "chars_per_byte_token": (6, 0.1), "byte_share": (6, 0.1),
-         "token_entropy": (3, 0.01)}
+#: Accepted distance from a language's median, in median deviations, and the
+#: least distance in the measure's own unit.
+BANDS = {"chars_per_piece": (13, 0.1), "chars_per_byte_token": (13, 0.1), "byte_share": (13, 0.1),
+         "token_entropy": (7, 0.01)}
 
 
 def byte_level_encoding(ranks_file: str) -> tiktoken.Encoding:
@@ -131,28 +132,54 @@ def measures(text: Column, piece_model: str, byte_vocabulary: str) -> Column:
     return measure(text)
 
 
+def language_bands(measured: DataFrame) -> DataFrame:
+    """For each ``lang`` of ``measured`` (lang, source and the measures), the median
+    and the median deviation of each measure, with each source weighted alike."""
+    sizes = (measured.groupBy("lang", "source").agg(F.count("*").alias("size"))
+             .toDF("size_lang", "size_source", "size"))
+    # Rounded values are counted, so what is left to sort doesn't follow the number of documents.
+    values = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.round(m, 4).alias("value"))
+                                 for m in MEASURES)))
+    counted = (measured.select("lang", "source", values.alias("v"))
+               .groupBy("lang", "source", "v.measure", "v.value").agg(F.count("*").alias("n"))
+               .join(sizes, F.col("lang").eqNullSafe(F.col("size_lang"))
+                     & F.col("source").eqNullSafe(F.col("size_source")))
+               .groupBy("lang", "measure", "value")
+               .agg(F.ceil(F.sum(F.col("n") / F.col("size")) * 1e9).alias("weight")))
+    counted = written(counted, "quality")
+    medians = (counted.groupBy("lang", "measure")
+               .agg(F.percentile("value", 0.5, F.col("weight")).alias("median"))
+               .toDF("median_lang", "median_measure", "median"))
+    return (counted.join(medians, F.col("lang").eqNullSafe(F.col("median_lang"))
+                         & (F.col("measure") == F.col("median_measure")))
+            .groupBy("lang", "measure", "median")
+            .agg(F.percentile(F.abs(F.col("value") - F.col("median")), 0.5, F.col("weight")).alias("deviation"))
+            .groupBy("lang").agg(*(F.max(F.when(F.col("measure") == m, F.col(x))).alias(f"{m}_{x}")
+                                   for m in MEASURES for x in ("median", "deviation"))))
+
+
 def quality_verdicts(docs: DataFrame, piece_model: str, byte_vocabulary: str) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text, lang): doc_id, the counts and
-    measures, ``base_failed`` and ``kept``.
+    """One row per row of ``docs`` (doc_id, text, lang and, if there, source):
+    doc_id, the counts and measures, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 50 words, or over half of them in repeated
     three-word windows.  ``kept``: the base rules hold, and no measure lies
-    further below (for the byte share: above) the quartile of the document's
-    language than ``BANDS`` allow.  A missing language is a language too.
+    further below (for the byte share: above) the median of the document's
+    language than ``BANDS`` allow.  A missing language is a language too, and a
+    missing source a source.
     """
+    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
     measured = written(
-        docs.select("doc_id", "lang", measures(F.col("text"), piece_model, byte_vocabulary).alias("m"))
-        .select("doc_id", "lang", "m.*")
+        docs.select("doc_id", "lang", source.alias("source"),
+                    measures(F.col("text"), piece_model, byte_vocabulary).alias("m"))
+        .select("doc_id", "lang", "source", "m.*")
         .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")),
         "quality")
-    quartiles = measured.where("NOT base_failed").groupBy("lang").agg(
-        *(F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"{m}_quartiles") for m in MEASURES))
+    bands = language_bands(measured.where("NOT base_failed")).withColumnRenamed("lang", "band_lang")
     inside = F.lit(True)
-    for m, (ranges, least) in BANDS.items():
-        low, high = F.col(f"{m}_quartiles")[0], F.col(f"{m}_quartiles")[1]
-        width = F.greatest(ranges * (high - low), F.lit(least))
-        inside &= (F.col(m) <= high + width) if m == "byte_share" else (F.col(m) >= low - width)
-    bands = quartiles.select(F.col("lang").alias("band_lang"), *(f"{m}_quartiles" for m in MEASURES))
+    for m, (deviations, least) in BANDS.items():
+        middle, width = F.col(f"{m}_median"), F.greatest(deviations * F.col(f"{m}_deviation"), F.lit(least))
+        inside &= (F.col(m) <= middle + width) if m == "byte_share" else (F.col(m) >= middle - width)
     return (measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
             .withColumn("kept", ~F.col("base_failed") & inside)
             .select("doc_id", *COUNTS, "base_failed", "kept", *MEASURES))
