@@ -168,6 +168,24 @@ def test_likelihoods(docs):
         assert r.score < 0
 
 
+def test_every_training_text_is_learned_from_once(spark, monkeypatch, scratch_dir):
+    texts = [f"text number {i} of many" for i in range(40)] + ["one copy of many"] * 20
+    real = likelihood.attention.windows
+
+    def noted(ids, begin):
+        with open(os.path.join(scratch_dir, f"{os.getpid()}"), "a") as out:
+            out.write("x" * len(ids))
+        return real(ids, begin)
+
+    class Here:
+        """What tasks use of the module; it notes the texts."""
+        windows, initial_weights = staticmethod(noted), staticmethod(attention.initial_weights)
+        Adam, gradient = attention.Adam, staticmethod(attention.gradient)
+
+    monkeypatch.setattr(likelihood, "attention", Here)
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    likelihood.train_attention(training, likelihood.Vocabulary({}, MODEL), MODEL)
+    assert sum(os.path.getsize(os.path.join(scratch_dir, f)) for f in os.listdir(scratch_dir)) == 60
 def test_attention_gradient():
     rng = np.random.default_rng(1)
     weights = attention.initial_weights(np.zeros(attention.CLASSES)).astype(float)

@@ -30,8 +30,7 @@ from tidings.llm.text import Recurring, text_groups, words
 
 SPELLED = 0.5  # weight of the attention model in the mixture
 FREQUENT = 2**17  # words whose counts every task holds; the others' are joined
-LEARN_FROM = 8  # one in so many training texts moves the attention weights, whole
-ROUNDS = 2  # of training and averaging
+ROUNDS = 2  # of training and averaging; each learns from its own share of the texts
 BATCH = 64  # windows in a training step
 KEPT = 600_000  # spelled words that a task keeps
 END = b""  # stands for the end of a text among its words
@@ -123,9 +122,10 @@ class Vocabulary:
 
 
 def train_attention(training: DataFrame, vocabulary: Vocabulary, model: str) -> np.ndarray:
-    """Weights after ``ROUNDS`` rounds; initial ones without training texts."""
+    """Weights after ``ROUNDS`` rounds, which together learn from every training
+    text once; initial weights without training texts."""
     weights = attention.initial_weights(np.log(vocabulary.weight))
-    part = training.select("text").where(F.pmod(F.xxhash64("text"), F.lit(LEARN_FROM)) == 0)
+    share = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
     for turn in range(ROUNDS):
         start = weights
 
@@ -149,7 +149,8 @@ def train_attention(training: DataFrame, vocabulary: Vocabulary, model: str) ->
                     state.weights.astype(float) * seen), pa.array(np.full(len(start), float(seen)))],
                     ["i", "weighted", "seen"])
 
-        rows = (part.mapInArrow(learn, "i bigint, weighted double, seen double").groupBy("i")
+        rows = (training.select("text").where(share == turn)
+                .mapInArrow(learn, "i bigint, weighted double, seen double").groupBy("i")
                 .agg((F.sum("weighted") / F.sum("seen")).alias("mean")).toPandas().sort_values("i"))
         if len(rows):
             weights = rows["mean"].to_numpy(np.float32)
