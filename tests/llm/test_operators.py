@@ -120,6 +120,22 @@ def test_licenses(spark):
         ("GPL-3.0 short", 1.0, 2, 15), ("all rights reserved", 1.0, 16, 19)]
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This work is licensed under the GNU General Public License, version 2. 3 files follow.", ["GPL-2.0 short"]),
+    ("This work is licensed under the GNU General Public License, version 3.0.", ["GPL-3.0 short"]),
+    ("This work is licensed under the GNU General Public License, version 9.", []),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1 short"]),
+    ("This work is licensed under the GNU Affero General Public License v3", ["AGPL-3.0 short"]),
+    ("Licensed under CC0 1.0. Licensed under CC BY-SA 3.0.", ["CC0-1.0 short", "CC-BY-SA-3.0 short"]),
+    ("Released under the BSD License.", ["BSD short"]),
+    ("Licensed under the Apache License 2.0", ["Apache-2.0 short"]),
+])
+def test_naming_words_must_match(text, names):
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    found = licenses.words(text, lower=True)
+    assert [m[0] for m in scanner.scan(found, scanner.table.of([found]))] == names
+
+
 def test_toxicity_knows_unseen_endings(spark):
     rng = np.random.default_rng(0)
     clean = [" ".join(f"{a}{b}" for a, b in rng.choice(["ba", "ru", "ti", "mon", "sel"], (60, 2)))

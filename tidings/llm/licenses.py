@@ -3,11 +3,13 @@
 Winnowing keeps the smallest of every few neighbouring word n-gram hashes of a
 template; an inverted index of them picks the places where a document may hold
 one.  Each place is then aligned with the template word by word within a band,
-which allows for left-out, added and changed words.
+which allows for left-out, added and changed words, but not for others in place
+of those that name the licence and its version.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,8 +28,22 @@ BAND = 6  # words by which an alignment may drift
 EDGES = b".,;:!?\"'()[]{}*#/<>"
 
 
+VERSION = re.compile(rb"v?(\d+(?:\.\d+)*?)(?:\.0)*")  # "v2", "2.0" and "2" are the same
+
+
 def _codes(found: list[bytes]) -> list[bytes]:
-    return [xxhash.xxh64_digest(w.strip(EDGES), 9) for w in found]
+    cores = [w.strip(EDGES) for w in found]
+    return [xxhash.xxh64_digest(v[1] if (v := VERSION.fullmatch(w)) else w, 9) for w in cores]
+
+
+def _naming(found: list[bytes]) -> np.ndarray:
+    """For each word of a template, the number of the <phrase> it is part of, or 0."""
+    out, phrase, inside = [], 0, False
+    for word in found:
+        phrase, inside = (phrase + 1, True) if b"<" in word else (phrase, inside)
+        out.append(phrase if inside else 0)
+        inside = inside and b">" not in word
+    return np.array(out)
 
 
 def _fingerprints(codes: np.ndarray) -> np.ndarray:
@@ -37,9 +53,9 @@ def _fingerprints(codes: np.ndarray) -> np.ndarray:
     return hashed ^ (hashed >> np.uint64(32))
 
 
-def align(template: np.ndarray, text: np.ndarray, at: int) -> tuple[int, int, int]:
-    """Most template words matched in order near ``text[at:]``, and the first
-    matched word and the one behind the last."""
+def align(template: np.ndarray, text: np.ndarray, at: int) -> np.ndarray:
+    """Where each template word is found when most are matched in order near
+    ``text[at:]``; -1 for those that aren't."""
     wide = 2 * BAND + 1
     best = np.zeros((len(template) + 1, wide), np.int64)  # column: drift from the diagonal
     for i, code in enumerate(template):
@@ -49,18 +65,20 @@ def align(template: np.ndarray, text: np.ndarray, at: int) -> tuple[int, int, in
         skipped = np.append(best[i, 1:], 0)  # this template word is missing in the text
         best[i + 1] = np.maximum.accumulate(np.maximum(best[i] + same, skipped))
     i, d = len(template), int(best[-1].argmax())
-    matched, places = int(best[i, d]), []
+    places = np.full(len(template), -1)
     while i > 0 and best[i, d] > 0:
         column = at + i - 1 - BAND + d
-        if d > 0 and best[i, d - 1] == best[i, d]:
+        if (0 <= column < len(text) and text[column] == template[i - 1]
+                and best[i - 1, d] < best[i, d]):  # the latest word that fits, so that matches are short
+            places[i - 1] = column
+            i -= 1
+        elif d > 0 and best[i, d - 1] == best[i, d]:
             d -= 1
         elif d + 1 < wide and best[i - 1, d + 1] == best[i, d]:
             i, d = i - 1, d + 1
         else:
-            if best[i - 1, d] < best[i, d]:
-                places.append(column)
             i -= 1
-    return matched, min(places, default=at), max(places, default=at - 1) + 1
+    return places
 
 
 class Scanner:
@@ -69,6 +87,7 @@ class Scanner:
         self.table = Recurring(_codes)
         self.templates = [np.frombuffer(b"".join(_codes(words(t, lower=True))), np.uint64)
                           for t in templates.values()]
+        self.naming = [_naming(words(t)) for t in templates.values()]
         index = defaultdict(list)
         for t, codes in enumerate(self.templates):
             prints = _fingerprints(codes)
@@ -78,6 +97,12 @@ class Scanner:
                     index[int(prints[least])].append((t, least))
         self.index, self.prints = index, np.array(sorted(index), np.uint64)
 
+    def named(self, t: int, places: np.ndarray) -> bool:
+        """Whether all naming phrases of template ``t`` are found, each in one piece."""
+        naming = self.naming[t]
+        together = (naming[1:] > 0) & (naming[1:] == naming[:-1])
+        return bool((places[naming > 0] >= 0).all() and (np.diff(places)[together] == 1).all())
+
     def scan(self, found: list[bytes], known: dict) -> list[tuple[str, float, int, int]]:
         """Template, share of its words matched, first word and the one behind the last."""
         codes = np.frombuffer(b"".join(map(known.__getitem__, found)), np.uint64)
@@ -87,20 +112,24 @@ class Scanner:
         for at in np.flatnonzero(self.prints[near] == prints).tolist():
             for t, i in self.index[int(prints[at])]:
                 places[t].append(at - i)
-        out = []
+        out, size = [], {}
         for t, starts in places.items():
             end = -1
             for start in sorted(set(starts)):
                 if start + BAND < end:
                     continue  # within the match before
-                matched, first, last = align(self.templates[t], codes, start)
-                if matched >= self.coverage * len(self.templates[t]):
-                    out.append((self.names[t], matched / len(self.templates[t]), first, last))
+                found_at = align(self.templates[t], codes, start)
+                there = found_at[found_at >= 0]
+                if len(there) >= self.coverage * len(found_at) and self.named(t, found_at):
+                    first, last = int(there.min()), int(there.max()) + 1
+                    out.append((self.names[t], len(there) / len(found_at), first, last))
+                    size[self.names[t]] = len(found_at)
                     end = last
-        # Where templates share words, the one that is matched best stands.
+        # Where templates share words, the one that is matched best stands: of
+        # equals the longer one, and then the one with fewer words in between.
         best: list[tuple[str, float, int, int]] = []
         taken = np.zeros(len(found), bool)
-        for match in sorted(out, key=lambda m: (-m[1], m[2] - m[3], m)):
+        for match in sorted(out, key=lambda m: (-m[1], -size[m[0]], m[3] - m[2], m)):
             if not taken[match[2]:match[3]].any():
                 taken[match[2]:match[3]] = True
                 best.append(match)
@@ -115,7 +144,8 @@ def license_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
 
     Case and punctuation at word edges don't count.  A text may hold several
     notices; null and empty texts hold none.  Repeated rows each give theirs.
-    ``templates`` are a short list of texts, each of three words at least.
+    ``templates`` are a short list of texts, each of three words at least; a
+    phrase in <angle brackets> must be there whole, whatever the coverage.
     """
     kind = pa.list_(pa.struct([("template", pa.string()), ("coverage", pa.float64()),
                                ("first", pa.int32()), ("last", pa.int32())]))
