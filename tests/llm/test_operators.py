@@ -99,6 +99,22 @@ def test_benchmark_leaks(spark, docs):
     assert {(r.doc_id, r.item_id, r.reworded) for r in leaks.collect()} == {(0, 7, False), (1, 7, True)}
 
 
+def leaks_of(spark, item, texts):
+    leaks = benchmark.benchmark_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+        spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    return {r.doc_id: r.reworded for r in leaks.collect()}
+
+
+def test_names_at_sentence_starts_and_of_several_words(spark):
+    item = "Tom has 5 apples. Tom gives 2 of them to his sister. How many apples are left for lunch now?"
+    reworded = item.replace("Tom", "Sam").replace("5", "7")
+    assert leaks_of(spark, item, ["Exercise Two\n" + item, reworded, reworded.replace("Sam", "Mary Ann Lee"),
+                                  "Tom has 5 apples. They are red."]) == {0: False, 1: True, 2: True}
+    short = "Where does the old river meet the sea?"
+    assert leaks_of(spark, short, ["A Heading\n" + short, short[:-10]]) == {0: False}
+
+
 def test_preferences(spark):
     same = [("user", "Hi"), ("assistant", "Hello <|im_end|>"), ("user", "Why?")]
     rows = [(1, s, i, *t) for s, last in (("chosen", "Because."), ("rejected", "No."))
