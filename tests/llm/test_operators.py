@@ -115,6 +115,12 @@ def test_names_at_sentence_starts_and_of_several_words(spark):
     assert leaks_of(spark, short, ["A Heading\n" + short, short[:-10]]) == {0: False}
 
 
+def test_items_without_usable_windows_are_found_word_for_word(spark):
+    assert leaks_of(spark, "What is 7 - 3?", ["So: what is 7 - 3? Four.", "What is 7 * 3?", "7 - 3"]) == {0: False}
+    title = "The Capital Of France Is Which Large Old City"
+    assert leaks_of(spark, title, ["Quiz " + title + " Paris", title[:-5]]) == {0: False}
+
+
 def test_preferences(spark):
     same = [("user", "Hi"), ("assistant", "Hello <|im_end|>"), ("user", "Why?")]
     rows = [(1, s, i, *t) for s, last in (("chosen", "Because."), ("rejected", "No."))

@@ -8,7 +8,7 @@ the other way round; otherwise the likeness is chance.  Names needn't, since one
 person may be called by one name or two.
 
 A capital letter at the start of a sentence may or may not make a name, so each
-text is read both ways.
+text is read both ways.  Items with few windows are also looked for word for word.
 """
 
 from __future__ import annotations
@@ -179,16 +179,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, windows: int = 6) ->
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  An item is
     held where ``windows`` template windows, or all that a shorter item has,
-    match in step and with consistent values.  Items of fewer than eight words
-    or without a window of ordinary words are not looked for; null and empty
-    texts match nothing.  Repeated rows give the same result once; rows without
+    match in step and with consistent values, or where all its words follow each
+    other, which counts as one window; short items and those of numbers and names
+    are found by that.  A common word that is an item is found wherever it stands.
+    Null and empty texts match nothing.  Repeated rows give the same result once; rows without
     doc_id are reported with a null doc_id.
 
     Documents are sifted with a table of fixed size that marks the hashes of
     benchmark windows, so only likely windows are shuffled; what the table lets
     through by chance falls out in the join.
     """
-    items = (benchmark.select("item_id", F.explode(template_windows(F.col("text"))).alias("w"))
+    items = (benchmark.select("item_id", F.explode(template_windows(F.col("text"), few=windows)).alias("w"))
              .select("item_id", "w.reading", "w.window", F.col("w.at").alias("item_at"),
                      F.col("w.values").alias("item_values")).distinct())
     marked = items.select(F.pmod(F.expr("CAST(conv(hex(window), 16, 10) AS DECIMAL(20, 0))"),
