@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import (benchmark, licenses, likelihood, lines, passages, pieces, quality, simhash,
-                         toxicity)
+from tidings.llm import (benchmark, forest, licenses, likelihood, lines, passages, pieces, quality,
+                         resampling, simhash, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,13 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
         F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2, F.lit(False))
     scores = likelihood.text_likelihoods(docs, docs.where(~held_out), vocabulary("piece_bpe_32k.model"))
     return scores.withColumn("held_out", held_out)
+
+
+def documents_like_the_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the ranks of the twentieth that is drawn."""
+    return resampling.resampled(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_by_shared_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of documents that share 80 % of their shingles."""
+    return forest.near_duplicates(_table(spark, data_dir, "documents"))
