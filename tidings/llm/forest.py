@@ -28,7 +28,7 @@ VALUES = ORDERS * STEP  # of a signature, one byte each
 SHORTEST = 3  # values of the shortest common prefix that makes neighbours
 TILE = 1024  # most neighbours that are compared at once
 CROWDED = 8 * TILE  # a region of more documents needs a longer prefix
-HEAVY = 4_000_000  # shingles that a task confirms at once
+HEAVY = 250_000  # shingles that a task confirms at once
 _DRAWS = np.random.default_rng(5)
 FACTORS = _DRAWS.integers(0, 2**64, VALUES, dtype=np.uint64) | np.uint64(1)
 PLACES = _DRAWS.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
@@ -112,8 +112,8 @@ def neighbours(paths: DataFrame, agreeing: int) -> DataFrame:
     the most of all neighbours with a smaller digest, and belongs to one cluster
     with ``root``.  ``b`` is null where no such neighbour is near enough."""
     near = regions(paths)
-    full = (near.groupBy("region").count().where(F.col("count") > TILE)
-            .select("region", F.ceil(F.col("count") / TILE).cast("int").alias("parts")))
+    full = written(near.groupBy("region").count().where(F.col("count") > TILE)
+                   .select("region", F.ceil(F.col("count") / TILE).cast("int").alias("parts")), "forest")
     part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
     tiles = F.when(F.col("parts").isNull(), F.array("region")).otherwise(F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.xxhash64("region", F.least(i, part), F.greatest(i, part))))
@@ -199,7 +199,7 @@ def _bridges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     read only as often as the few documents beside it need.
     """
     agreeing = least_agreeing(percent)
-    sized = members.join(sets.select("digest", "n"), "digest")
+    sized = members.join(sets.select("digest", (F.octet_length("shingles") / 8).alias("n")), "digest")
     parts = sized.groupBy("cluster", "part").agg(F.sum("n").alias("n"))
     split = (parts.groupBy("cluster").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("all"),
                                           F.max("n").alias("most"), F.count("*").alias("parts"))
@@ -259,28 +259,31 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     marked = written(docs.select("doc_id", shingled(F.col("text"), size).alias("s")).select("doc_id", "s.*"),
                      "forest")
     sets = written(marked.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.first("path").alias("path"), F.first("shingles").alias("shingles"))
-        .withColumn("n", F.octet_length("shingles") / 8), "forest")
+        F.min("doc_id").alias("first"), F.first("path").alias("path")), "forest")
     # Sets with equal signatures are neighbours in every order: the first stands for all.
     paths = written(sets.groupBy("path").agg(F.min("digest").alias("digest")), "forest")
     equal = (sets.select("path", F.col("digest").alias("a")).join(paths.toDF("path", "b"), "path")
              .where("a != b").select("a", "b"))
     near = written(neighbours(paths, least_agreeing(percent)), "forest")
-    clusters = connected_components(near.select("a", F.col("root").alias("b")).union(equal))
+    clusters = written(connected_components(near.select("a", F.col("root").alias("b")).union(equal))
+                       .toDF("digest", "cluster"), "forest")
+    # Only the sets in clusters are moved.
+    held = written(marked.join(clusters.select("digest"), "digest").groupBy("digest").agg(
+        F.first("path").alias("path"), F.first("shingles").alias("shingles")), "forest")
     best = near.where("b IS NOT NULL").groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
-    sure = written(_confirmed(best.union(equal), sets, percent), "forest")
+    sure = written(_confirmed(written(best.union(equal), "forest"), held, percent), "forest")
     parts = connected_components(sure)
     members = written(
-        clusters.select(F.col("node").alias("digest"), F.col("component").alias("cluster"))
-        .join(parts.select(F.col("node").alias("digest"), F.col("component").alias("part")), "digest", "left")
+        clusters.join(parts.select(F.col("node").alias("digest"), F.col("component").alias("part")), "digest", "left")
         .withColumn("part", F.coalesce("part", "digest")), "forest")
-    links = sure.union(_bridges(members, sets, percent))
+    links = sure.union(_bridges(members, held, percent))
     groups = connected_components(links).toDF("digest", "component")
     grouped = sets.select("digest", "first").join(groups, "digest", "left").withColumn(
         "component", F.coalesce("component", "digest"))
     first = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     named = grouped.join(first, "component").select("digest", "component_id")
-    return (marked.join(named, "digest", "left")
-            .withColumn("component_id", F.coalesce("component_id", F.when(F.col("digest").isNull(), F.col("doc_id"))))
-            .select("doc_id", (F.octet_length("shingles") / 8).cast("bigint").alias("n_shingles"), "component_id",
+    rows = marked.select("doc_id", (F.octet_length("shingles") / 8).cast("bigint").alias("n_shingles"), "digest")
+    alone = rows.where("digest IS NULL").withColumn("component_id", F.col("doc_id"))
+    return (rows.join(named, "digest").unionByName(alone)
+            .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
