@@ -13,6 +13,7 @@ from conftest import data_root
 from tidings.functions.text import hashtags
 from tidings.operators import messages, posts, sentiment
 from tidings.plans import inputs, streams
+from tidings.sources.index import read_index
 from tidings.sources.tables import read_stream, read_table
 from tidings.streaming import jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
@@ -138,7 +139,7 @@ def test_analyze_stream_equals_batch_rebuild(spark, d, scratch_dir):
         f"{scratch_dir}/rejects", f"{scratch_dir}/ck", preview_path=f"{scratch_dir}/preview",
         trigger=NOW)
     run_in_two_goes(land, start)
-    streamed = jobs.read_index(spark, f"{scratch_dir}/index").drop("timeStamp")
+    streamed = read_index(spark, f"{scratch_dir}/index").drop("timeStamp")
     rebuilt = reindex_topic(spark, d).drop("timeStamp")
     cols = streamed.columns
     assert spark_rows(streamed, cols) == spark_rows(rebuilt, cols)

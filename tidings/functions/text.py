@@ -62,11 +62,6 @@ def sentences(text) -> Column:
     return F.filter(pieces, lambda s: ~s.rlike(BLANK_PATTERN))
 
 
-def last_sentence(text) -> Column:
-    """The last non-blank sentence, or null when the text has none."""
-    return F.try_element_at(sentences(text), F.lit(-1))
-
-
 def code_points(text) -> Column:
     """Length in Unicode code points."""
     return F.char_length(col_of(text))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
+from tidings.functions.jsontext import json_object
 from tidings.functions.timefmt import format_wire_date, parse_wire_date
 
 JSON_OPTS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
@@ -19,20 +20,14 @@ NUMBERS = ["id", "lat", "lon"]
 
 def _well_formed(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object whose known fields are null
-    or of their own JSON type.
+    or of their own JSON type."""
+    def fits(member: Column) -> Column:
+        kind = F.schema_of_variant(member["value"])
+        return (F.when(member["key"].isin(NUMBERS), kind.rlike("^(VOID|BIGINT|DOUBLE|DECIMAL.*)$"))
+                .when(member["key"].isin(DECODED_WIRE), kind.isin("VOID", "STRING"))
+                .otherwise(True))
 
-    Inside brackets, anything behind the object is an error or a second element.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-
-    def kind(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-
-    ok = F.coalesce(kind("$[0]").startswith("OBJECT"), F.lit(False)) & kind("$[1]").isNull()
-    for name in DECODED_WIRE:
-        found = F.coalesce(kind(f"$[0].{name}"), F.lit("VOID"))
-        ok &= found.rlike("^(VOID|BIGINT|DOUBLE|DECIMAL.*)$" if name in NUMBERS else "^(VOID|STRING)$")
-    return ok
+    return F.coalesce(F.forall(F.map_entries(json_object(text)), fits), F.lit(False))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -48,11 +43,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     has its own ``timeStamp``).
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, schemas.WIRE_JSON, JSON_OPTS)
-    df = messages.withColumn("_text", text).withColumn("_j", parsed)
-    reason = (F.when(F.col("value").isNull() | ~F.is_valid_utf8(F.col("_text")), "not_utf8")
-              .when(~_well_formed(F.col("_text")) | F.col("_j._corrupt").isNotNull(),
-                    "malformed")
+    # A generator runs once for each row, also where later filters use what it gives.
+    df = messages.select("*", F.inline(F.array(F.struct(
+        (F.col("value").isNotNull() & F.is_valid_utf8(text)).alias("_readable"),
+        _well_formed(text).alias("_whole"), F.from_json(text, schemas.WIRE_JSON, JSON_OPTS).alias("_j")))))
+    reason = (F.when(~F.col("_readable"), "not_utf8")
+              .when(~F.col("_whole") | F.col("_j._corrupt").isNotNull(), "malformed")
               .when(F.col("_j.tweet").isNull(), "no_tweet"))
     df = df.withColumn("reason", reason).withColumn("rejected", F.col("reason").isNotNull())
     ok = ~F.col("rejected")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings import schemas
 from tidings.functions.geo import place_key, place_text
+from tidings.functions.jsontext import json_object
 from tidings.operators.lookup import lookup_join
 
 
@@ -18,23 +19,18 @@ def geocode_answers(responses: DataFrame) -> DataFrame:
     shape, is null.  Coordinates are read as text, so that numbers and numeric
     text both survive.
     """
-    # Inside brackets, anything behind the object is an error or a second element.
-    body = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-
     def text(item: Column, *path: str) -> Column:
         return F.struct(*[F.try_variant_get(item, f"$.{path[0]}.{name}", "string").alias(name)
                           for name in path[1:]]).alias(path[0])
 
-    return (responses
+    items = F.try_element_at(json_object(F.col("body")), F.lit("items"))
+    return (responses.where(place_key(F.col("query")).isNotNull())
             .select(place_key(F.col("query")).alias("place_key"), "fetched_at", "body",
-                    body.alias("j"))
-            .where(F.col("place_key").isNotNull()
-                   & F.schema_of_variant(F.try_variant_get("j", "$[0].items", "variant")).startswith("ARRAY")
-                   & F.try_variant_get("j", "$[1]", "variant").isNull())
-            .select("place_key", "fetched_at", "body", F.transform(
-                F.try_variant_get("j", "$[0].items", "array<variant>"), lambda item: F.struct(
-                    text(item, "address", "countryCode", "countryName"),
-                    text(item, "position", "lat", "lng"))).alias("items")))
+                    F.inline(F.array(F.struct(F.try_variant_get(items, "$", "array<variant>").alias("found")))))
+            .where(F.col("found").isNotNull())
+            .select("place_key", "fetched_at", "body", F.transform("found", lambda item: F.struct(
+                text(item, "address", "countryCode", "countryName"),
+                text(item, "position", "lat", "lng"))).alias("items")))
 
 
 def latest_answers(responses: DataFrame) -> DataFrame:

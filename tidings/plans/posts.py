@@ -177,9 +177,11 @@ def distinct_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     rerun replaces only the days it writes.
     """
     from tidings.session import table_dir
+    from tidings.sources.parts import restore_ids
     from tidings.sources.sinks import read_days, write_days
     d = (inputs.distinct_posts(spark, data_dir, None).withColumn("day", utc_date("created_at"))
          .select("day", "id", "text", "lang", "created_at", "user", "entities"))
     path = table_dir(spark, data_dir, "daily_posts")
+    restore_ids(spark, path)
     write_days(d, path)
     return read_days(spark, path, d.schema)

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidings import schemas
 from tidings.plans import corpus, inputs
-from tidings.session import run_dir, table_dir
-from tidings.sources.sinks import publish_topic, read_days, write_days, write_index
+from tidings.session import materialize, run_dir, table_dir
+from tidings.sources import index
+from tidings.sources.index import read_index
+from tidings.sources.parts import PartTable, delete_ids, restore_ids
+from tidings.sources.sinks import delete_from_days, publish_topic, read_days, write_days
 from tidings.sources.tables import read_stream, read_topic_stream, table_path
 from tidings.streaming import jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
@@ -56,23 +60,38 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", "id", "tag", "tweet", "language", "created", "countryCode", "countryName",
         "lat", "lon")
     path = table_dir(spark, data_dir, "wire")
+    restore_ids(spark, path)
     write_days(records, path)
     return read_days(spark, path, records.schema)
 
 
 def _analyze(spark: SparkSession, data_dir: str) -> str:
-    run = run_dir(spark, "analyze_stream")
+    """Runs the analysis from the topic's beginning; returns the run's folder."""
+    run, path = run_dir(spark, "analyze_stream"), table_dir(spark, data_dir, "index")
+    restore_ids(spark, path)
     q = jobs.analyze_stream(_topic_stream(spark, data_dir), inputs.lexicon(spark, data_dir),
-                            f"{run}/index", f"{run}/rejects", f"{run}/checkpoint",
+                            path, f"{run}/rejects", f"{run}/checkpoint",
                             preview_path=f"{run}/preview", trigger=NOW)
     run_until_done(q)
     return run
 
 
 def analyze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search index after the analysis stream has consumed the whole topic."""
-    run = _analyze(spark, data_dir)
-    return jobs.read_index(spark, f"{run}/index")
+    """The search index after the analysis stream has consumed the whole topic.
+
+    The index stays in the table ``index`` (see ``table_dir``).  Messages that it
+    holds from an earlier run count once.
+    """
+    _analyze(spark, data_dir)
+    return read_index(spark, table_dir(spark, data_dir, "index"))
+
+
+def compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All document versions stored after the index of the whole topic is compacted: one of each."""
+    path = table_dir(spark, data_dir, "index")
+    _analyze(spark, data_dir)
+    index.compact_index(spark, path)
+    return PartTable(spark, path).read(index.DOCUMENT_SCHEMA).select(*schemas.ANALYZED_COLUMNS)
 
 
 def preview_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +101,38 @@ def preview_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reindex_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the whole index in batch from the topic; rejects are written too."""
+    """Rebuild the whole index in batch from the topic; rejects are written too.
+
+    The new documents replace those that the table ``index`` held, in one step.
+    """
     from tidings.operators import messages
-    from tidings.plans.topic import topic
-    run = run_dir(spark, "reindex_topic")
-    decoded = messages.decode_messages(topic(spark, data_dir))
-    (messages.rejected(decoded)
-     .select("topic", "partition", "offset", "appended_at", "reason", "value")
-     .write.mode("overwrite").parquet(f"{run}/rejects"))
-    docs = jobs.latest_documents(jobs.analyzed_documents(decoded, inputs.lexicon(spark, data_dir)))
-    write_index(docs, f"{run}/index")
-    return spark.read.parquet(f"{run}/index")
+    from tidings.plans.topic import route_rejects, topic
+    decoded = materialize(messages.decode_messages(topic(spark, data_dir)), "decoded")
+    route_rejects(decoded, f"{run_dir(spark, 'reindex_topic')}/rejects")
+    docs = index.latest_versions(jobs.analyzed_documents(decoded, inputs.lexicon(spark, data_dir)))
+    path = table_dir(spark, data_dir, "index")
+    restore_ids(spark, path)
+    PartTable(spark, path).replace(docs)
+    return read_index(spark, path)
+
+
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid posts that no deletion notice names.
+
+    The deleted posts also leave the tables ``wire``, ``daily_posts`` and
+    ``index`` (see ``table_dir``), and copies that arrive there later stay out of
+    sight.  A rebuild of a table brings back what its source still holds, so it
+    has to be followed by another purge.
+    """
+    deleted = materialize(inputs.raw_posts(spark, data_dir).where("id IS NOT NULL AND text IS NULL")
+                          .select("id").distinct(), "deleted_posts")
+    for name in ("wire", "daily_posts"):
+        delete_from_days(deleted, table_dir(spark, data_dir, name))
+    path = table_dir(spark, data_dir, "index")
+    if delete_ids(deleted, path):
+        index.compact_index(spark, path)
+    posts = inputs.valid_posts(spark, data_dir)
+    return posts.join(deleted, "id", "left_anti").select(*posts.columns)
 
 
 def republish_lost_posts(spark: SparkSession, data_dir: str) -> DataFrame:

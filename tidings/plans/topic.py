@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.timefmt import utc_date
 from tidings.operators import messages
-from tidings.session import run_dir
+from tidings.session import materialize, run_dir
 from tidings.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rejected messages also go to a table of their own in the shared folder.
     """
-    d = messages.decode_messages(topic(spark, data_dir))
+    d = materialize(messages.decode_messages(topic(spark, data_dir)), "decoded")
     route_rejects(d, run_dir(spark, "rejects"))
     return d.select("partition", "offset", "rejected", "reason", *messages.DECODED_WIRE)
 

@@ -1,4 +1,4 @@
-"""Writers of the topic and the search index."""
+"""Writers of the topic and of tables of days."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidings.session import materialize
+from tidings.sources.parts import delete_ids, exists, folder_names
+
 
 def publish_topic(messages: DataFrame, kafka: dict | None = None, path: str | None = None) -> None:
     """Publish keyless JSON messages (column ``value``) in batch.
@@ -23,20 +26,6 @@ def publish_topic(messages: DataFrame, kafka: dict | None = None, path: str | No
         messages.write.mode("append").parquet(path)
 
 
-def write_index(documents: DataFrame, path: str | None = None,
-                es_options: dict | None = None) -> None:
-    """Replace the search index as a whole with ``documents``.
-
-    With ``es_options`` (``es.nodes``, ``es.resource``, ...) the documents go
-    to Elasticsearch keyed by post id; otherwise to a Parquet folder.
-    """
-    if es_options is not None:
-        (documents.write.format("org.elasticsearch.spark.sql")
-         .options(**{"es.mapping.id": "id", **es_options}).mode("overwrite").save())
-    else:
-        documents.write.mode("overwrite").parquet(path)
-
-
 def write_days(records: DataFrame, path: str) -> None:
     """Write rows into the table of days at ``path``, replacing the days
     present in ``records`` for all who read it with ``read_days``.
@@ -50,11 +39,38 @@ def write_days(records: DataFrame, path: str) -> None:
      .parquet(f"{path}/version={time.time_ns()}"))
 
 
-def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table of days at ``path`` with the columns of ``schema``: of each
-    day, the rows of the last run that wrote it."""
-    versions = spark.read.schema(StructType([*schema, StructField("version", LongType())])).parquet(path)
+def read_days(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The table of days at ``path`` (with the columns of ``schema``, or as
+    written): of each day, the rows of the last run that wrote it.  Runs that
+    haven't finished don't count."""
+    folders = [f"{path}/{name}" for name in folder_names(spark, path)
+               if name.startswith("version=") and exists(spark, f"{path}/{name}/_SUCCESS")]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    if schema is None:
+        schema = StructType([f for f in spark.read.option("basePath", path).parquet(*folders).schema
+                             if f.name != "version"])
+    versions = (spark.read.schema(StructType([*schema, StructField("version", LongType())]))
+                .option("basePath", path).parquet(*folders))
     # Only folder names are read here, one small row per day comes out.
     newest = versions.groupBy("day").agg(F.max("version").alias("version"))
     same = versions["day"].eqNullSafe(newest["day"]) & (versions["version"] == newest["version"])
     return versions.join(newest, same, "left_semi").select(*schema.fieldNames())
+
+
+def delete_from_days(ids: DataFrame, path: str) -> None:
+    """Deletes rows by ``id`` from the table of days at ``path``: the days that
+    hold them are written again without them.  Readers that use
+    ``without_deleted`` don't see them from the start, nor late copies, nor a day
+    that has no other rows and so keeps its old version."""
+    spark = ids.sparkSession
+    delete_ids(ids, path)
+    if not folder_names(spark, path):
+        return
+    stored = read_days(spark, path)
+    days = materialize(stored.join(ids.select("id"), "id", "left_semi").select("day").distinct(), "deleted_days")
+    if not days.isEmpty():
+        touched = stored.join(F.broadcast(days), stored["day"].eqNullSafe(days["day"]), "left_semi")
+        left = touched.join(ids.select("id"), "id", "left_anti").select(*stored.columns)
+        if not left.isEmpty():
+            write_days(left, path)

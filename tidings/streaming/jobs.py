@@ -14,12 +14,11 @@ from tidings.functions.geo import geo_point
 from tidings.functions.text import hashtags, sentences, strip_periods, words
 from tidings.operators import messages, places, posts, sentiment
 from tidings.session import materialize
+from tidings.sources.index import DOCUMENT_SCHEMA, MESSAGE_ORDER, send_documents
+from tidings.sources.parts import PartTable
 from tidings.streaming.runner import (has_batch_part, read_batch_parts, with_trigger,
                                       write_batch_part)
 
-# Position of a message in the topic, latest last: append time, partition, offset.
-MESSAGE_ORDER = ["_appended_at", "_partition", "_offset"]
-
 
 # ---------------------------------------------------------------- ingest
 
@@ -69,39 +68,28 @@ def analyzed_documents(decoded: DataFrame, lexicon: sentiment.Lexicon) -> DataFr
     return out.select(*schemas.ANALYZED_COLUMNS, *MESSAGE_ORDER)
 
 
-def latest_documents(docs: DataFrame) -> DataFrame:
-    """One document per id (the latest message), plus every document without an id."""
-    others = [c for c in docs.columns if c not in ("id", *MESSAGE_ORDER)]
-    keyed = (docs.where(F.col("id").isNotNull()).groupBy("id")
-             .agg(F.max(F.struct(*MESSAGE_ORDER, *others)).alias("d"))
-             .select("id", *[F.col(f"d.{c}").alias(c) for c in others]))
-    unkeyed = docs.where(F.col("id").isNull()).select("id", *others)
-    return keyed.unionByName(unkeyed).select(*schemas.ANALYZED_COLUMNS)
-
-
 def analyze_stream(topic_stream: DataFrame, lexicon: sentiment.Lexicon, index_path: str,
                    rejects_path: str, checkpoint: str, preview_path: str | None = None,
                    trigger: str | None = None, es_options: dict | None = None) -> StreamingQuery:
     """Decode, reject, analyze and upsert messages into the search index.
 
-    Each micro-batch writes its rejects, its documents and a preview of its
-    first ten records (without id and created), all keyed by batch id so a
-    replayed batch overwrites itself.  The index table is merged on read
-    (``read_index``); with ``es_options`` the documents are also upserted
-    into Elasticsearch with the post id as document id.
+    Each micro-batch adds its documents to the index, which ``read_index``
+    reads, and writes its rejects and a preview of its first ten records
+    (without id and created).  A replayed batch changes nothing.  With
+    ``es_options`` the documents also go to Elasticsearch.
     """
+    index = PartTable(topic_stream.sparkSession, index_path)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decode_messages(batch).persist()
         write_batch_part(messages.rejected(decoded).select(
             "topic", "partition", "offset", "appended_at", "reason", "value"),
             rejects_path, batch_id)
-        docs = analyzed_documents(decoded, lexicon)
-        write_batch_part(docs, index_path, batch_id)
+        part = index.write(analyzed_documents(decoded, lexicon))
+        index.change(lambda parts: [*parts, part])
+        docs = index.read(DOCUMENT_SCHEMA, [part])
         if es_options is not None:
-            (latest_documents(docs).where(F.col("id").isNotNull()).write
-             .format("org.elasticsearch.spark.sql")
-             .options(**{"es.mapping.id": "id", "es.write.operation": "upsert", **es_options})
-             .mode("append").save())
+            send_documents(docs, es_options)
         preview = docs.drop("id", "created", *MESSAGE_ORDER).limit(10)
         if preview_path is not None:
             write_batch_part(preview, preview_path, batch_id)
@@ -117,18 +105,6 @@ def analyze_stream(topic_stream: DataFrame, lexicon: sentiment.Lexicon, index_pa
     return with_trigger(writer, trigger).start()
 
 
-# Schema of the index documents as written per micro-batch.
-DOCUMENT_SCHEMA = (
-    "id bigint, tag string, sentiment string, tweet string, timeStamp timestamp, lat double, "
-    "lon double, location string, language string, created timestamp, countryCode string, "
-    "countryName string, _appended_at timestamp, _partition int, _offset bigint")
-
-
-def read_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """The index content: the latest document per id, and id-less documents."""
-    return latest_documents(read_batch_parts(spark, index_path, DOCUMENT_SCHEMA).drop("batch_id"))
-
-
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     return read_batch_parts(spark, rejects_path)
 
