@@ -9,6 +9,7 @@ from tidings.functions.text import code_points, is_blank, words
 from tidings.functions.timefmt import utc_date
 from tidings.operators import places, posts
 from tidings.plans import inputs
+from tidings.session import materialize
 
 # Sketch precision: HLL with 2^14 registers has about 0.8% relative error.
 HLL_LG_K = 14
@@ -169,6 +170,29 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_pairs(inputs.distinct_posts(spark, data_dir))
 
 
+def copy_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that were posted in copies, lightly edited ones too, by campaign.
+
+    ``campaign_id`` is the smallest post id of the campaign; ``posts`` and
+    ``authors`` are its sizes.  Many authors with one text are a different
+    thing from many opinions.
+    """
+    from tidings.operators.near_duplicates import copy_groups
+    d = inputs.distinct_posts(spark, data_dir, ["text", F.col("user.screen_name").alias("author")])
+    d = materialize(d, "campaigns")
+    grouped = copy_groups(d).withColumnRenamed("group_id", "campaign_id")
+    sizes = grouped.join(d.select("id", "author"), "id").groupBy("campaign_id").agg(
+        F.count_distinct("id").alias("posts"), F.count_distinct("author").alias("authors"))
+    return grouped.join(sizes, "campaign_id").select("id", "campaign_id", "posts", "authors")
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by their standing in the network of mentions."""
+    from tidings.operators import influence
+    edges = materialize(influence.mentions(inputs.valid_posts(spark, data_dir)), "mentions")
+    return influence.influence(edges)
+
+
 def distinct_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid posts written once as a table partitioned by UTC day.
 
