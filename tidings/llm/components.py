@@ -1,41 +1,13 @@
-"""Connected components of a graph held as a table of edges."""
+"""Connected components whose rounds leave no shuffle files behind."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidings.llm.tables import written
+from tidings.operators import components
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node of ``edges``
-    (columns a, b: any orderable type, no nulls).
-
-    Each round hangs the larger neighbours of every node on the smallest node
-    near it, then does the same for the smaller ones, so chains halve and a
-    round never makes more edges than it reads.  Minima combine before they
-    are shuffled and the joins have one row per node on one side, so a node
-    with very many edges can be split over tasks.  Rounds are written to the
-    shared folder; a lost executor repeats one round at most.
-    """
-    links = written(edges.where("a != b").select(F.greatest("a", "b").alias("a"),
-                                                     F.least("a", "b").alias("b")).distinct(),
-                        "components")
-    state = None
-    while True:
-        both = links.union(links.select("b", "a"))
-        nearest = both.groupBy("a").agg(F.min("b").alias("near"))
-        larger = (both.join(nearest, "a").where("b > a")
-                  .select(F.col("b").alias("a"), F.least("a", "near").alias("b")).distinct())
-        lowest = larger.groupBy("a").agg(F.min("b").alias("near"))
-        links = written(
-            larger.join(lowest, "a").where("b != near").select(F.col("b").alias("a"),
-                                                               F.col("near").alias("b"))
-            .union(lowest).distinct(), "components")
-        new = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if new == state:
-            break
-        state = new
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        links.select("b", "b").distinct())
+    """``node`` and ``component`` (its smallest node) for every node of ``edges`` (a, b)."""
+    return components.connected_components(edges, written)
