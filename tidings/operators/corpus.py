@@ -3,8 +3,6 @@ hashed term counts, k-means), on Spark ML."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -139,7 +137,3 @@ def model_settings(model: PipelineModel) -> dict:
     return {"k": km.getK(), "seed": km.getSeed(), "max_iter": km.getMaxIter(),
             "tol": km.getTol(), "num_features": tf.getNumFeatures(),
             "stop_words": model.stages[1].getStopWords()}
-
-
-def describe(settings: dict) -> str:
-    return json.dumps({k: v for k, v in settings.items() if k != "stop_words"}, sort_keys=True)

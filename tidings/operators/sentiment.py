@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.geo import geo_point
-from tidings.functions.text import col_of, let, sentences, strip_periods, words
+from tidings.functions.text import col_of, let, sentences, strip_periods, trim_space, words
+from tidings.operators.scorers import SentenceScorer
 from tidings.session import materialize
 
 # The five sentiment classes, for clamped scores -2 .. 2.
 CLASSES = ["Very negative", "Negative", "Neutral", "Positive", "Very positive"]
 
 # Lexicons up to this many words are embedded as hash sets in the scoring
-# expression; larger ones are joined as a table.
-MAX_EMBEDDED = 200_000
+# expression; larger ones, which would take long to plan, are joined as a table.
+MAX_EMBEDDED = 2_000
 # A lexicon table up to this many words is broadcast to the join.
 BROADCAST_WORDS = 2_000_000
 
@@ -24,7 +25,7 @@ BROADCAST_WORDS = 2_000_000
 def normalize_lexicon(lexicon: DataFrame) -> DataFrame:
     """Words trimmed and lower-cased; empty words and null weights ignored;
     a word with several weights keeps the largest."""
-    word = F.lower(F.trim(F.col("word")))
+    word = F.lower(trim_space("word"))
     return (lexicon.select(word.alias("word"), F.col("weight").cast("int").alias("weight"))
             .where((F.col("word") != "") & F.col("weight").isNotNull())
             .groupBy("word").agg(F.max("weight").alias("weight")))
@@ -140,12 +141,24 @@ def last_sentence_score(text, lexicon: Lexicon) -> Column:
     return let(last, lambda s: F.when(s.isNotNull(), lexicon.score(words(s))))
 
 
-def analyze(records: DataFrame, lexicon: Lexicon, text_col: str,
+def analyze(records: DataFrame, lexicon: Lexicon | SentenceScorer, text_col: str,
             incoming_sentiment: str | None = None, key: list[str] | None = None) -> DataFrame:
     """Strip periods into ``tweet`` and add ``score`` and ``sentiment`` of the
     last sentence, plus the ``location`` geo point.  With an embedded lexicon
-    there is no shuffle; ``key`` (unique per record) serves large lexicons."""
+    there is no shuffle; ``key`` (unique per record) serves large lexicons.
+
+    With a ``SentenceScorer`` the last sentence gets that model's class, and the
+    score of the class if it is one of ``CLASSES``, else null."""
     out = records.withColumn("tweet", strip_periods(F.col(text_col)))
+    if isinstance(lexicon, SentenceScorer):
+        last = F.try_element_at(sentences(F.col("tweet")), F.lit(-1))
+        scored = out.withColumn("_class", lexicon.classes(last))
+        place = F.array_position(F.lit(CLASSES), F.col("_class"))
+        cls = F.col("_class")
+        return (scored.withColumn("sentiment", F.coalesce(cls, F.col(incoming_sentiment)) if incoming_sentiment
+                                  else cls)
+                .withColumn("score", F.when(place > 0, place - 3).cast("int"))
+                .withColumn("location", geo_point(F.col("lat"), F.col("lon"))).drop("_class"))
     if lexicon.embedded:
         out = out.withColumn("_raw_score", last_sentence_score(F.col("tweet"), lexicon))
     else:

@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidings.functions.text import sentences, strip_periods
 from tidings.operators import corpus as C
 from tidings.plans import inputs
 from tidings.session import materialize, run_dir, shared_dir
@@ -253,10 +254,13 @@ def classify_held_out(rows: DataFrame, path: str, seed: int = 17) -> DataFrame:
     A fifth of the distinct texts, chosen by a hash of text and seed, is held
     out with all its rows.  The model is saved to ``path``/model, and
     ``path``/accuracy has its held-out accuracy beside that of always guessing
-    the commonest training label (the smallest of equals).
+    the commonest training label (the smallest of equals).  Without training texts
+    there is no model and no prediction.
     """
     held_out = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(5)) == 0
     training = rows.where(~held_out)
+    if training.isEmpty():
+        return rows.select("text", "label", F.lit(None).cast("int").alias("predicted")).where(held_out)
     model = Pipeline(stages=C.feature_stages() + [LogisticRegression(
         labelCol="class", predictionCol="guess", family="multinomial", regParam=0.01, maxIter=50,
         standardization=False)]  # scaled to equal spread, rare words would outweigh telling ones
@@ -276,3 +280,20 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load_corpus(spark, data_dir).where("sentiment_vader IN (-1, 0, 1)")
     return classify_held_out(rows.withColumnRenamed("sentiment_vader", "label"),
                              run_dir(spark, "sentiment_classifier"))
+
+
+def analyze_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct valid post's last sentence and the class that a trained
+    sentence model gives it, instead of the lexicon."""
+    from tidings.operators.scorers import classifier_scorer
+    path = run_dir(spark, "sentence_model")
+    rows = load_corpus(spark, data_dir).where("sentiment_vader IN (-1, 0, 1)")
+    classify_held_out(rows.withColumnRenamed("sentiment_vader", "label"), path)
+    scorer = classifier_scorer(PipelineModel.load(f"{path}/model"), ["Negative", "Neutral", "Positive"])
+    return last_sentences(inputs.distinct_posts(spark, data_dir, ["text"])).withColumn(
+        "sentiment", scorer.classes(F.col("sentence")))
+
+
+def last_sentences(posts: DataFrame) -> DataFrame:
+    """id and ``sentence``, the last one of the text without periods, or null."""
+    return posts.select("id", F.try_element_at(sentences(strip_periods("text")), F.lit(-1)).alias("sentence"))

@@ -13,6 +13,7 @@ from tidings import schemas
 from tidings.functions.geo import geo_point
 from tidings.functions.text import hashtags, sentences, strip_periods, words
 from tidings.operators import messages, places, posts, sentiment
+from tidings.operators.scorers import SentenceScorer
 from tidings.session import materialize
 from tidings.sources.index import DOCUMENT_SCHEMA, MESSAGE_ORDER, send_documents
 from tidings.sources.parts import PartTable
@@ -55,7 +56,7 @@ def ingest_stream(raw_stream: DataFrame, terms: posts.TrackTerms, gazetteer: Dat
 
 # ---------------------------------------------------------------- analysis
 
-def analyzed_documents(decoded: DataFrame, lexicon: sentiment.Lexicon) -> DataFrame:
+def analyzed_documents(decoded: DataFrame, lexicon: sentiment.Lexicon | SentenceScorer) -> DataFrame:
     """Index documents of accepted messages: period-free tweet, last-sentence
     sentiment (else the incoming one), processing time and geo point, plus
     the message position used to pick the latest document per id."""
@@ -68,7 +69,7 @@ def analyzed_documents(decoded: DataFrame, lexicon: sentiment.Lexicon) -> DataFr
     return out.select(*schemas.ANALYZED_COLUMNS, *MESSAGE_ORDER)
 
 
-def analyze_stream(topic_stream: DataFrame, lexicon: sentiment.Lexicon, index_path: str,
+def analyze_stream(topic_stream: DataFrame, lexicon: sentiment.Lexicon | SentenceScorer, index_path: str,
                    rejects_path: str, checkpoint: str, preview_path: str | None = None,
                    trigger: str | None = None, es_options: dict | None = None) -> StreamingQuery:
     """Decode, reject, analyze and upsert messages into the search index.
