@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings import schemas
@@ -98,3 +98,54 @@ def geocode(posts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     if "place_key" not in posts.columns:
         posts = with_place(posts)
     return lookup_join(posts, gazetteer.select(*schemas.GAZETTEER.fieldNames()), "place_key")
+
+
+def last_seen_places(posts: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Where the author of each post was last placed: id, place_key and seen_at.
+
+    ``posts`` has id, author and at; ``sightings`` has author, at and place_key.
+    The latest sighting at or before the post counts, of several at that time the
+    one with the smallest key; posts without any get nulls.
+
+    Within an hour of an author rows are gone through in order; what was last
+    seen before comes from one row per hour.  So an account with very many posts
+    is split over tasks.
+    """
+    hour = F.floor(F.unix_micros("at") / 3_600_000_000)
+    once = sightings.groupBy("author", "at").agg(F.min("place_key").alias("place_key"))
+    rows = (posts.select("author", "at", F.lit(None).cast("string").alias("place_key"), "id")
+            .union(once.select("author", "at", "place_key", F.lit(None).cast("bigint")))
+            .withColumn("seen", F.when(F.col("place_key").isNotNull(), F.struct("at", "place_key")))
+            .withColumn("hour", hour))
+    hours = rows.groupBy("author", "hour").agg(F.max("seen").alias("latest"))
+    before = Window.partitionBy("author").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("author", "hour", F.max("latest").over(before).alias("earlier"))
+    so_far = Window.partitionBy("author", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("seen", F.max("seen").over(so_far)).where("id IS NOT NULL").join(hours, ["author", "hour"])
+            .withColumn("seen", F.coalesce("seen", "earlier"))
+            .select("id", F.col("seen.place_key").alias("place_key"), F.col("seen.at").alias("seen_at")))
+
+
+def one_slip_apart(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of ``left`` and ``right`` (distinct texts, in columns of those names)
+    that one character inserted, removed or replaced, or two neighbours swapped,
+    turn into each other.
+
+    Texts that are one slip apart and no swap become equal when at most one
+    character is left out of each, so they meet by what is left.
+    """
+    def shortened(c: str) -> Column:
+        cut = F.transform(F.sequence(F.lit(1), F.char_length(c)), lambda i: F.concat(
+            F.substring(F.col(c), F.lit(1), i - 1), F.substring(F.col(c), i + 1, F.char_length(c))))
+        return F.explode(F.array_distinct(F.concat(F.array(c), F.when(F.char_length(c) > 0, cut).otherwise(
+            F.array().cast("array<string>")))))
+
+    swapped = F.transform(F.sequence(F.lit(1), F.char_length("left") - 1), lambda i: F.concat(
+        F.substring(F.col("left"), F.lit(1), i - 1), F.substring(F.col("left"), i + 1, F.lit(1)),
+        F.substring(F.col("left"), i, F.lit(1)), F.substring(F.col("left"), i + 2, F.char_length("left"))))
+    swaps = (left.where(F.char_length("left") > 1).select("left", F.explode(F.array_distinct(swapped)).alias("right"))
+             .where("left != right").join(right, "right").select("left", "right"))
+    near = (left.select("left", shortened("left").alias("rest"))
+            .join(right.select("right", shortened("right").alias("rest")), "rest")
+            .where(F.levenshtein("left", "right") == 1).select("left", "right"))
+    return near.union(swaps).distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.functions.text import words
 from tidings.operators import places, posts, sentiment
 from tidings.session import materialize
 from tidings.sources.tables import read_table
@@ -72,3 +73,12 @@ def analyzed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "tag", "tweet", "sentiment", "score", "countryCode", "countryName", "lat", "lon",
         "location", F.col("lang").alias("language"), F.col("created_at").alias("created"),
         F.col("user.screen_name").alias("screen_name"))
+
+
+def content_words(spark: SparkSession, text: str, without: tuple[str, ...] = ()) -> Column:
+    """Words of a text that carry content: no stop words, single characters or
+    numbers, nor any of ``without``."""
+    from tidings.operators.corpus import english_stop_words
+    dropped = [*(w.lower() for w in english_stop_words(spark)), *without]
+    return F.filter(words(F.col(text)), lambda w: (
+        ~w.isin(dropped)) & (F.char_length(w) > 1) & ~w.rlike(r"^\p{Nd}+$"))

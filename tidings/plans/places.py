@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tidings.functions.geo import place_key, place_text, plain_form
 from tidings.functions.timefmt import utc_date
 from tidings.operators import places
+from tidings.operators.lookup import lookup_join
 from tidings.plans import inputs
-from tidings.session import run_dir
+from tidings.session import materialize, run_dir
 from tidings.sources.tables import read_table
 
 
@@ -93,9 +94,9 @@ def country_daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("posts"), F.count_distinct("user.screen_name").alias("authors"))
 
 
-def place_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unresolved place keys that equal a gazetteer key but for accents and edge
-    characters, with that key's place and the accounts that wrote them."""
+def _unresolved_keys(spark: SparkSession, data_dir: str, known: DataFrame) -> DataFrame:
+    """Place keys that profiles use and ``known`` (place_key) lacks, with the number
+    of ``accounts`` that wrote them."""
     posts = inputs.raw_posts(spark, data_dir).where("id IS NOT NULL AND text IS NOT NULL")
     profiles = read_table(spark, data_dir, "profile_locations")
     written = (posts.select("user.screen_name", "user.location")
@@ -104,9 +105,63 @@ def place_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                .where("place_key IS NOT NULL"))
     # Accounts are counted per key before anything is joined.
     keys = written.groupBy("place_key").agg(F.count_distinct("screen_name").alias("accounts"))
-    known = inputs.gazetteer(spark, data_dir).select(
-        F.col("place_key").alias("alias_of"), "countryCode", "countryName", "lat", "lon")
-    unresolved = keys.join(known, F.col("place_key") == F.col("alias_of"), "left_anti")
-    return (unresolved.withColumn("form", plain_form("place_key")).where("form != ''")
+    return keys.join(known.select("place_key"), "place_key", "left_anti")
+
+
+def place_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unresolved place keys that equal a gazetteer key but for accents and edge
+    characters, with that key's place and the accounts that wrote them."""
+    gazetteer = inputs.gazetteer(spark, data_dir)
+    known = gazetteer.withColumnRenamed("place_key", "alias_of")
+    return (_unresolved_keys(spark, data_dir, gazetteer)
+            .withColumn("form", plain_form("place_key")).where("form != ''")
             .join(known.withColumn("form", plain_form("alias_of")), "form")
             .select("place_key", "alias_of", "countryCode", "countryName", "lat", "lon", "accounts"))
+
+
+def misspelt_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unresolved place keys that are one typing slip away from a gazetteer key,
+    accents and edge characters aside, with that key's place.
+
+    ``choices`` is the number of keys that the misspelt one may mean.
+    """
+    gazetteer = inputs.gazetteer(spark, data_dir)
+    unresolved = materialize(_unresolved_keys(spark, data_dir, gazetteer)
+                             .withColumn("left", plain_form("place_key")).where("left != ''"), "misspelt")
+    known = materialize(gazetteer.withColumnRenamed("place_key", "meant")
+                        .withColumn("right", plain_form("meant")).where("right != ''"), "misspelt")
+    slips = places.one_slip_apart(unresolved.select("left").distinct(), known.select("right").distinct())
+    pairs = unresolved.join(slips, "left").join(known, "right")
+    choices = F.count("*").over(Window.partitionBy("place_key"))
+    return pairs.select("place_key", "meant", "countryCode", "countryName", "lat", "lon",
+                        choices.alias("choices"), "accounts")
+
+
+def fill_missing_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct valid post with a place: its own, or else where its author
+    was last placed by a post or a profile change (``source`` tells which)."""
+    gazetteer = inputs.gazetteer(spark, data_dir)
+    author = F.col("user.screen_name").alias("author")
+
+    def placed(df: DataFrame, *columns) -> DataFrame:
+        keyed = df.select(*columns, place_key(place_text(F.col("place"))).alias("place_key"))
+        return keyed.join(gazetteer.select("place_key", F.lit(True).alias("known")), "place_key", "left")
+
+    valid = inputs.valid_posts(spark, data_dir).select(author, F.col("created_at").alias("at"),
+                                                       F.col("user.location").alias("place"))
+    changes = read_table(spark, data_dir, "profile_locations").select(
+        F.col("screen_name").alias("author"), F.col("changed_at").alias("at"), F.col("location").alias("place"))
+    sightings = placed(valid.union(changes).where("author IS NOT NULL AND at IS NOT NULL"), "author", "at").where("known")
+    posts = materialize(placed(inputs.distinct_posts(spark, data_dir, [
+        author, F.col("created_at").alias("at"), F.col("user.location").alias("place")]), "id", "author", "at"),
+        "placed_posts")
+    own = posts.where("known").select("id", F.lit("own").alias("source"), "place_key",
+                                      F.lit(None).cast("timestamp").alias("seen_at"))
+    lost = posts.where("known IS NULL")
+    datable = F.col("author").isNotNull() & F.col("at").isNotNull()
+    seen = places.last_seen_places(lost.where(datable).select("id", "author", "at"), sightings)
+    rest = seen.union(lost.where(~datable).select("id", F.lit(None), F.lit(None)))
+    source = F.when(F.col("place_key").isNotNull(), "earlier").otherwise("none")
+    both = own.union(rest.select("id", source, "place_key", "seen_at"))
+    return lookup_join(both, gazetteer, "place_key").select(
+        "id", "source", "place_key", "countryCode", "countryName", "lat", "lon", "seen_at")

@@ -170,6 +170,29 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_pairs(inputs.distinct_posts(spark, data_dir))
 
 
+def suggest_track_terms(spark: SparkSession, data_dir: str, least_score: float = 6.63) -> DataFrame:
+    """Words that tracked posts hold more often than others, though nobody tracks them.
+
+    ``score`` is the log-likelihood ratio of tracked against other posts, with
+    the word against without; 6.63 is significant at 1 %.
+    """
+    terms = inputs.track_terms(spark, data_dir)
+    own = tuple(w for ws in terms.word_sets() for w in ws)
+    d = materialize(inputs.distinct_posts(spark, data_dir, [
+        posts.tracked(F.col("text"), terms).alias("tracked"),
+        F.array_distinct(inputs.content_words(spark, "text", own)).alias("words")]), "term_words")
+    both = d.agg(F.count_if("tracked"), F.count_if(~F.col("tracked"))).first()
+    counts = d.select("tracked", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if("tracked").alias("tracked_posts"), F.count_if(~F.col("tracked")).alias("other_posts"))
+    total, score = sum(both), F.lit(0.0)
+    with_word = F.col("tracked_posts") + F.col("other_posts")
+    for side, n in zip(("tracked_posts", "other_posts"), both):
+        for cell, row in ((F.col(side), with_word), (F.lit(n) - F.col(side), F.lit(total) - with_word)):
+            score += F.when(cell > 0, 2 * cell * F.log(cell * F.lit(float(total)) / (row * F.lit(float(n))))).otherwise(0.0)
+    return (counts.where(F.col("tracked_posts") * F.lit(both[1]) > F.col("other_posts") * F.lit(both[0]))
+            .withColumn("score", score).where((F.col("score") >= least_score) & F.lit(min(both) > 0)))
+
+
 def copy_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that were posted in copies, lightly edited ones too, by campaign.
 

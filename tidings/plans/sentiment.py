@@ -109,11 +109,8 @@ def geo_grid_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The most frequent content words of each sentiment class."""
-    from tidings.operators.corpus import english_stop_words
-    stops = [w.lower() for w in english_stop_words(spark)]
     a = inputs.analyzed_posts(spark, data_dir).where(F.col("sentiment").isNotNull())
-    content = F.filter(words(F.col("tweet")), lambda w: (
-        ~F.lower(w).isin(stops)) & (F.char_length(w) > 1) & ~w.rlike(r"^\p{Nd}+$"))
+    content = inputs.content_words(spark, "tweet")
     # In a post's sorted words, the first of equal ones stands for the post, so
     # one combining aggregation gives both occurrences and posts.
     per_post = a.select("sentiment", F.explode(let(F.sort_array(content), lambda ws: F.transform(
