@@ -17,7 +17,7 @@ from tidings.sources.index import read_index
 from tidings.sources.parts import PartTable, delete_ids, restore_ids
 from tidings.sources.sinks import delete_from_days, publish_topic, read_days, write_days
 from tidings.sources.tables import read_stream, read_topic_stream, table_path
-from tidings.streaming import jobs
+from tidings.streaming import alerts, jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
 from tidings.functions.timefmt import utc_date
 
@@ -207,3 +207,12 @@ def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_done(jobs.predict_stream(_topic_stream(spark, data_dir), model, f"{run}/out",
                                        f"{run}/checkpoint", trigger=NOW))
     return spark.read.parquet(f"{run}/out")
+
+
+def sentiment_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts about surges of negative messages per keyword, after the whole topic
+    and the time until all have closed."""
+    run = run_dir(spark, "sentiment_alerts_stream")
+    run_until_done(alerts.sentiment_alerts_stream(
+        _topic_stream(spark, data_dir), inputs.lexicon(spark, data_dir), run, f"{run}/checkpoint", trigger=NOW))
+    return alerts.alerts(alerts.read_counts(spark, run))
