@@ -29,6 +29,7 @@ SHORTEST = 3  # values of the shortest common prefix that makes neighbours
 TILE = 1024  # most neighbours that are compared at once
 CROWDED = 8 * TILE  # a region of more documents needs a longer prefix
 HEAVY = 250_000  # shingles that a task confirms at once
+BROADCAST_ROWS = 5_000_000  # most hashes, of 8 bytes each, that are sent to every executor
 _DRAWS = np.random.default_rng(5)
 FACTORS = _DRAWS.integers(0, 2**64, VALUES, dtype=np.uint64) | np.uint64(1)
 PLACES = _DRAWS.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
@@ -206,7 +207,7 @@ def _bridges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
              .where("parts > 1")
              .select("cluster", "main", F.ceil((F.col("all") - F.col("most")) / HEAVY).cast("int").alias("rows"),
                      F.ceil(F.col("all") / HEAVY).cast("int").alias("columns")))
-    dealt = members.join(split, "cluster")
+    dealt = members.join(written(split, "forest"), "cluster")
 
     def spread(side: int, own: str, other: str) -> Column:
         mine = F.pmod(F.xxhash64("digest"), F.col(own)).cast("int")
@@ -267,8 +268,11 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     near = written(neighbours(paths, least_agreeing(percent)), "forest")
     clusters = written(connected_components(near.select("a", F.col("root").alias("b")).union(equal))
                        .toDF("digest", "cluster"), "forest")
-    # Only the sets in clusters are moved.
-    held = written(marked.join(clusters.select("digest"), "digest").groupBy("digest").agg(
+    # Only the sets in clusters are moved; a few others with an equal hash do no harm.
+    marks = clusters.select(F.xxhash64("digest").alias("mark"))
+    if clusters.count() <= BROADCAST_ROWS:
+        marks = F.broadcast(marks)
+    held = written(marked.join(marks, F.xxhash64("digest") == F.col("mark"), "left_semi").groupBy("digest").agg(
         F.first("path").alias("path"), F.first("shingles").alias("shingles")), "forest")
     best = near.where("b IS NOT NULL").groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
     sure = written(_confirmed(written(best.union(equal), "forest"), held, percent), "forest")
