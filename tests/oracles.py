@@ -55,6 +55,7 @@ ORACLES = {
     "reindex_topic": (without_time(streams.reindex_topic), topic_sql.INDEX_DOCUMENTS),
     "analyze_stream": (without_time(streams.analyze_stream), topic_sql.INDEX_DOCUMENTS),
     "country_sentiment_stream": (streams.country_sentiment_stream, topic_sql.COUNTRY_SENTIMENT),
+    "search_posts": (streams.search_posts, streams_sql.SEARCH_RESULTS),
     "ingest_backfill": (streams.ingest_backfill, streams_sql.BACKFILL_RECORDS),
     "keyword_sentiment_daily": (sentiment.keyword_sentiment_daily, sentiment_sql.KEYWORD_DAILY),
     "sentiment_hour_of_day": (sentiment.sentiment_hour_of_day, sentiment_sql.HOUR_OF_DAY),

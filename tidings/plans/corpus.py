@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import sentences, strip_periods
+from tidings.functions.timefmt import utc_date
 from tidings.operators import corpus as C
+from tidings.operators.learning import learn_days
 from tidings.plans import inputs
 from tidings.session import materialize, run_dir, shared_dir
 from tidings.sources.tables import read_table
@@ -247,6 +249,15 @@ def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def adapt_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clusters that start from the hand labels follow the posts of each day.
+
+    Their state after each day is kept with the run.
+    """
+    posts = inputs.distinct_posts(spark, data_dir, ["text", utc_date("created_at").alias("day")])
+    return learn_days(posts, load_corpus(spark, data_dir), run_dir(spark, "adapted_clusters"))
+
+
 def classify_held_out(rows: DataFrame, path: str, seed: int = 17) -> DataFrame:
     """Fit a classifier of ``text`` to ``label`` (-1, 0 or 1) and apply it to
     texts that it has not seen: text, label, predicted.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,13 @@ def gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(places.build_gazetteer(responses(spark, data_dir)), "gazetteer")
 
 
+def _tracked(rows: DataFrame, terms: posts.TrackTerms, distinct: bool = True) -> DataFrame:
+    base = posts.track_filter(posts.drop_notices(rows), terms)
+    if distinct:
+        base = posts.distinct_posts(base, POST_COLUMNS)
+    return base.withColumn("tag", posts.keyword_tag(F.col("text"), terms))
+
+
 def tracked_posts(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
     """Valid posts that mention a tracked term, with their tag; with
     ``distinct``, one row per id.
@@ -55,24 +64,29 @@ def tracked_posts(spark: SparkSession, data_dir: str, distinct: bool = True) ->
     The tracking filter runs before copies are collapsed, so only tracked
     rows reach the shuffle (the smallest tracked copy stands for the id).
     """
-    terms = track_terms(spark, data_dir)
-    base = posts.track_filter(valid_posts(spark, data_dir), terms)
-    if distinct:
-        base = posts.distinct_posts(base, POST_COLUMNS)
-    return base.withColumn("tag", posts.keyword_tag(F.col("text"), terms))
+    return _tracked(raw_posts(spark, data_dir), track_terms(spark, data_dir), distinct)
+
+
+def post_analysis(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], DataFrame]:
+    """The analysis of raw posts with the terms, places and lexicon in
+    ``data_dir``, which are read once however many deliveries it is applied to."""
+    lex, terms = lexicon(spark, data_dir), track_terms(spark, data_dir)
+    known_places = gazetteer(spark, data_dir)
+
+    def analyzed(rows: DataFrame) -> DataFrame:
+        out = sentiment.analyze(places.geocode(_tracked(rows, terms), known_places), lex, "text")
+        return out.select(
+            "id", "tag", "tweet", "sentiment", "score", "countryCode", "countryName", "lat", "lon",
+            "location", F.col("lang").alias("language"), F.col("created_at").alias("created"),
+            F.col("user.screen_name").alias("screen_name"))
+
+    return analyzed
 
 
 def analyzed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyzed records of distinct tracked posts: tag, geography, period-free
     text and last-sentence sentiment.  The input of every sentiment report."""
-    lex = lexicon(spark, data_dir)
-    tracked = tracked_posts(spark, data_dir)
-    geo = places.geocode(tracked, gazetteer(spark, data_dir))
-    out = sentiment.analyze(geo, lex, "text")
-    return out.select(
-        "id", "tag", "tweet", "sentiment", "score", "countryCode", "countryName", "lat", "lon",
-        "location", F.col("lang").alias("language"), F.col("created_at").alias("created"),
-        F.col("user.screen_name").alias("screen_name"))
+    return post_analysis(spark, data_dir)(raw_posts(spark, data_dir))
 
 
 def content_words(spark: SparkSession, text: str, without: tuple[str, ...] = ()) -> Column:

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings import schemas
+from tidings.operators import search
 from tidings.plans import corpus, inputs
 from tidings.session import materialize, run_dir, table_dir
 from tidings.sources import index
 from tidings.sources.index import read_index
 from tidings.sources.parts import PartTable, delete_ids, restore_ids
 from tidings.sources.sinks import delete_from_days, publish_topic, read_days, write_days
-from tidings.sources.tables import read_stream, read_topic_stream, table_path
+from tidings.sources.tables import read_stream, read_table, read_topic_stream, table_path
 from tidings.streaming import alerts, jobs
 from tidings.streaming.runner import latest_by_key, read_batch_parts, run_until_done
 from tidings.functions.timefmt import utc_date
@@ -94,6 +95,16 @@ def compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return PartTable(spark, path).read(index.DOCUMENT_SCHEMA).select(*schemas.ANALYZED_COLUMNS)
 
 
+def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most relevant posts of the search index for each tracked term.
+
+    The index's words stay in the table ``index_words`` (see ``table_dir``).
+    """
+    path = table_dir(spark, data_dir, "index_words")
+    search.store_postings(analyze_stream(spark, data_dir), path)
+    return search.search(read_table(spark, data_dir, "track_terms").select("pos", "term"), path)
+
+
 def preview_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records previewed for each micro-batch of the analysis stream."""
     run = _analyze(spark, data_dir)

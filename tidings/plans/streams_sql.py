@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the stream jobs whose final results are exact."""
 
+from tidings.plans.topic_sql import INDEX_DOCUMENTS
 from tidings.plans.sql_common import (
     GEO, TERM_WORDS, TRACKED_DISTINCT, VALID, place_key_sql, place_sql, tag_sql, tracked_sql,
     utc_day, words_sql)
@@ -28,3 +29,17 @@ w AS (SELECT k, time_bucket(INTERVAL 10 MINUTE, ts) - INTERVAL 10 MINUTE * s AS
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, k AS hashtag_key,
        count(*) AS posts
 FROM w GROUP BY 1, 2, 3"""
+
+# The 20 best documents of the search index for each tracked term.
+SEARCH_RESULTS = f"""WITH docs AS ({INDEX_DOCUMENTS}),
+doc_words AS (SELECT id, {words_sql("coalesce(tweet, '')")} AS ws FROM docs WHERE id IS NOT NULL),
+totals AS (SELECT count(*) AS docs, avg(len(ws)) AS mean FROM doc_words),
+found AS (SELECT id, len(ws) AS length, unnest(ws) AS word FROM doc_words),
+times AS (SELECT *, count(*) OVER (PARTITION BY word) AS n
+          FROM (SELECT word, id, length, count(*) AS f FROM found GROUP BY ALL)),
+wanted AS (SELECT DISTINCT pos, term, unnest({words_sql('term')}) AS word FROM track_terms),
+scored AS (SELECT pos, term, id, round(sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * 2.2 * f
+                                           / (f + 1.2 * (0.25 + 0.75 * length / mean))), 6) AS score
+           FROM wanted JOIN times USING (word), totals GROUP BY ALL)
+SELECT pos, term, row_number() OVER (PARTITION BY pos, term ORDER BY score DESC, id) AS rank, id, score
+FROM scored QUALIFY rank <= 20"""

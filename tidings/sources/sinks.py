@@ -39,23 +39,30 @@ def write_days(records: DataFrame, path: str) -> None:
      .parquet(f"{path}/version={time.time_ns()}"))
 
 
-def read_days(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The table of days at ``path`` (with the columns of ``schema``, or as
-    written): of each day, the rows of the last run that wrote it.  Runs that
-    haven't finished don't count."""
+def read_versions(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """What all finished runs wrote into the table of days at ``path``, with the
+    ``version`` of the run; the columns are those of ``schema``, or as written."""
     folders = [f"{path}/{name}" for name in folder_names(spark, path)
                if name.startswith("version=") and exists(spark, f"{path}/{name}/_SUCCESS")]
+    version = StructField("version", LongType())
     if not folders:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], StructType([*schema, version]))
     if schema is None:
         schema = StructType([f for f in spark.read.option("basePath", path).parquet(*folders).schema
                              if f.name != "version"])
-    versions = (spark.read.schema(StructType([*schema, StructField("version", LongType())]))
-                .option("basePath", path).parquet(*folders))
+    return (spark.read.schema(StructType([*schema, version]))
+            .option("basePath", path).parquet(*folders).select(*schema.fieldNames(), "version"))
+
+
+def read_days(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The table of days at ``path`` (with the columns of ``schema``, or as
+    written): of each day, the rows of the last run that wrote it.  Runs that
+    haven't finished don't count."""
+    versions = read_versions(spark, path, schema)
     # Only folder names are read here, one small row per day comes out.
     newest = versions.groupBy("day").agg(F.max("version").alias("version"))
     same = versions["day"].eqNullSafe(newest["day"]) & (versions["version"] == newest["version"])
-    return versions.join(newest, same, "left_semi").select(*schema.fieldNames())
+    return versions.join(newest, same, "left_semi").drop("version")
 
 
 def delete_from_days(ids: DataFrame, path: str) -> None:
