@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -151,6 +152,7 @@ def test_licenses(spark):
     ("Licensed under CC0 1.0. Licensed under CC BY-SA 3.0.", ["CC0-1.0 short", "CC-BY-SA-3.0 short"]),
     ("Released under the BSD License.", ["BSD short"]),
     ("Licensed under the Apache License 2.0", ["Apache-2.0 short"]),
+    ("Use is licensed under the MIT License", ["MIT short"]),
 ])
 def test_naming_words_must_match(text, names):
     scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
@@ -158,6 +160,35 @@ def test_naming_words_must_match(text, names):
     assert [m[0] for m in scanner.scan(found, scanner.table.of([found]))] == names
 
 
+@pytest.mark.parametrize("marker", ["//", "#", " *", "--", "%%", ";;"])
+def test_notices_in_code_comments(marker):
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    for name, template in licenses.TEMPLATES.items():
+        plain = re.sub("[<>]", "", template).split()
+        lines = [[marker.strip(), *plain[i:i + 7]] for i in range(0, len(plain), 7)]
+        found = licenses.words(" ".join(["x = 1", *(" ".join(line) for line in lines), marker, "y"]), lower=True)
+        got = scanner.scan(found, scanner.table.of([found]))
+        assert got == [(name, 1.0, 4, 3 + sum(map(len, lines)))]
+
+
+def test_notices_equal_alignment_everywhere():
+    """Made-up texts with changed, missing and added words: what is found by
+    fingerprints is what an alignment at every word finds."""
+    rng, scanner = np.random.default_rng(3), licenses.Scanner(licenses.TEMPLATES, 0.8)
+    everywhere = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    for name in ("Apache-2.0 notice", "MIT text", "GPL-3.0 notice", "MIT short", "MPL-2.0 notice"):
+        t = scanner.names.index(name)
+        for _ in range(12):
+            text = re.sub("[<>]", "", licenses.TEMPLATES[name]).split()
+            for at in rng.integers(0, len(text), rng.integers(0, 1 + len(text) // 6)):
+                text[at] = str(rng.choice(["", "other", text[at] + " added"]))
+            found = licenses.words("before it " + " ".join(text) + " behind", lower=True)
+            codes = np.frombuffer(b"".join(licenses._codes(found)), np.uint64)
+            aligned = [licenses.align(everywhere.templates[t], codes, at) for at in range(len(codes))]
+            there = any((a >= 0).mean() >= 0.8 and everywhere.named(t, a) for a in aligned)
+            assert (name in [m[0] for m in scanner.scan(found, scanner.table.of([found]))]) == there
+
+
 def test_toxicity_knows_unseen_endings(spark):
     rng = np.random.default_rng(0)
     clean = [" ".join(f"{a}{b}" for a, b in rng.choice(["ba", "ru", "ti", "mon", "sel"], (60, 2)))

@@ -24,8 +24,9 @@ from tidings.llm.text import Recurring, text_groups, words
 
 GRAM = 3  # words in a fingerprint
 WINNOW = 3  # neighbouring fingerprints of which the smallest is kept
+SHORT = 20  # words of a template that keeps all its fingerprints
 BAND = 6  # words by which an alignment may drift
-EDGES = b".,;:!?\"'()[]{}*#/<>"
+EDGES = b".,;:!?\"'()[]{}*#/<>-%|=~_`"  # punctuation and comment markers
 
 
 VERSION = re.compile(rb"v?(\d+(?:\.\d+)*?)(?:\.0)*")  # "v2", "2.0" and "2" are the same
@@ -36,6 +37,9 @@ def _codes(found: list[bytes]) -> list[bytes]:
     return [xxhash.xxh64_digest(v[1] if (v := VERSION.fullmatch(w)) else w, 9) for w in cores]
 
 
+NOTHING = np.frombuffer(b"".join(_codes([b"#"])), np.uint64)[0]  # code of a word without a core
+
+
 def _naming(found: list[bytes]) -> np.ndarray:
     """For each word of a template, the number of the <phrase> it is part of, or 0."""
     out, phrase, inside = [], 0, False
@@ -85,14 +89,16 @@ class Scanner:
     def __init__(self, templates: dict[str, str], coverage: float):
         self.coverage, self.names = coverage, list(templates)
         self.table = Recurring(_codes)
-        self.templates = [np.frombuffer(b"".join(_codes(words(t, lower=True))), np.uint64)
-                          for t in templates.values()]
-        self.naming = [_naming(words(t)) for t in templates.values()]
+        coded = [np.frombuffer(b"".join(_codes(words(re.sub("[<>]", "", t), lower=True))), np.uint64)
+                 for t in templates.values()]
+        self.templates = [c[c != NOTHING] for c in coded]
+        self.naming = [_naming(words(t))[c != NOTHING] for t, c in zip(templates.values(), coded)]
         index = defaultdict(list)
         for t, codes in enumerate(self.templates):
             prints = _fingerprints(codes)
-            for i in range(max(1, len(prints) - WINNOW + 1)):
-                least = i + int(prints[i:i + WINNOW].argmin())
+            near = 1 if len(codes) <= SHORT else WINNOW
+            for i in range(max(1, len(prints) - near + 1)):
+                least = i + int(prints[i:i + near].argmin())
                 if (t, least) not in index[int(prints[least])]:
                     index[int(prints[least])].append((t, least))
         self.index, self.prints = index, np.array(sorted(index), np.uint64)
@@ -106,6 +112,8 @@ class Scanner:
     def scan(self, found: list[bytes], known: dict) -> list[tuple[str, float, int, int]]:
         """Template, share of its words matched, first word and the one behind the last."""
         codes = np.frombuffer(b"".join(map(known.__getitem__, found)), np.uint64)
+        cored = np.flatnonzero(codes != NOTHING)  # comment markers stand between a notice's words
+        codes = codes[cored]
         prints = _fingerprints(codes)
         near = np.minimum(np.searchsorted(self.prints, prints), len(self.prints) - 1)
         places: dict[int, list[int]] = defaultdict(list)
@@ -125,15 +133,16 @@ class Scanner:
                     out.append((self.names[t], len(there) / len(found_at), first, last))
                     size[self.names[t]] = len(found_at)
                     end = last
-        # Where templates share words, the one that is matched best stands: of
-        # equals the longer one, and then the one with fewer words in between.
+        # Where matches share words, the one of most words stands: of equals the
+        # more complete one, and then the one with fewer words in between.
         best: list[tuple[str, float, int, int]] = []
-        taken = np.zeros(len(found), bool)
-        for match in sorted(out, key=lambda m: (-m[1], -size[m[0]], m[3] - m[2], m)):
+        taken = np.zeros(len(codes), bool)
+        for match in sorted(out, key=lambda m: (-round(m[1] * size[m[0]]), -m[1], m[3] - m[2], m)):
             if not taken[match[2]:match[3]].any():
                 taken[match[2]:match[3]] = True
                 best.append(match)
-        return sorted(best, key=lambda m: m[2])
+        return [(name, share, int(cored[first]), int(cored[last - 1]) + 1)
+                for name, share, first, last in sorted(best, key=lambda m: m[2])]
 
 
 def license_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
@@ -142,7 +151,7 @@ def license_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     ``coverage`` (share of the template's words found in order), and the words
     ``first`` to ``last`` (exclusive) that the match spans.
 
-    Case and punctuation at word edges don't count.  A text may hold several
+    Case, punctuation at word edges and comment markers don't count.  A text may hold several
     notices; null and empty texts hold none.  Repeated rows each give theirs.
     ``templates`` are a short list of texts, each of three words at least; a
     phrase in <angle brackets> must be there whole, whatever the coverage.
