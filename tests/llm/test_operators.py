@@ -227,6 +227,7 @@ def test_large_source_of_junk_does_not_move_the_bands(spark):
 
 
 def test_likelihoods(docs):
+    docs = docs.union(docs.where("doc_id = 0").selectExpr("6L", "repeat('qz', 2000)", "lang", "key", "row"))
     split = [(r.doc_id, (r.text or "").lower().split() + [""]) for r in docs.collect()]
     times = Counter(w for i, x in split if i != 6 for w in x)
     total = sum(times.values())
@@ -235,6 +236,7 @@ def test_likelihoods(docs):
         want = sum(math.log10((times[w] + 1) / (total + len(times) + 1)) for w in x)
         assert (r.n_tokens, r.train_tokens) == (len(x), total) and abs(r.base_score - want) < 1e-6
         assert r.score < 0
+    assert min(r.score for r in got if r.doc_id == 6) < -1000  # one long word that no text has
 
 
 def test_every_training_text_is_learned_from_once(spark, monkeypatch, scratch_dir):
@@ -255,11 +257,32 @@ def test_every_training_text_is_learned_from_once(spark, monkeypatch, scratch_di
     training = spark.createDataFrame([(t,) for t in texts], "text string")
     likelihood.train_attention(training, likelihood.Vocabulary({}, MODEL), MODEL)
     assert sum(os.path.getsize(os.path.join(scratch_dir, f)) for f in os.listdir(scratch_dir)) == 60
+def test_all_words_add_up_to_one():
+    """A made-up language of two ids that begin words, one that goes on with
+    them, and the end, each of which may follow any other."""
+    chance = {"x": 0.3, "y": 0.2, "z": 0.4, "end": 0.1}
+    begins = np.log(0.6)
+    total = 0.0
+    for word in [["end"], *([first, *"z" * n] for first in "xy" for n in range(60))]:
+        ids = word if word == ["end"] else [*word, "end"]
+        sizes = np.array([len(word), 1][:1 + (word != ["end"])])
+        logs = likelihood.spelled_log_probabilities(
+            np.log([chance[i] for i in ids]), np.full(len(ids), begins), sizes, np.array([len(sizes)]))
+        total += np.exp(logs[0])
+    assert np.isclose(total, 1)
+
+
+@pytest.mark.parametrize("limit, left", [(0, 0), (1, 1), (3, 1), (4, 4), (100, 5)])
+def test_frequent_words_stay_within_their_bound(spark, limit, left):
+    counts = spark.createDataFrame([(1, 1000), (2, 9), (3, 9), (4, 9), (5, 1)], "word bigint, n bigint")
+    assert likelihood.frequent_words(counts, limit).count() == left
+
+
 def test_attention_gradient():
     rng = np.random.default_rng(1)
     weights = attention.initial_weights(np.zeros(attention.CLASSES)).astype(float)
     inputs, targets = attention.windows([rng.integers(0, 50, 40)], 1)
-    loss = lambda w: -attention.class_log_probabilities(w, inputs, targets % 9)[targets >= 0].mean()
+    loss = lambda w: -attention.class_log_probabilities(w, inputs, targets % 9, np.ones(attention.CLASSES))[0][targets >= 0].mean()
     slope = attention.gradient(weights, inputs, targets % 9, targets >= 0)
     for i in np.argsort(-abs(slope))[:20]:
         step = np.zeros(len(weights))

@@ -78,11 +78,14 @@ def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray,
     return seen, embed, query, key, value, look, total, found, hidden, odds
 
 
-def class_log_probabilities(weights: np.ndarray, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the probabilities of the next tokens' classes."""
+def class_log_probabilities(weights: np.ndarray, inputs: np.ndarray, classes: np.ndarray,
+                            marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural logarithms of two probabilities for each next token: that of its
+    class, and that of any of the ``marked`` classes in its place."""
     odds = _powers(_forward(named(weights), inputs)[-1])
     chosen = odds[np.arange(len(odds)), classes.ravel()]
-    return np.log(chosen / (odds @ np.ones(CLASSES, odds.dtype))).reshape(classes.shape)
+    total, some = (odds @ np.stack((np.ones(CLASSES), marked), axis=1).astype(odds.dtype)).T
+    return np.log(chosen / total).reshape(classes.shape), np.log(some / total).reshape(classes.shape)
 
 
 def gradient(weights: np.ndarray, inputs: np.ndarray, classes: np.ndarray, there: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Log probabilities of whole texts under a model of the corpus.
 
 A word's probability is a mixture of two: that by add-one counts of the words
-in the training documents, where all unseen words count as one, and that of an
-attention model, which spells the word from subwords in its context.  The
+in the training documents, and that of an attention model, which spells the word
+from subwords in its context.  The counts leave one share for all unseen words
+together; each gets of it what its spelling is worth.  The
 attention weights are trained where the documents are: tasks start from common
 weights, each learns from its own part of the texts, and Spark averages the
 results.
@@ -31,7 +32,7 @@ from tidings.llm.text import Recurring, text_groups, words
 SPELLED = 0.5  # weight of the attention model in the mixture
 FREQUENT = 2**17  # words whose counts every task holds; the others' are joined
 ROUNDS = 2  # of training and averaging; each learns from its own share of the texts
-BATCH = 64  # windows in a training step
+BATCH = 64  # windows in a training step, and in one of scoring
 KEPT = 600_000  # spelled words that a task keeps
 END = b""  # stands for the end of a text among its words
 
@@ -114,13 +115,45 @@ class Vocabulary:
         alone, shared = CLASSES - 32, np.zeros(len(n), np.int64)
         level = np.minimum(15, np.log2(np.maximum(1, self.rank / alone)) * 2.5).astype(np.int64)
         begins = np.array([library.id_to_piece(i).startswith("▁") for i in range(len(n))])
+        begins[library.eos_id()] = True
         shared = alone + 2 * level + begins
         self.classes = np.where(self.rank < alone, self.rank, shared)[order]
         n = n[order]
+        self.begins = np.bincount(self.classes, begins[order], CLASSES) > 0  # classes of ids that begin words
         self.weight = np.maximum(np.bincount(self.classes, n, CLASSES), 1) / n.sum()
         self.share = np.log(n / n.sum() / self.weight[self.classes]).astype(np.float32)
 
 
+def spelled_log_probabilities(ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray,
+                              ends: np.ndarray) -> np.ndarray:
+    """Of each word given those before it, so that all possible words and the
+    end of the text add up to 1.
+
+    ``ids`` has the logarithms of the probabilities of all subword ids, and
+    ``begins`` those of a word's beginning there.  ``sizes`` are the words' numbers
+    of ids; ``ends``, in words, are where texts end, each with a word for its end.
+    A word's first id is known to begin one, and so is the id behind its last.
+    """
+    firsts = np.cumsum(sizes) - sizes
+    start = begins[firsts].astype(float)
+    behind = np.append(start[1:], 0)
+    behind[ends - 1] = 0  # nothing follows the end of a text
+    return np.add.reduceat(ids.astype(float), firsts) - start + behind
+
+
+def frequent_words(by_word: DataFrame, limit: int = FREQUENT) -> DataFrame:
+    """The words (word, n) above the lowest count that leaves at most ``limit``
+    of them, found from how many words have counts of each size."""
+    size = F.floor(8 * F.log2("n"))
+    left, lowest = limit, None
+    for level, words_there in by_word.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        left -= words_there
+        if left < 0:
+            break
+        lowest = level
+    return by_word.where(F.lit(False) if lowest is None else size >= lowest)
+
+
 def train_attention(training: DataFrame, vocabulary: Vocabulary, model: str) -> np.ndarray:
     """Weights after ``ROUNDS`` rounds, which together learn from every training
     text once; initial weights without training texts."""
@@ -160,7 +193,8 @@ def train_attention(training: DataFrame, vocabulary: Vocabulary, model: str) ->
 def text_scores(text: Column, model: str, vocabulary: Vocabulary, weights: np.ndarray,
                 frequent: tuple[np.ndarray, np.ndarray], total: int, distinct: int) -> Column:
     """A struct of sums over a text's frequent words, and its other words as
-    an array of (word, spelled): their hashes and attention probabilities."""
+    an array of (word, spelled): their hashes and the log10 of their attention
+    probabilities."""
     kind = pa.list_(pa.struct([("word", pa.int64()), ("spelled", pa.float64())]))
     hashes, counts = frequent
 
@@ -175,15 +209,17 @@ def text_scores(text: Column, model: str, vocabulary: Vocabulary, weights: np.nd
                 ids = vocabulary.rank[text.ids]
                 inputs, targets = attention.windows(np.split(ids, text.id_ends[:-1]),
                                                     int(vocabulary.rank[1]))
-                spelled = np.concatenate([attention.class_log_probabilities(
-                    weights, inputs[a:a + 512], vocabulary.classes[targets[a:a + 512]])
-                    for a in range(0, len(inputs), 512)])[targets >= 0] + vocabulary.share[ids]
-                by_word = np.exp(np.add.reduceat(spelled.astype(float), text.word_ends - text.sizes))
+                spelled, begins = (np.concatenate(parts)[targets >= 0] for parts in zip(*(
+                    attention.class_log_probabilities(
+                        weights, inputs[a:a + BATCH], vocabulary.classes[targets[a:a + BATCH]], vocabulary.begins)
+                    for a in range(0, len(inputs), BATCH))))
+                by_word = spelled_log_probabilities(
+                    spelled + vocabulary.share[ids], begins, text.sizes, text.ends) / np.log(10)
                 at = np.minimum(np.searchsorted(hashes, text.hashes), max(0, len(hashes) - 1))
                 common = hashes[at] == text.hashes if len(hashes) else np.zeros(len(at), bool)
                 counted = (counts[at] + 1 if len(hashes) else 1) / (total + distinct + 1)
                 base = np.where(common, np.log10(counted), 0)
-                score = np.where(common, np.log10((1 - SPELLED) * counted + SPELLED * by_word), 0)
+                score = np.where(common, np.log10((1 - SPELLED) * counted + SPELLED * 10**by_word), 0)
                 firsts = np.concatenate(([0], text.ends[:-1]))
                 out.append(np.stack([text.ends - firsts, *(np.add.reduceat(x, firsts)
                                                            for x in (common.astype(float), base, score))]))
@@ -216,18 +252,21 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, model: str) -> DataFr
     total, distinct = by_word.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     vocabulary = Vocabulary({r.piece: r.n for r in counts.where("piece IS NOT NULL").collect()}, model)
     weights = train_attention(training, vocabulary, model)
-    top = by_word.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
+    top = frequent_words(by_word).toPandas().sort_values("word")
     scored = written(
         docs.select("doc_id", text_scores(
             F.col("text"), model, vocabulary, weights, (top["word"].to_numpy(np.int64), top["n"].to_numpy(
                 np.int64)), total, distinct).alias("r"))
         .select("doc_id", "r.*").withColumn("row", F.monotonically_increasing_id()), "likelihood")
     counted = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1))
+    # An unseen word may be too long for its probability to be held as such.
+    mixed = F.when(F.col("n").isNull(), F.log10((1 - SPELLED) * counted + SPELLED) + F.col("spelled")).otherwise(
+        F.log10((1 - SPELLED) * counted + SPELLED * F.pow(F.lit(10.0), "spelled")))
     rare = (scored.select("row", F.explode("rare").alias("w")).select("row", "w.*")
             .join(by_word, "word", "left").groupBy("row")
             .agg(F.count("n").alias("more_known"),
                  F.sum(F.log10(counted)).alias("more_base"),
-                 F.sum(F.log10((1 - SPELLED) * counted + SPELLED * F.col("spelled"))).alias("more_score")))
+                 F.sum(mixed).alias("more_score")))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))  # (texts without rare words)
     return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "more_known").alias("n_known"),
