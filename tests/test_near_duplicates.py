@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+from tidings.operators import near_duplicates
 from tidings.operators.near_duplicates import near_duplicate_pairs
 
 
@@ -67,3 +68,33 @@ def test_landed_posts_match_brute_force(spark):
         WHERE c / (pa.n + pb.n - c) >= 0.8""").fetchall()}
     assert want and set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_no_edited_post_is_missed_and_frequent_words_bring_few_together(spark, monkeypatch):
+    # Made-up posts: four words that all have, and five of their own, one of them edited in a copy.
+    rows, written = [], {}
+    for i in range(400):
+        own = [f"w{i}x{j}" for j in range(5)]
+        rows += [(2 * i, " ".join(["so", "it", "is", "now", *own])),
+                 (2 * i + 1, " ".join(["so", "it", "is", "now", *own[:4], f"edit{i}"]))]
+    store = near_duplicates.materialize
+
+    def counted(df, job):
+        table = store(df, job)
+        written[job] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    found = near_duplicate_pairs(spark.createDataFrame(rows, "id bigint, text string")).collect()
+    assert sorted((r.id_a, r.id_b, r.similarity) for r in found) == [(2 * i, 2 * i + 1, 0.8) for i in range(400)]
+    assert 400 <= written["near_duplicates/candidates"] <= 480
+
+
+def test_long_posts_meet_too(spark):
+    # Made-up posts of 58 to 300 words with a few words left out of the copy.
+    rows = []
+    for i, size in enumerate((58, 61, 75, 120, 300)):
+        own = [f"w{i}x{j}" for j in range(size)]
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(own[size // 10:]))]
+    found = near_duplicate_pairs(spark.createDataFrame(rows, "id bigint, text string")).collect()
+    assert sorted((r.id_a, r.id_b) for r in found) == [(2 * i, 2 * i + 1) for i in range(5)]
