@@ -98,3 +98,23 @@ def test_long_posts_meet_too(spark):
         rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(own[size // 10:]))]
     found = near_duplicate_pairs(spark.createDataFrame(rows, "id bigint, text string")).collect()
     assert sorted((r.id_a, r.id_b) for r in found) == [(2 * i, 2 * i + 1) for i in range(5)]
+
+
+def test_groups_of_edited_posts_are_found_among_frequent_words(spark, monkeypatch):
+    # Made-up posts in threes: the second and third each change one word of the first.
+    rows, written = [], {}
+    for i in range(200):
+        own = [f"w{i}x{j}" for j in range(6)]
+        rows += [(3 * i + n, " ".join(["so", "it", "is", "now", *own[n:], *[f"edit{i}"] * n])) for n in range(2)]
+        rows.append((3 * i + 2, " ".join(["so", "it", "is", "now", *own[:5], f"other{i}"])))
+    store = near_duplicates.materialize
+
+    def counted(df, job):
+        table = store(df, job)
+        written[job] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    groups = near_duplicates.copy_groups(spark.createDataFrame(rows, "id bigint, text string")).collect()
+    assert sorted((r.id, r.group_id) for r in groups) == [(i, i - i % 3) for i in range(600)]
+    assert written["near_duplicates/candidates"] <= 800
