@@ -187,3 +187,11 @@ def test_classifier_finds_marker_words_in_unseen_texts(spark, scratch_dir):
     report = spark.read.parquet(f"{scratch_dir}/classifier/accuracy").first()
     assert report.accuracy >= 0.95 > 0.6 > report.commonest_label_accuracy
     PipelineModel.load(f"{scratch_dir}/classifier/model")
+
+
+def test_large_partitions_are_dealt_anew_for_k_means(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    spread = C.evenly_spread(rows, 100)
+    parts = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert spread.count() == 1000 and max(r["count"] for r in parts) <= 100
+    assert C.evenly_spread(rows, 500) is rows and C.evenly_spread(rows.limit(0), 1).count() == 0

@@ -97,6 +97,17 @@ def sparse_parts(vector_col: str) -> Column:
                        f"struct<v:{st}>")["v"]
 
 
+def evenly_spread(rows: DataFrame, most: int = 250_000) -> DataFrame:
+    """``rows``, dealt anew if a partition has more than ``most`` of them.
+
+    k-means holds the feature vectors of a partition together and reads them
+    in every iteration; they take many times the room of the stored texts.
+    """
+    largest, total = rows.groupBy(F.spark_partition_id().alias("part")).count().agg(
+        F.max("count"), F.sum("count")).first()
+    return rows.repartition(2 * -(-total // most)) if (largest or 0) > most else rows
+
+
 def silhouette(predictions: DataFrame, prediction_col: str = "cluster") -> float:
     """Mean silhouette under squared Euclidean distance (distributed, O(n k))."""
     ev = ClusteringEvaluator(featuresCol="features", predictionCol=prediction_col,

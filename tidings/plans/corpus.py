@@ -60,7 +60,7 @@ def _features_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(features: DataFrame, k: int = C.K):
-    model = C.kmeans_estimator(k=k).fit(features)
+    model = C.kmeans_estimator(k=k).fit(C.evenly_spread(features))
     return model, model.transform(features)
 
 
@@ -86,7 +86,7 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
 def train(spark: SparkSession, corpus_rows: DataFrame, path: str) -> tuple[PipelineModel, float, int]:
     """Fit the four-stage text model, save it over ``path`` and score it."""
     rows = corpus_rows.na.drop()
-    model = C.text_pipeline().fit(rows)
+    model = C.text_pipeline().fit(C.evenly_spread(rows))
     model.write().overwrite().save(path)
     pred = model.transform(rows)
     return model, C.silhouette(pred), pred.count()
@@ -221,7 +221,7 @@ def retrain(spark: SparkSession, old: PipelineModel, new_rows: DataFrame, path:
     rows = materialize(new_rows.select(F.col(text_col).alias("text")).na.drop(), "retrain/texts")
     old_pred = predict(old, rows).select("text", F.col("prediction").alias("old_cluster"),
                                          F.col("sentiment").alias("old_sentiment"))
-    new = pipe.fit(rows)
+    new = pipe.fit(C.evenly_spread(rows))
     both = materialize(new.transform(old_pred).select("features", "cluster", "old_cluster", "old_sentiment"),
                        "retrain/predictions")
     sil = C.silhouette(both)
