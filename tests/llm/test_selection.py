@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,11 @@ def test_shingle_groups(spark, docs, monkeypatch, small):
     assert [tuple(r) for r in got if r.doc_id is None] == [(None, want[3][1], 3, False)]
     assert all(tuple(r) == want[r.doc_id] for r in got if r.doc_id is not None)
     assert forest.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_shingled_texts_leave_a_batch_in_small_groups():
+    texts = [None, "a b c d e " * 60_000, "a b c d e " * 60_000, "x", ""]
+    batch = pa.record_batch([pa.array(range(5)), pa.array(texts)], ["doc_id", "text"])
+    got = list(forest.shingled(iter([batch]), 4))
+    assert [b["doc_id"].to_pylist() for b in got] == [[0, 1, 2], [3, 4]]
+    assert [len(s) // 8 for b in got for s in b["shingles"].to_pylist()] == [0, 5, 5, 1, 0]

@@ -17,10 +17,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tidings.llm.components import connected_components
 from tidings.llm.tables import written
-from tidings.llm.text import Recurring, text_groups, words
+from tidings.llm.text import text_groups, words
 
 ORDERS = 20
 STEP = 6  # values between the starts of two orders
@@ -56,27 +57,27 @@ def signature(shingles: np.ndarray) -> bytes:
     return (least >> np.uint64(8)).astype(np.uint8).tobytes()
 
 
-def shingled(text: Column, size: int) -> Column:
-    """A struct of the shingle set of a whole text (packed), the set's digest and
-    its signature; the last two are null for a text without words."""
-    @F.arrow_udf("shingles binary, digest binary, path binary")
-    def shingle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = Recurring(lambda new: map(xxhash.xxh3_64_intdigest, new))
-        for texts in batches:
-            rows = []
-            for group in text_groups(texts):
-                split = [words(t, lower=True) for t in group]
-                value = known.of(split).__getitem__
-                for found in split:
-                    held = shingle_set(np.fromiter(map(value, found), np.uint64, len(found)), size)
-                    packed = held.tobytes()
-                    rows.append((packed, xxhash.xxh3_128_digest(packed), signature(held)) if found
-                                else (b"", None, None))
-            columns = zip(*rows) if rows else [[]] * 3
-            yield pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in columns],
-                                             ["shingles", "digest", "path"])
+def shingled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """doc_id of every row (doc_id, text), the shingle set of its whole text
+    (packed), the set's digest and its signature; the last two are null for a
+    text without words.
 
-    return shingle(text)
+    Rows leave in small groups, so a task's memory doesn't follow the number of
+    rows in a batch.
+    """
+    for batch in batches:
+        done = 0
+        for group in text_groups(batch["text"]):
+            rows = []
+            for text in group:
+                found = words(text, lower=True)
+                held = shingle_set(np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)), size)
+                packed = held.tobytes()
+                rows.append((packed, xxhash.xxh3_128_digest(packed), signature(held)) if found else (b"", None, None))
+            yield pa.record_batch([batch["doc_id"].slice(done, len(group)),
+                                   *(pa.array(c, pa.binary()) for c in zip(*rows))],
+                                  ["doc_id", "shingles", "digest", "path"])
+            done += len(group)
 
 
 def least_agreeing(percent: int) -> int:
@@ -257,8 +258,8 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     least similarity is missed with a chance of about one in 100,000, closer
     ones far more rarely.
     """
-    marked = written(docs.select("doc_id", shingled(F.col("text"), size).alias("s")).select("doc_id", "s.*"),
-                     "forest")
+    kind = StructType([docs.schema["doc_id"], *(StructField(c, BinaryType()) for c in ("shingles", "digest", "path"))])
+    marked = written(docs.select("doc_id", "text").mapInArrow(lambda rows: shingled(rows, size), kind), "forest")
     sets = written(marked.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.first("path").alias("path")), "forest")
     # Sets with equal signatures are neighbours in every order: the first stands for all.
