@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from tidings.operators import clustering
 from tidings.operators import corpus as C
 from tidings.plans import corpus as jobs
 
@@ -195,3 +196,19 @@ def test_large_partitions_are_dealt_anew_for_k_means(spark):
     parts = spread.groupBy(F.spark_partition_id()).count().collect()
     assert spread.count() == 1000 and max(r["count"] for r in parts) <= 100
     assert C.evenly_spread(rows, 500) is rows and C.evenly_spread(rows.limit(0), 1).count() == 0
+
+
+def test_models_fitted_together_equal_single_fits_and_fetch_little(spark):
+    rng = np.random.default_rng(4)  # the texts are made up; one has no words left
+    texts = [(" ".join(f"w{n}" for n in rng.zipf(1.3, 12) % 5000),) for _ in range(600)] + [("the",)]
+    feats = C.featurize(spark.createDataFrame(texts, "text string")).select("features").localCheckpoint()
+    ks = (2, 3, 5)
+    starts = [np.array(C.kmeans_estimator(k=k, max_iter=0).fit(feats).clusterCenters()) for k in ks]
+    models, iterations = zip(*clustering.fitted(feats, starts, C.MAX_ITER, C.TOL))
+    got = np.array([r[0] for r in feats.select(clustering.nearest_clusters(feats, models)).collect()])
+    for i, k in enumerate(ks):
+        single = C.kmeans_estimator(k=k).fit(feats)
+        assert np.allclose(models[i], single.clusterCenters()) and iterations[i] == single.summary.numIter
+        assert got[:, i].tolist() == [r.cluster for r in single.transform(feats).select("cluster").collect()]
+    fetched = sum(map(len, clustering.cluster_sums(feats, models)["sums"].to_pylist()))
+    assert fetched < sum(ks) * C.NUM_FEATURES * 8 / 4

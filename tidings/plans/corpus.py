@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tidings.functions.text import sentences, strip_periods
 from tidings.functions.timefmt import utc_date
 from tidings.operators import corpus as C
+from tidings.operators.clustering import fitted, nearest_clusters
 from tidings.operators.learning import learn_days
 from tidings.plans import inputs
 from tidings.session import materialize, run_dir, shared_dir
@@ -150,11 +152,15 @@ def cluster_label_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_k(spark: SparkSession, data_dir: str, ks: range = range(2, 9)) -> DataFrame:
     """Training silhouette, clusters used and iterations for each k."""
     feats = _features_table(spark, data_dir)
+    spread = C.evenly_spread(feats)
+    # Without iterations, a fit gives the centers that k-means starts from.
+    starts = [np.array(C.kmeans_estimator(k=k, max_iter=0).fit(spread).clusterCenters()) for k in ks]
+    models, iterations = zip(*fitted(spread, starts, C.MAX_ITER, C.TOL))
+    clustered = materialize(feats.select("features", nearest_clusters(feats, models).alias("clusters")), "choose_k")
     rows = []
-    for k in ks:
-        model, pred = _fit(feats, k)
-        used = pred.select("cluster").distinct().count()
-        rows.append((k, C.silhouette(pred), used, model.summary.numIter))
+    for i, k in enumerate(ks):
+        pred = clustered.select("features", F.col("clusters")[i].alias("cluster"))
+        rows.append((k, C.silhouette(pred), pred.select("cluster").distinct().count(), iterations[i]))
     return spark.createDataFrame(rows, "k int, silhouette double, clusters_used int, iterations int")
 
 
