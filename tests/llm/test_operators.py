@@ -239,6 +239,22 @@ def test_likelihoods(docs):
     assert min(r.score for r in got if r.doc_id == 6) < -1000  # one long word that no text has
 
 
+def test_spelled_texts_keep_their_words_in_order(monkeypatch):
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    texts = ["", " \n ", "One two\x1cthree\tone ", "\x0b É ONE", PROSE]
+    monkeypatch.setattr(likelihood, "KEPT", 3)  # so that the table starts again
+    table = likelihood.Spellings(MODEL)
+    for group in (texts, texts[::-1]):
+        spelled = likelihood.Spelled(group, table)
+        want = [[*(w.decode() for w in t.encode().lower().split()), ""] for t in group]
+        flat = [w for x in want for w in x]
+        ids = [library.encode(w) if w else [library.eos_id()] for w in flat]
+        assert spelled.ends.tolist() == np.cumsum([len(x) for x in want]).tolist()
+        assert spelled.hashes[spelled.words].tolist() == [xxhash.xxh64_intdigest(w, 3) - 2**63 for w in flat]
+        assert spelled.sizes.tolist() == [len(x) for x in ids]
+        assert spelled.ids.tolist() == [i for x in ids for i in x]
+
+
 def test_every_training_text_is_learned_from_once(spark, monkeypatch, scratch_dir):
     texts = [f"text number {i} of many" for i in range(40)] + ["one copy of many"] * 20
     real = likelihood.attention.windows

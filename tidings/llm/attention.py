@@ -14,6 +14,7 @@ import numpy as np
 STEP = 16  # tokens that a window scores; it sees as many before them
 TOKENS = 1024  # most frequent ids with a vector of their own; the rest share one
 WIDTH, CLASSES = 16, 96
+SCORED = 64  # windows that are scored at once
 SHAPES = {"embed": (TOKENS, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "place": (STEP, 2 * STEP), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
 ENDS = list(accumulate(int(np.prod(s)) for s in SHAPES.values()))
@@ -53,16 +54,21 @@ def _flat(x: np.ndarray) -> np.ndarray:
     return x.reshape(-1, x.shape[-1])  # (windows and tokens together)
 
 
-def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+def _tables(w: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Vectors, queries, keys and values of all tokens, whatever their context."""
     # Blanks have a row of their own, behind the tokens'.  It is zero in the
     # column that counts what is seen, too, so a blank weighs nothing.
-    seen = np.where(inputs < 0, TOKENS, np.minimum(inputs, TOKENS - 1))
-    own = seen[:, STEP:]
     embed = np.pad(w["embed"], ((0, 1), (0, 0)))
     counted = np.pad(embed @ w["value"], ((0, 0), (0, 1)), constant_values=1)
     counted[TOKENS] = 0
-    query = (embed @ w["query"] / np.float32(WIDTH**0.5)).take(own, 0)
-    key, value = (embed @ w["key"]).take(seen, 0), counted.take(seen, 0)
+    return embed, embed @ w["query"] / np.float32(WIDTH**0.5), embed @ w["key"], counted
+
+
+def _forward(w: dict[str, np.ndarray], tables: tuple[np.ndarray, ...], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    seen = np.where(inputs < 0, TOKENS, np.minimum(inputs, TOKENS - 1))
+    own = seen[:, STEP:]
+    embed, queries, keys, values = tables
+    query, key, value = queries.take(own, 0), keys.take(seen, 0), values.take(seen, 0)
     look = query @ key.transpose(0, 2, 1)
     look += w["place"]
     look = _powers(look)
@@ -82,16 +88,21 @@ def class_log_probabilities(weights: np.ndarray, inputs: np.ndarray, classes: np
                             marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Natural logarithms of two probabilities for each next token: that of its
     class, and that of any of the ``marked`` classes in its place."""
-    odds = _powers(_forward(named(weights), inputs)[-1])
-    chosen = odds[np.arange(len(odds)), classes.ravel()]
-    total, some = (odds @ np.stack((np.ones(CLASSES), marked), axis=1).astype(odds.dtype)).T
+    w = named(weights)
+    tables, sums = _tables(w), np.stack((np.ones(CLASSES), marked), axis=1).astype(weights.dtype)
+    chosen, totals = [], []
+    for at in range(0, len(inputs), SCORED):
+        odds = _powers(_forward(w, tables, inputs[at:at + SCORED])[-1])
+        chosen.append(odds[np.arange(len(odds)), classes[at:at + SCORED].ravel()])
+        totals.append(odds @ sums)
+    chosen, (total, some) = np.concatenate(chosen), np.concatenate(totals).T
     return np.log(chosen / total).reshape(classes.shape), np.log(some / total).reshape(classes.shape)
 
 
 def gradient(weights: np.ndarray, inputs: np.ndarray, classes: np.ndarray, there: np.ndarray) -> np.ndarray:
     """Of the mean loss over the next tokens that are ``there``."""
     w = named(weights)
-    seen, embed, query, key, value, look, total, found, hidden, odds = _forward(w, inputs)
+    seen, embed, query, key, value, look, total, found, hidden, odds = _forward(w, _tables(w), inputs)
     own, scale = seen[:, STEP:], np.float32(WIDTH**0.5)
     error, share = _powers(odds), there.ravel() / np.float32(max(1, there.sum()))
     error *= (share / (error @ np.ones(CLASSES, error.dtype)))[:, None]

@@ -11,14 +11,13 @@ results.
 
 from __future__ import annotations
 
-from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress, count, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -27,14 +26,14 @@ from pyspark.sql import functions as F
 from tidings.llm import attention
 from tidings.llm.attention import CLASSES, TOKENS
 from tidings.llm.tables import written
-from tidings.llm.text import Recurring, text_groups, words
+from tidings.llm.text import text_groups
 
 SPELLED = 0.5  # weight of the attention model in the mixture
 FREQUENT = 2**17  # words whose counts every task holds; the others' are joined
 ROUNDS = 2  # of training and averaging; each learns from its own share of the texts
-BATCH = 64  # windows in a training step, and in one of scoring
+BATCH = 64  # windows in a training step
 KEPT = 600_000  # spelled words that a task keeps
-END = b""  # stands for the end of a text among its words
+END = ""  # stands for the end of a text among its words
 
 
 @lru_cache(maxsize=1)
@@ -42,61 +41,94 @@ def _pieces(model: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=model)
 
 
-def spelled_words(new: list[bytes], model: str) -> Iterator[tuple[int, int, bytes]]:
-    """Of each word: its hash, how many subword ids it has, and these, packed.
-    The end of a text has an id of its own."""
-    library = _pieces(model)
-    spelled = [ids if w else [library.eos_id()] for w, ids in
-               zip(new, library.encode([w.decode() for w in new], num_threads=1))]
-    return zip((xxhash.xxh64_intdigest(w, 3) - 2**63 for w in new), map(len, spelled),
-               (array("H", ids).tobytes() for ids in spelled))
+class Spellings:
+    """Hashes (``hashes``) and subword ids of the words that a task meets, found
+    once each: word i has the ``sizes[i]`` ids from ``starts[i]`` on in ``ids``.  The
+    end of a text has an id of its own.
 
+    It holds at most ``KEPT`` words beyond those of the latest call and starts
+    again when it is full, so results never depend on it.
+    """
 
-def _arrays(found: list[bytes], table: Recurring) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and sizes of distinct words, and their subword ids end to end."""
-    known = table.of([found])
-    hashes, sizes, ids = zip(*map(known.__getitem__, found))
-    return np.array(hashes), np.array(sizes), np.frombuffer(b"".join(ids), np.uint16)
+    def __init__(self, model: str):
+        self.library = _pieces(model)
+        self._clear()
+
+    def _clear(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.hashes, self.sizes, self.starts = np.empty((3, 0), np.int64)
+        self.ids = np.empty(0, np.uint16)
+
+    def of(self, found: list[str]) -> np.ndarray:
+        """The numbers of the given distinct words in the arrays."""
+        rows = self._known(found)
+        new = list(compress(found, rows < 0))
+        if len(self.rows) + len(new) > KEPT:
+            self._clear()
+            new = found
+        if new:
+            spelled = [ids if w else [self.library.eos_id()]
+                       for w, ids in zip(new, self.library.encode(new, num_threads=1))]
+            sizes = np.fromiter(map(len, spelled), np.int64, len(new))
+            self.rows.update(zip(new, count(len(self.rows))))
+            self.hashes = np.append(self.hashes, [xxhash.xxh64_intdigest(w, 3) - 2**63 for w in new])
+            self.sizes = np.append(self.sizes, sizes)
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(spelled), np.uint16, sizes.sum()))
+            rows = self._known(found)
+        return rows
+
+    def _known(self, found: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.rows.get, found, repeat(-1)), np.int64, len(found))
+
+    def ids_of(self, rows: np.ndarray) -> np.ndarray:
+        """The ids of the words with these numbers, end to end."""
+        sizes = self.sizes[rows]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(sizes.sum()) + np.repeat(self.starts[rows] - ends + sizes, sizes)]
+
+
+def _numbered(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of some texts, END among them; the numbers there of all
+    words in order, with one end for each text; and where in these each text ends."""
+    # A text that ends in white space is split with nothing behind it: its end.
+    closed = pc.binary_join_element_wise(pc.ascii_lower(pa.array(texts, pa.string())), END, " ")
+    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+    coded = split.flatten().dictionary_encode()
+    return (coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(),
+            np.cumsum(split.value_lengths().to_numpy(), dtype=np.int64))
 
 
 class Spelled:
-    """Texts as numbers: ``hashes`` and ``sizes`` (in subword ids) of all their
-    words in order, one end for each text, their ``ids``, and where in the
-    words and ids each text ends (``ends``, ``id_ends``)."""
-
-    def __init__(self, texts: list[str], table: Recurring):
-        split = [[*words(t, lower=True), END] for t in texts]
-        number = {w: i for i, w in enumerate(set().union(*split))}
-        hashes, sizes, ids = _arrays(list(number), table)
-        own = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
-        self.hashes, self.sizes = hashes[own], sizes[own]
-        self.word_ends = np.cumsum(self.sizes)
-        skipped = (np.cumsum(sizes) - sizes)[own] - self.word_ends + self.sizes
-        self.ids = ids[np.arange(self.word_ends[-1]) + np.repeat(skipped, self.sizes)]
-        self.ends = np.cumsum([len(x) for x in split])
-        self.id_ends = self.word_ends[self.ends - 1]
+    """Texts as numbers: the ``hashes`` of their distinct words, which of these
+    all ``words`` in order are, with one end for each text, and their ``sizes`` in
+    subword ids; the ``ids``; and where in the words and ids each text ends
+    (``ends``, ``id_ends``)."""
+
+    def __init__(self, texts: list[str], table: Spellings):
+        found, self.words, self.ends = _numbered(texts)
+        rows = table.of(found)
+        self.hashes, own = table.hashes[rows], rows[self.words]
+        self.sizes, self.ids = table.sizes[own], table.ids_of(own)
+        self.id_ends = np.cumsum(self.sizes)[self.ends - 1]
 
 
 def corpus_counts(training: DataFrame, model: str) -> DataFrame:
     """How often ``training`` (text) has each word (by hash) and each subword id."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Recurring(lambda new: spelled_words(new, model), KEPT)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = Spellings(model)
         for batch in batches:
             for group in text_groups(batch["text"], 4_000_000):
-                found = Counter()
-                for text in group:
-                    found.update(words(text, lower=True))
-                    found[END] += 1
-                hashes, sizes, ids = _arrays(list(found), table)
-                n = np.fromiter(found.values(), np.int64, len(found))
-                pieces = np.bincount(ids, np.repeat(n, sizes)).astype(np.int64)
+                found, own, _ = _numbered(group)
+                rows, n = table.of(found), np.bincount(own, minlength=len(found))
+                pieces = np.bincount(table.ids_of(rows), np.repeat(n, table.sizes[rows])).astype(np.int64)
                 there = np.flatnonzero(pieces)
                 yield pa.record_batch(
-                    [pa.concat_arrays([pa.nulls(len(there), pa.int64()), pa.array(hashes)]),
+                    [pa.concat_arrays([pa.nulls(len(there), pa.int64()), pa.array(table.hashes[rows])]),
                      pa.concat_arrays([pa.array(there, pa.int32()), pa.nulls(len(n), pa.int32())]),
                      pa.array(np.concatenate((pieces[there], n)))], ["word", "piece", "n"])
 
-    return written(training.select("text").mapInArrow(count, "word bigint, piece int, n bigint")
+    return written(training.select("text").mapInArrow(counted, "word bigint, piece int, n bigint")
                    .groupBy("word", "piece").agg(F.sum("n").alias("n")), "likelihood")
 
 
@@ -163,7 +195,7 @@ def train_attention(training: DataFrame, vocabulary: Vocabulary, model: str) ->
         start = weights
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = Recurring(lambda new: spelled_words(new, model), KEPT)
+            table = Spellings(model)
             state = attention.Adam(start, 0.01 / (1 + 2 * turn))
             rng, seen = np.random.default_rng(turn), 0
             for batch in batches:
@@ -201,7 +233,7 @@ def text_scores(text: Column, model: str, vocabulary: Vocabulary, weights: np.nd
     @F.arrow_udf("n_tokens bigint, n_known bigint, base double, score double, "
                  "rare array<struct<word: bigint, spelled: double>>")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = Recurring(lambda new: spelled_words(new, model), KEPT)
+        table = Spellings(model)
         for texts in batches:
             out, rare = [], []
             for group in text_groups(texts):
@@ -209,15 +241,14 @@ def text_scores(text: Column, model: str, vocabulary: Vocabulary, weights: np.nd
                 ids = vocabulary.rank[text.ids]
                 inputs, targets = attention.windows(np.split(ids, text.id_ends[:-1]),
                                                     int(vocabulary.rank[1]))
-                spelled, begins = (np.concatenate(parts)[targets >= 0] for parts in zip(*(
-                    attention.class_log_probabilities(
-                        weights, inputs[a:a + BATCH], vocabulary.classes[targets[a:a + BATCH]], vocabulary.begins)
-                    for a in range(0, len(inputs), BATCH))))
+                spelled, begins = (x[targets >= 0] for x in attention.class_log_probabilities(
+                    weights, inputs, vocabulary.classes[targets], vocabulary.begins))
                 by_word = spelled_log_probabilities(
                     spelled + vocabulary.share[ids], begins, text.sizes, text.ends) / np.log(10)
                 at = np.minimum(np.searchsorted(hashes, text.hashes), max(0, len(hashes) - 1))
                 common = hashes[at] == text.hashes if len(hashes) else np.zeros(len(at), bool)
-                counted = (counts[at] + 1 if len(hashes) else 1) / (total + distinct + 1)
+                counted = (counts[at] + 1 if len(hashes) else np.ones(len(at))) / (total + distinct + 1)
+                common, counted = common[text.words], counted[text.words]
                 base = np.where(common, np.log10(counted), 0)
                 score = np.where(common, np.log10((1 - SPELLED) * counted + SPELLED * 10**by_word), 0)
                 firsts = np.concatenate(([0], text.ends[:-1]))
@@ -226,7 +257,7 @@ def text_scores(text: Column, model: str, vocabulary: Vocabulary, weights: np.nd
                 places = np.flatnonzero(~common)
                 rare.append(pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(places, [0, *text.ends]), pa.int32()),
-                    pa.StructArray.from_arrays([pa.array(text.hashes[places]),
+                    pa.StructArray.from_arrays([pa.array(text.hashes[text.words[places]]),
                                                 pa.array(by_word[places])],
                                                fields=list(kind.value_type))))
             sums = np.concatenate(out, axis=1) if out else np.empty((4, 0))
